@@ -71,24 +71,24 @@ def root_nodes(elems: str, texts: str | None = None) -> str:
 
 
 def _expand_step(nodes: str, with_text: bool, max_levels: int | None) -> str:
-    """One unfolding step: every pending node is replaced by what it holds."""
-    annotate = (
-        f"transform({nodes}, x -> named_struct('x', x, "
-        f"'m', IF(x.c = {PENDING}, try_variant_get(x.v, '$', 'map<string,variant>'), NULL), "
-        f"'a', IF(x.c = {PENDING}, try_variant_get(x.v, '$', 'array<variant>'), NULL)))"
-    )
-    text_fields = (
-        "'mt', IF(z.m IS NOT NULL, from_json(z.x.j, 'map<string,string>'), NULL), "
-        "'at', IF(z.a IS NOT NULL, from_json(z.x.j, 'array<string>'), NULL), "
-        if with_text
-        else "'mt', CAST(NULL AS map<string,string>), 'at', CAST(NULL AS array<string>), "
-    )
-    typed = (
-        f"transform({annotate}, z -> named_struct('x', z.x, 'm', z.m, 'a', z.a, "
-        + text_fields
-        + f"'sch', IF(z.x.c = {PENDING} AND z.m IS NULL AND z.a IS NULL, "
-        "schema_of_variant(z.x.v), NULL)))"
-    )
+    """One unfolding step: every node (all pending) is replaced by what it holds."""
+    if with_text:
+        annotate = (
+            f"transform({nodes}, x -> named_struct('x', x, "
+            "'m', try_variant_get(x.v, '$', 'map<string,variant>'), "
+            "'a', try_variant_get(x.v, '$', 'array<variant>')))"
+        )
+        typed = (
+            f"transform({annotate}, z -> named_struct('x', z.x, 'm', z.m, 'a', z.a, "
+            "'mt', IF(z.m IS NOT NULL, from_json(z.x.j, 'map<string,string>'), NULL), "
+            "'at', IF(z.a IS NOT NULL, from_json(z.x.j, 'array<string>'), NULL)))"
+        )
+    else:
+        typed = (
+            f"transform({nodes}, x -> named_struct('x', x, "
+            "'m', try_variant_get(x.v, '$', 'map<string,variant>'), "
+            "'a', try_variant_get(x.v, '$', 'array<variant>')))"
+        )
     key = "replace(e.key, '.', '_')"
     obj_child = _node(
         n=f"IF(z.x.n = '', {key}, concat(z.x.n, '_', {key}))",
@@ -109,35 +109,37 @@ def _expand_step(nodes: str, with_text: bool, max_levels: int | None) -> str:
     obj_mark = _node("z.x.n", "z.x.p", "z.x.q", OBJECT, l="size(z.m)", j="z.x.j")
     arr_mark = _node("z.x.n", "z.x.p", "z.x.q", ARRAY, l="size(z.a)", j="z.x.j")
     json_leaf = _node("z.x.n", "z.x.p", "z.x.q", JSON_LEAF, l="size(z.a)", s="z.x.j", j="z.x.j")
+    # The scalar branch binds the value's type name once with a one-element
+    # transform, so schema_of_variant runs only for scalars.
     text = (
-        "CASE WHEN z.sch RLIKE '^DECIMAL' AND NOT z.sch RLIKE '" + _BIG_INTEGER + "' "
+        "CASE WHEN sch RLIKE '^DECIMAL' AND NOT sch RLIKE '" + _BIG_INTEGER + "' "
         "THEN CAST(try_variant_get(z.x.v, '$', 'double') AS STRING) "
         "ELSE try_variant_get(z.x.v, '$', 'string') END"
     )
     kind = (
-        "CASE WHEN z.sch = 'STRING' THEN 'string' WHEN z.sch = 'BOOLEAN' THEN 'boolean' "
-        "WHEN z.sch IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') "
-        "OR z.sch RLIKE '" + _BIG_INTEGER + "' THEN 'integer' ELSE 'fraction' END"
-    )
-    scalar_json = (
-        f"IF(z.sch = 'STRING', to_json(z.x.v), {text})" if with_text else "NULL"
+        "CASE WHEN sch = 'STRING' THEN 'string' WHEN sch = 'BOOLEAN' THEN 'boolean' "
+        "WHEN sch IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') "
+        "OR sch RLIKE '" + _BIG_INTEGER + "' THEN 'integer' ELSE 'fraction' END"
     )
+    scalar_json = f"IF(sch = 'STRING', to_json(z.x.v), {text})" if with_text else "NULL"
     scalar = _node("z.x.n", "z.x.p", "z.x.q", SCALAR, s=text, y=kind, j=scalar_json)
     null_leaf = _node("z.x.n", "z.x.p", "z.x.q", NULL, j="'null'" if with_text else "NULL")
+    leaf = (
+        f"transform(array(schema_of_variant(z.x.v)), sch -> "
+        f"IF(sch = 'VOID', {null_leaf}, {scalar}))"
+    )
     keep_whole = ""
     if max_levels is not None:
         # An array met below max_levels exploded levels stays one JSON leaf.
         keep_whole = f"WHEN z.a IS NOT NULL AND size(z.x.q) > {max_levels} THEN array({json_leaf}) "
     return (
         f"flatten(transform({typed}, z -> CASE "
-        f"WHEN z.x.c <> {PENDING} THEN array(z.x) "
         f"WHEN z.m IS NOT NULL THEN concat(array({obj_mark}), "
         f"transform(map_entries(z.m), e -> {obj_child})) "
         + keep_whole
         + f"WHEN z.a IS NOT NULL THEN concat(array({arr_mark}), "
         f"transform(z.a, (e, i) -> {arr_child})) "
-        f"WHEN z.sch = 'VOID' THEN array({null_leaf}) "
-        f"ELSE array({scalar}) END))"
+        f"ELSE {leaf} END))"
     )
 
 
@@ -147,6 +149,7 @@ def expand_steps(depth: int) -> int:
 
 
 def step_expression(nodes: str, with_text: bool = False, max_levels: int | None = None) -> str:
+    """Expand an array of pending nodes by one level (children come out pending)."""
     return _expand_step(nodes, with_text, max_levels)
 
 

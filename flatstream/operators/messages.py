@@ -90,9 +90,20 @@ def walk(parsed: DataFrame, depth: int, with_text: bool = False, max_levels: int
     out = parsed
     if with_text:
         out = out.withColumn("_etexts", element_texts())
-    out = out.withColumn("_nodes", F.expr(jw.root_nodes("_elems", texts)))
-    for _ in range(jw.expand_steps(depth)):
-        out = out.withColumn("_nodes", F.expr(jw.step_expression("_nodes", with_text, max_levels)))
+    # Only the pending frontier is expanded at each step; finished nodes are
+    # set aside once per step and joined at the end, so no node is copied
+    # through later steps.
+    out = out.withColumn("_todo", F.expr(jw.root_nodes("_elems", texts)))
+    done = []
+    for k in range(jw.expand_steps(depth)):
+        out = (
+            out.withColumn("_x", F.expr(jw.step_expression("_todo", with_text, max_levels)))
+            .withColumn(f"_done{k}", F.expr(f"filter(_x, x -> x.c <> {jw.PENDING})"))
+            .withColumn("_todo", F.expr(f"filter(_x, x -> x.c = {jw.PENDING})"))
+            .drop("_x")
+        )
+        done.append(f"_done{k}")
+    out = out.withColumn("_nodes", F.concat(*done)).drop(*done, "_todo")
     if with_text:
         out = out.drop("_etexts")
     return out
@@ -156,7 +167,7 @@ def prepared(records: DataFrame, value_col: str = "msg_value", with_text: bool =
     )
 
 
-def rows(walked: DataFrame, depth: int) -> DataFrame:
+def rows(walked: DataFrame, depth: int, max_levels: int | None = None) -> DataFrame:
     """Normalized rows of usable records, still one Spark row per record.
 
     Adds ``_rows``: ``array<struct<elem, row_no, pos, leaves>>`` where ``pos``
@@ -164,6 +175,10 @@ def rows(walked: DataFrame, depth: int) -> DataFrame:
     nulls, whole-JSON leaves) that belong to the row: those whose index
     vector is a prefix of the row's. Unusable records get an empty list.
 
+    With ``max_levels`` only that many array levels are exploded: an array
+    found deeper becomes one leaf holding its compact JSON text (the walk
+    must then carry text), and what lies inside it is ignored.
+
     Two plan shapes are avoided on purpose. Conditions on walk results are
     folded into expressions rather than applied as filters, since a filter
     would be pushed below the projection that computes the walk and make it
@@ -171,8 +186,18 @@ def rows(walked: DataFrame, depth: int) -> DataFrame:
     outside it, so the optimizer keeps them computed once per record instead
     of inlining them into the per-element lambda.
     """
-    arrays = F.expr(f"filter(_nodes, x -> x.c = {jw.ARRAY})")
-    leaves = F.expr(f"filter(_nodes, x -> x.c IN ({jw.SCALAR}, {jw.NULL}, {jw.JSON_LEAF}))")
+    if max_levels is None:
+        arrays = F.expr(f"filter(_nodes, x -> x.c = {jw.ARRAY})")
+        leaves = F.expr(f"filter(_nodes, x -> x.c IN ({jw.SCALAR}, {jw.NULL}, {jw.JSON_LEAF}))")
+    else:
+        cut = max_levels + 1
+        arrays = F.expr(f"filter(_nodes, x -> x.c = {jw.ARRAY} AND size(x.q) < {cut})")
+        leaves = F.expr(
+            f"transform(filter(_nodes, x -> (x.c IN ({jw.SCALAR}, {jw.NULL}) AND size(x.q) <= {cut}) "
+            f"OR (x.c = {jw.ARRAY} AND size(x.q) = {cut})), "
+            f"x -> IF(x.c = {jw.ARRAY}, named_struct('n', x.n, 'p', x.p, 'q', x.q, 'c', {jw.JSON_LEAF}, "
+            "'v', x.v, 's', x.j, 'y', x.y, 'l', x.l, 'j', x.j), x))"
+        )
     contexts = jw.row_contexts("_arrays", "e", depth)
     out = (
         walked.withColumn("_arrays", arrays)

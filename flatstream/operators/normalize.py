@@ -40,8 +40,8 @@ def normalized(records: DataFrame, value_col: str = "msg_value", max_levels: int
         with_text = True
     if depth is None:
         depth = msg.max_depth(records, value_col)
-    prep = msg.prepared(records, value_col, with_text=with_text, max_levels=max_levels, depth=depth)
-    return msg.rows(prep, depth)
+    prep = msg.prepared(records, value_col, with_text=with_text, depth=depth)
+    return msg.rows(prep, depth, max_levels)
 
 
 def row_table(normal: DataFrame, keep: list[str] | None = None) -> DataFrame:
