@@ -19,6 +19,8 @@ A node is a struct with these fields:
 ``y``  kind of a scalar: ``string``, ``integer``, ``fraction`` or ``boolean``
 ``l``  number of elements or fields of a container
 ``j``  compact JSON text in message key order (only when text is requested)
+``t``  type path: keys, with ``[]`` for each array level crossed (only when
+       requested), the address of the node in the inferred schema
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ JSON_LEAF = 5
 
 NODE_TYPE = (
     "struct<n:string,p:array<string>,q:array<int>,c:int,v:variant,"
-    "s:string,y:string,l:int,j:string>"
+    "s:string,y:string,l:int,j:string,t:array<string>>"
 )
 
 # Integers beyond 64 bits become DECIMAL(p,0) with p > 18 in a VARIANT; a
@@ -44,15 +46,16 @@ NODE_TYPE = (
 _BIG_INTEGER = r"^DECIMAL\\((19|[23][0-9]),0\\)$"
 
 
-def _node(n, p, q, c, v="NULL", s="NULL", y="NULL", l="NULL", j="NULL"):
+def _node(n, p, q, c, v="NULL", s="NULL", y="NULL", l="NULL", j="NULL", t="z.x.t"):
     return (
         f"named_struct('n', {n}, 'p', {p}, 'q', {q}, 'c', {c}, "
         f"'v', CAST({v} AS VARIANT), 's', CAST({s} AS STRING), "
-        f"'y', CAST({y} AS STRING), 'l', CAST({l} AS INT), 'j', CAST({j} AS STRING))"
+        f"'y', CAST({y} AS STRING), 'l', CAST({l} AS INT), 'j', CAST({j} AS STRING), "
+        f"'t', CAST({t} AS array<string>))"
     )
 
 
-def root_nodes(elems: str, texts: str | None = None) -> str:
+def root_nodes(elems: str, texts: str | None = None, with_types: bool = False) -> str:
     """Initial node array: one pending node per message element.
 
     ``elems`` is an ``array<variant>`` expression (the objects of a record),
@@ -66,11 +69,12 @@ def root_nodes(elems: str, texts: str | None = None) -> str:
         c=PENDING,
         v="e",
         j=j,
+        t="array()" if with_types else "NULL",
     )
     return f"transform({elems}, (e, i) -> {root})"
 
 
-def _expand_step(nodes: str, with_text: bool, max_levels: int | None) -> str:
+def _expand_step(nodes: str, with_text: bool, max_levels: int | None, with_types: bool = False) -> str:
     """One unfolding step: every node (all pending) is replaced by what it holds."""
     if with_text:
         annotate = (
@@ -97,6 +101,7 @@ def _expand_step(nodes: str, with_text: bool, max_levels: int | None) -> str:
         c=PENDING,
         v="e.value",
         j="try_element_at(z.mt, e.key)" if with_text else "NULL",
+        t="concat(z.x.t, array(e.key))" if with_types else "NULL",
     )
     arr_child = _node(
         n="z.x.n",
@@ -105,6 +110,7 @@ def _expand_step(nodes: str, with_text: bool, max_levels: int | None) -> str:
         c=PENDING,
         v="e",
         j="try_element_at(z.at, i + 1)" if with_text else "NULL",
+        t="concat(z.x.t, array('[]'))" if with_types else "NULL",
     )
     obj_mark = _node("z.x.n", "z.x.p", "z.x.q", OBJECT, l="size(z.m)", j="z.x.j")
     arr_mark = _node("z.x.n", "z.x.p", "z.x.q", ARRAY, l="size(z.a)", j="z.x.j")
@@ -148,9 +154,10 @@ def expand_steps(depth: int) -> int:
     return max(depth, 0) + 1
 
 
-def step_expression(nodes: str, with_text: bool = False, max_levels: int | None = None) -> str:
+def step_expression(nodes: str, with_text: bool = False, max_levels: int | None = None,
+                    with_types: bool = False) -> str:
     """Expand an array of pending nodes by one level (children come out pending)."""
-    return _expand_step(nodes, with_text, max_levels)
+    return _expand_step(nodes, with_text, max_levels, with_types)
 
 
 def bracket_depth(text: Column) -> Column:

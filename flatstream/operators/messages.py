@@ -84,7 +84,8 @@ def max_depth(records: DataFrame, value_col: str = "msg_value") -> int:
     return int(row["d"] or 0) if row else 0
 
 
-def walk(parsed: DataFrame, depth: int, with_text: bool = False, max_levels: int | None = None) -> DataFrame:
+def walk(parsed: DataFrame, depth: int, with_text: bool = False, max_levels: int | None = None,
+         with_types: bool = False) -> DataFrame:
     """Unfold every usable record into ``_nodes`` (see :mod:`json_walk`)."""
     texts = "_etexts" if with_text else None
     out = parsed
@@ -93,11 +94,11 @@ def walk(parsed: DataFrame, depth: int, with_text: bool = False, max_levels: int
     # Only the pending frontier is expanded at each step; finished nodes are
     # set aside once per step and joined at the end, so no node is copied
     # through later steps.
-    out = out.withColumn("_todo", F.expr(jw.root_nodes("_elems", texts)))
+    out = out.withColumn("_todo", F.expr(jw.root_nodes("_elems", texts, with_types)))
     done = []
     for k in range(jw.expand_steps(depth)):
         out = (
-            out.withColumn("_x", F.expr(jw.step_expression("_todo", with_text, max_levels)))
+            out.withColumn("_x", F.expr(jw.step_expression("_todo", with_text, max_levels, with_types)))
             .withColumn(f"_done{k}", F.expr(f"filter(_x, x -> x.c <> {jw.PENDING})"))
             .withColumn("_todo", F.expr(f"filter(_x, x -> x.c = {jw.PENDING})"))
             .drop("_x")
@@ -196,7 +197,7 @@ def rows(walked: DataFrame, depth: int, max_levels: int | None = None) -> DataFr
             f"transform(filter(_nodes, x -> (x.c IN ({jw.SCALAR}, {jw.NULL}) AND size(x.q) <= {cut}) "
             f"OR (x.c = {jw.ARRAY} AND size(x.q) = {cut})), "
             f"x -> IF(x.c = {jw.ARRAY}, named_struct('n', x.n, 'p', x.p, 'q', x.q, 'c', {jw.JSON_LEAF}, "
-            "'v', x.v, 's', x.j, 'y', x.y, 'l', x.l, 'j', x.j), x))"
+            "'v', x.v, 's', x.j, 'y', x.y, 'l', x.l, 'j', x.j, 't', x.t), x))"
         )
     contexts = jw.row_contexts("_arrays", "e", depth)
     out = (

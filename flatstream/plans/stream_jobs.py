@@ -27,14 +27,18 @@ ROW_KEYS = [*COORDS, "elem", "row_no"]
 class Workspace:
     """Folders of one run: sinks, rejects, metrics and checkpoints."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.base = run_dir(spark, name)
+    def __init__(self, spark: SparkSession | None, name: str, base: str | None = None):
+        self.base = base if base is not None else run_dir(spark, name)
         self.cells = f"{self.base}/cells"
         self.documents = f"{self.base}/documents"
         self.rejects = f"{self.base}/rejects"
         self.metrics = f"{self.base}/metrics"
         self.tables = f"{self.base}/tables"
 
+    @classmethod
+    def at(cls, base: str) -> "Workspace":
+        return cls(None, "", base=base)
+
     def checkpoint(self, query: str) -> str:
         return f"{self.base}/checkpoints/{query}"
 
@@ -332,3 +336,82 @@ def document_collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.join(per_topic, "topic", "left").select(
         "target", F.coalesce("documents", F.lit(0)).cast("long").alias("documents")
     )
+
+
+# ---- jobs over a topic log folder that grows while they run --------------------
+
+def collection_stream(spark: SparkSession, log_path: str, out: str, topic: str, database: str, collection: str,
+                      glob: str | None = None, max_files_per_trigger: int | None = 1,
+                      transform=pl.row_count) -> DataFrame:
+    """Streams one topic into a document collection, one micro-batch per log file.
+
+    Each batch is normalized on its own: fields that appear, vanish or change
+    type reach the collection with no restart or migration. Returns one row
+    per document field with the document's source coordinates.
+    """
+    name = f"{database}.{collection}"
+    docs = f"{out}/documents"
+    route = pl.Route(
+        name=name,
+        source=ts.topic_stream(spark, log_path, topics=[topic], glob=glob, max_files_per_trigger=max_files_per_trigger),
+        sinks=[sk.DocumentSink(docs, database, collection, writer=name)],
+        transform=transform,
+        rejects=sk.TableSink(f"{out}/rejects", writer=name),
+        metrics=sk.TableSink(f"{out}/metrics", writer=name),
+        sink_paths=[docs],
+    )
+    pl.run_to_end([route], {name: f"{out}/checkpoints/{name}"})
+    path = sk.DocumentSink(docs, database, collection).collection_path
+    return sk.document_fields(sk.read_collection(spark, path)).select(*ROW_KEYS, "field", "value")
+
+
+def batch_row_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The row count reported by each micro-batch of a counting route."""
+    metrics = pl.read_metrics(spark, f"{out}/metrics").filter(F.col("metric") == "rows")
+    return metrics.select("query", "batch_id", F.col("value").alias("rows"))
+
+
+def replayable_route(spark: SparkSession, data_dir: str, log_path: str, out: str, route_no: int,
+                     wrap_second=None, glob: str | None = None, max_restarts: int = 10) -> DataFrame:
+    """Runs one route of the route list, restarting from its checkpoint after failures.
+
+    ``wrap_second`` may wrap the route's second sink (to observe or disturb
+    it). Whatever batches fail and are replayed, the sinks end as one clean
+    run leaves them.
+    """
+    plan = [d for d in rt.destinations(spark, tables.read_table(spark, data_dir, "routes")) if d.route_no == route_no]
+    ws = Workspace.at(out)
+    routes = build_routes(spark, data_dir, ws, plan)
+    for r in routes:
+        r.source = ts.topic_stream(spark, log_path, topics=[plan[0].topic], glob=glob, max_files_per_trigger=1)
+        if wrap_second is not None and len(r.sinks) > 1:
+            r.sinks[1] = wrap_second(r.sinks[1])
+    pl.run_to_end(routes, {r.name: ws.checkpoint(r.name) for r in routes}, max_restarts=max_restarts)
+    return sink_contents(spark, ws, plan)
+
+
+def read_from_latest(spark: SparkSession, log_path: str, out: str, glob: str | None = None) -> DataFrame:
+    """Starts (or restarts) a stream at the latest records of the log.
+
+    At the first start the files then present are listed and saved beside
+    the checkpoint; their records are never read. Every later start reuses
+    that list through the checkpoint, so records arriving in between are read
+    once. Returns what has been read so far.
+    """
+    name = "from_latest"
+    checkpoint = f"{out}/checkpoints/{name}"
+    existing = ts.files_at_start(spark, log_path, checkpoint, glob=glob)
+    source = ts.skip_files(ts.topic_stream(spark, log_path, glob=glob), existing)
+    route = pl.Route(
+        name=name,
+        source=source,
+        sinks=[sk.TableSink(f"{out}/tables", writer=name)],
+        prepare=lambda b: (b.drop("headers"), b.limit(0)),
+        sink_paths=[f"{out}/tables"],
+    )
+    pl.run_to_end([route], {name: checkpoint})
+    path = f"{out}/tables"
+    cols = ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "record_ts"]
+    if not sk.has_data(path):
+        return spark.createDataFrame([], ts.TOPIC_LOG_SCHEMA).select(*cols)
+    return spark.read.parquet(path).select(*cols)

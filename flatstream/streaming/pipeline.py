@@ -145,13 +145,30 @@ def start(route: Route, checkpoint: str, trigger: dict | None = None) -> Streami
     return writer.start()
 
 
-def run_to_end(routes: list[Route], checkpoints: dict[str, str]) -> None:
-    """Runs routes until their available input is processed (backfills, tests)."""
-    queries = [start(r, checkpoints[r.name]) for r in routes]
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+def run_to_end(routes: list[Route], checkpoints: dict[str, str], max_restarts: int = 0) -> None:
+    """Runs routes until their available input is processed (backfills, tests).
+
+    A route whose query fails is started again from its checkpoint, up to
+    ``max_restarts`` times: the unfinished batch is replayed and its sinks
+    overwrite what the failed attempt left.
+    """
+    pending = {r.name: (r, start(r, checkpoints[r.name])) for r in routes}
+    restarts = {r.name: 0 for r in routes}
+    while pending:
+        name, (route, query) = next(iter(pending.items()))
+        try:
+            query.awaitTermination()
+            failure = query.exception()
+        except Exception as exc:  # the query failed while we waited
+            failure = exc
+        del pending[name]
+        if failure is None:
+            continue
+        if restarts[name] >= max_restarts:
+            raise failure
+        restarts[name] += 1
+        log.warning("restarting %s after failure: %s", name, str(failure)[:200])
+        pending[name] = (route, start(route, checkpoints[name]))
 
 
 def _checkpoint_owner(checkpoint: str) -> str:

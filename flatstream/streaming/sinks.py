@@ -237,10 +237,21 @@ class ConsoleSink:
 
 
 def _exists(path: str) -> bool:
+    """Whether a folder holds any data files (markers and hidden files aside)."""
     local = path.removeprefix("file:")
-    if local.startswith("/"):
-        return os.path.exists(local)
-    return True
+    if not local.startswith("/"):
+        return True
+    if not os.path.exists(local):
+        return False
+    for _, dirs, files in os.walk(local):
+        dirs[:] = [d for d in dirs if not d.startswith(("_", "."))]
+        if any(not f.startswith(("_", ".")) for f in files):
+            return True
+    return False
+
+
+def has_data(path: str) -> bool:
+    return _exists(path)
 
 
 def claim(path: str, writer: str, owner: str) -> None:
