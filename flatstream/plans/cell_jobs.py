@@ -131,3 +131,50 @@ def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed.join(firsts, CELL).select(
         *CELL, "cell_version", "cell_value", "last_seq", (F.col("_i") - F.col("_f") + 1).cast("int").alias("rank")
     )
+
+
+# ---- reference SQL (DuckDB, tables as views named after them) -----------------
+
+CELL_SNAPSHOT_COMPACTION_SQL = """
+SELECT table_name, row_key, family, qualifier, cell_value, cell_version FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                               ORDER BY cell_version DESC, put_seq DESC) AS rn
+  FROM cell_puts
+) WHERE rn = 1
+"""
+
+CELL_SNAPSHOT_MERGE_SQL = CELL_SNAPSHOT_COMPACTION_SQL
+
+CELL_LATEST_VIEW_SQL = """
+SELECT table_name, row_key, family, qualifier, cell_value, cell_version FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                               ORDER BY cell_version DESC, put_seq DESC) AS rn
+  FROM cell_puts WHERE written_at <= TIMESTAMPTZ '2026-05-10 00:00:00+00'
+) WHERE rn = 1
+"""
+
+CELL_FAMILY_LOOKUP_SQL = """
+WITH cur AS (""" + CELL_SNAPSHOT_COMPACTION_SQL + """)
+SELECT q.request_id, c.family, c.qualifier, c.cell_value
+FROM cell_requests q JOIN cur c
+  ON q.table_name = c.table_name AND q.row_key = c.row_key AND (q.family IS NULL OR q.family = c.family)
+"""
+
+CELL_FAMILY_PIVOT_SQL = """
+WITH cur AS (SELECT * FROM (""" + CELL_SNAPSHOT_COMPACTION_SQL + """)
+             WHERE table_name = 'shop:orders' AND family = 'd')
+SELECT q.request_id, q.row_key,
+  (SELECT cell_value FROM cur WHERE cur.row_key = q.row_key AND qualifier = 'order_status') AS order_status,
+  (SELECT cell_value FROM cur WHERE cur.row_key = q.row_key AND qualifier = 'order_channel') AS order_channel,
+  (SELECT cell_value FROM cur WHERE cur.row_key = q.row_key AND qualifier = 'order_customer_id') AS order_customer_id,
+  (SELECT cell_value FROM cur WHERE cur.row_key = q.row_key AND qualifier = 'order_placed_at') AS order_placed_at
+FROM cell_requests q WHERE q.table_name = 'shop:orders'
+"""
+
+CELL_VERSION_HISTORY_SQL = """
+SELECT table_name, row_key, family, qualifier, cell_version, cell_value, last_seq,
+       CAST(row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                               ORDER BY cell_version DESC, last_seq DESC) AS INTEGER) AS rank
+FROM (SELECT table_name, row_key, family, qualifier, cell_version, cell_value, max(put_seq) AS last_seq
+      FROM cell_puts GROUP BY ALL)
+"""

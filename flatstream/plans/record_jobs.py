@@ -240,3 +240,87 @@ def start_from_timestamp(spark: SparkSession, data_dir: str, instant: str = "202
         .filter(F.col("kafka_offset") >= F.col("_start"))
         .select(*COORDS, "record_ts")
     )
+
+
+# ---- reference SQL (DuckDB, tables as views named after them) -----------------
+# Each constant states what the job of the same name returns, for tests.
+
+DEDUPE_REDELIVERED_SQL = """
+SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) *
+FROM topic_records
+"""
+
+RECORD_FIELDS_SQL = "SELECT topic, msg_key, msg_value FROM topic_records"
+
+TOPIC_FILTER_SQL = """
+SELECT topic, kafka_partition, kafka_offset, msg_key, msg_value, record_ts
+FROM topic_records WHERE topic = 'store.customers'
+"""
+
+TOPIC_READ_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_key, msg_value, record_ts
+FROM topic_records WHERE topic IN ('store.orders', 'store.clicks')
+"""
+
+BATCH_PREVIEW_SQL = """
+SELECT topic, kafka_partition, kafka_offset, msg_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic ORDER BY kafka_partition, kafka_offset) AS rn
+  FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_value FROM topic_records)
+) WHERE rn <= 20
+"""
+
+LATEST_PER_MESSAGE_KEY_SQL = """
+SELECT topic, msg_key, kafka_partition, kafka_offset, record_ts, msg_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, msg_key
+                               ORDER BY record_ts DESC, kafka_partition DESC, kafka_offset DESC) AS rn
+  FROM topic_records WHERE msg_key IS NOT NULL
+) WHERE rn = 1 AND msg_value IS NOT NULL
+"""
+
+RELAX_NULLABILITY_SQL = "SELECT * FROM topic_records"
+
+STRIP_ENVELOPE_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, substr(msg_value, 41) AS payload
+FROM topic_records WHERE topic = 'store.purchases' AND msg_value IS NOT NULL
+"""
+
+LATEST_COMMITTED_OFFSETS_SQL = """
+SELECT group_id, topic, kafka_partition, committed_offset, committed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, kafka_partition
+                               ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM consumer_offsets
+) WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (""" + LATEST_COMMITTED_OFFSETS_SQL + """),
+r AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM topic_records),
+e AS (SELECT topic, kafka_partition, max(kafka_offset) + 1 AS end_offset FROM r GROUP BY ALL)
+SELECT c.group_id, c.topic, c.kafka_partition, c.committed_offset,
+       coalesce(e.end_offset, 0) AS end_offset,
+       greatest(coalesce(e.end_offset, 0) - c.committed_offset, 0) AS lag,
+       (SELECT count(*) FROM r WHERE r.topic = c.topic AND r.kafka_partition = c.kafka_partition
+          AND r.kafka_offset >= c.committed_offset) AS behind
+FROM c LEFT JOIN e USING (topic, kafka_partition)
+"""
+
+RESUME_AFTER_STOP_SQL = """
+WITH c AS (SELECT * FROM (""" + LATEST_COMMITTED_OFFSETS_SQL + """) WHERE group_id = 'ingest-main')
+SELECT DISTINCT r.topic, r.kafka_partition, r.kafka_offset, r.msg_key, r.record_ts
+FROM topic_records r LEFT JOIN c USING (topic, kafka_partition)
+WHERE c.committed_offset IS NULL OR r.kafka_offset >= c.committed_offset
+"""
+
+START_FROM_EARLIEST_SQL = """
+SELECT topic, kafka_partition, count(*) AS records, min(kafka_offset) AS first_offset,
+       max(kafka_offset) AS last_offset
+FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM topic_records) GROUP BY ALL
+"""
+
+START_FROM_TIMESTAMP_SQL = """
+WITH r AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, record_ts FROM topic_records),
+s AS (SELECT topic, kafka_partition, min(kafka_offset) AS start FROM r
+      WHERE record_ts >= TIMESTAMPTZ '2026-05-08 00:00:00+00' GROUP BY ALL)
+SELECT r.topic, r.kafka_partition, r.kafka_offset, r.record_ts
+FROM r JOIN s USING (topic, kafka_partition) WHERE r.kafka_offset >= s.start
+"""

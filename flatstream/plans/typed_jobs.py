@@ -150,3 +150,28 @@ def align_arrays_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.align_by_position(items, payments, COORDS, how="full").select(
         *COORDS, "position", "sku", "method"
     )
+
+
+# ---- reference SQL (DuckDB, tables as views named after them) -----------------
+
+ORDER_LINES_SQL = """
+WITH r AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, trim(msg_value, E' \\t\\n\\r') AS v
+           FROM topic_records WHERE topic = 'store.orders' AND msg_value IS NOT NULL),
+o AS (SELECT topic, kafka_partition, kafka_offset, 0 AS elem, CAST(v AS JSON) AS doc FROM r
+      WHERE json_valid(v) AND json_type(CAST(v AS JSON)) = 'OBJECT'
+        AND json_type(CAST(v AS JSON), '$.order') = 'OBJECT'),
+i AS (SELECT o.*, CASE WHEN json_type(doc, '$.order.items') = 'ARRAY'
+                        THEN CAST(json_array_length(doc, '$.order.items') AS BIGINT) ELSE 0 END AS n FROM o),
+lines AS (SELECT *, unnest(CASE WHEN n > 0 THEN range(n) ELSE [NULL] END) AS item_pos FROM i)
+SELECT topic, kafka_partition, kafka_offset, CAST(elem AS INTEGER) AS elem, CAST(item_pos AS INTEGER) AS item_pos,
+  TRY_CAST(doc->>'$.order.id' AS BIGINT) AS order_id,
+  doc->>'$.order.status' AS status,
+  doc->>'$.order.placed_at' AS placed_at,
+  TRY_CAST(doc->>'$.order.customer.id' AS BIGINT) AS customer_id,
+  TRY_CAST(doc->>('$.order.items[' || item_pos || '].line') AS BIGINT) AS line_no,
+  doc->>('$.order.items[' || item_pos || '].sku') AS sku,
+  CASE WHEN json_type(doc, '$.order.items[' || item_pos || '].qty') IN ('NULL') THEN NULL
+       ELSE doc->>('$.order.items[' || item_pos || '].qty') END AS qty,
+  TRY_CAST(doc->>('$.order.items[' || item_pos || '].price') AS DOUBLE) AS price
+FROM lines
+"""
