@@ -197,3 +197,22 @@ def row_contexts(arrays: str, elem: str, levels: int) -> str:
             f"i -> named_struct('p', concat(r.p, array(i)), 'd', false)) END))"
         )
     return ctx
+
+
+_SURROGATE_PAIR = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+
+
+def json_text(text: Column) -> Column:
+    """Compact JSON text with characters beyond the Basic Multilingual Plane as written.
+
+    The JSON writer escapes such characters as UTF-16 surrogate pairs
+    (``\\uD83D\\uDE42``); each pair is turned back into its character by
+    decoding its four hex bytes as UTF-16.
+    """
+    pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0))
+
+    def put_back(acc, m):
+        raw = F.unhex(F.concat(F.substring(m, 3, 4), F.substring(m, 9, 4)))
+        return F.replace(acc, m, F.decode(raw, "UTF-16BE"))
+
+    return F.when(F.instr(text, "\\u") > 0, F.aggregate(pairs, text, put_back)).otherwise(text)

@@ -72,7 +72,13 @@ def leaf_table(rows: DataFrame, keep: list[str] | None = None, include_json: boo
             F.explode_outer(F.expr(f"filter(leaves, l -> l.c IN ({cls}))")).alias("_l"),
         )
         .filter(F.col("_l").isNotNull())
-        .select(*keep, "elem", "row_no", F.col("_l.n").alias("path"), F.col("_l.s").alias("value"))
+        .select(
+            *keep,
+            "elem",
+            "row_no",
+            F.col("_l.n").alias("path"),
+            F.when(F.col("_l.c") == jw.JSON_LEAF, jw.json_text(F.col("_l.s"))).otherwise(F.col("_l.s")).alias("value"),
+        )
     )
 
 

@@ -147,3 +147,80 @@ def normalize_records(records, max_levels=None):
                 for path, v in vals.items():
                     leaves.append((topic, part, off, elem, row_no, path, v))
     return leaves, positions, rejects
+
+
+# ---- flattening without exploding ----------------------------------------------
+
+def _struct_leaves(node, keys):
+    """Leaves of an object reached through objects only: (keys, value)."""
+    for k, v in node.items():
+        kk = keys + [k]
+        if isinstance(v, dict):
+            yield from _struct_leaves(v, kk)
+        else:
+            yield kk, v
+
+
+def flatten_structs_only(doc):
+    """{flat name: text} with arrays kept whole."""
+    out = {}
+    for kk, v in _struct_leaves(doc, []):
+        if v is None:
+            continue
+        out[flat(kk)] = compact(v) if isinstance(v, list) else scalar_text(v)
+    return out
+
+
+def _entry_text(v):
+    return "null" if v is None else compact(v)
+
+
+def flatten_messages(doc):
+    """[(flat name, text, is_array, entries or None)] as flatten_messages defines."""
+    out = []
+    for kk, v in _struct_leaves(doc, []):
+        name = flat(kk)
+        if isinstance(v, list):
+            if all(isinstance(e, dict) for e in v):
+                if not v:
+                    continue
+                subs = {}
+                for i, e in enumerate(v):
+                    for sk_, sv in _struct_leaves(e, []):
+                        subs.setdefault(flat(kk + sk_), {})[i] = sv
+                for sub, by_pos in subs.items():
+                    entries = [by_pos.get(i) for i in range(len(v))]
+                    text = "[" + ",".join(_entry_text(e) for e in entries) + "]"
+                    out.append((sub, text, True, entries))
+            else:
+                out.append((name, compact(v), True, list(v)))
+        elif v is not None:
+            out.append((name, scalar_text(v), False, None))
+    return out
+
+
+def element_text(e):
+    if e is None:
+        return None
+    if isinstance(e, (dict, list)):
+        return compact(e)
+    return scalar_text(e)
+
+
+def expand_struct(doc, name):
+    node = doc.get(name)
+    if not isinstance(node, dict):
+        return []
+    return [(k, scalar_text(v) if not isinstance(v, (dict, list)) else compact(v))
+            for k, v in node.items() if v is not None]
+
+
+def usable(records):
+    """(topic, partition, offset, elem, doc) of records normalize_messages uses."""
+    for topic, part, off, value in records:
+        reason, elems = parse(value)
+        if reason is None and any(collisions(e) for e in elems):
+            reason = "name_collision"
+        if reason is None:
+            for elem, doc in enumerate(elems):
+                yield topic, part, off, elem, doc
