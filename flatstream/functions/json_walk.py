@@ -46,6 +46,52 @@ NODE_TYPE = (
 _BIG_INTEGER = r"^DECIMAL\\((19|[23][0-9]),0\\)$"
 
 
+def float_text(x: str) -> str:
+    """SQL turning a double's Java text into JSON text as Python writes it.
+
+    Positional form is used for decimal exponents from -4 to 15, scientific
+    form otherwise (``1e-05``, ``1.5e+16``, ``5e-324``). Digits are the
+    shortest that read back as the same double: a text of 16 or more digits
+    is replaced by the shortest rounding to 15, 16 or 17 digits that reads
+    back equal.
+    """
+    sig = f"length(regexp_replace(regexp_replace(substring_index({x}, 'E', 1), '[-.]', ''), '^0+', ''))"
+    candidates = (
+        f"transform(array(14, 15, 16), k -> format_string(concat('%.', k, 'e'), CAST({x} AS DOUBLE)))"
+    )
+    src = (
+        f"IF({sig} >= 16, coalesce(upper(try_element_at(filter({candidates}, c -> "
+        f"CAST(c AS DOUBLE) = CAST({x} AS DOUBLE)), 1)), {x}), {x})"
+    )
+    digits = (
+        "IF(regexp_replace(replace(r.m, '.', ''), '^0+|0+$', '') = '', '0', "
+        "regexp_replace(replace(r.m, '.', ''), '^0+|0+$', ''))"
+    )
+    # Decimal exponent of the first significant digit of a mantissa written d.ddd or 0.000ddd.
+    exponent = (
+        "r.e + IF(instr(r.m, '.') = 0, length(r.m), instr(r.m, '.') - 1) - 1 "
+        "- IF(r.m RLIKE '^0\\.', length(regexp_extract(r.m, '^0\\.(0*)', 1)) + 1, 0)"
+    )
+    positional = (
+        "CASE WHEN z.e >= 0 THEN IF(length(z.d) <= z.e + 1, concat(rpad(z.d, z.e + 1, '0'), '.0'), "
+        "concat(substr(z.d, 1, z.e + 1), '.', substr(z.d, z.e + 2))) "
+        "ELSE concat('0.', repeat('0', -z.e - 1), z.d) END"
+    )
+    scientific = (
+        "concat(substr(z.d, 1, 1), IF(length(z.d) > 1, concat('.', substr(z.d, 2)), ''), 'e', "
+        "IF(z.e < 0, '-', '+'), IF(abs(z.e) < 10, '0', ''), CAST(abs(z.e) AS STRING))"
+    )
+    body = (
+        f"transform(array(named_struct('neg', startswith(s, '-'), "
+        "'m', regexp_replace(substring_index(s, 'E', 1), '^-', ''), "
+        "'e', IF(instr(s, 'E') = 0, 0, CAST(substring_index(s, 'E', -1) AS INT)))), r -> "
+        f"transform(array(named_struct('neg', r.neg, 'd', {digits}, 'e', {exponent})), z -> "
+        "concat(IF(z.neg, '-', ''), CASE WHEN z.d = '0' THEN '0.0' "
+        f"WHEN z.e >= -4 AND z.e < 16 THEN {positional} ELSE {scientific} END))[0])[0]"
+    )
+    return f"transform(array({src}), s -> {body})[0]"
+
+
 def _node(n, p, q, c, v="NULL", s="NULL", y="NULL", l="NULL", j="NULL", t="z.x.t"):
     return (
         f"named_struct('n', {n}, 'p', {p}, 'q', {q}, 'c', {c}, "
@@ -117,9 +163,10 @@ def _expand_step(nodes: str, with_text: bool, max_levels: int | None, with_types
     json_leaf = _node("z.x.n", "z.x.p", "z.x.q", JSON_LEAF, l="size(z.a)", s="z.x.j", j="z.x.j")
     # The scalar branch binds the value's type name once with a one-element
     # transform, so schema_of_variant runs only for scalars.
+    as_double = float_text("CAST(try_variant_get(z.x.v, '$', 'double') AS STRING)")
     text = (
-        "CASE WHEN sch RLIKE '^DECIMAL' AND NOT sch RLIKE '" + _BIG_INTEGER + "' "
-        "THEN CAST(try_variant_get(z.x.v, '$', 'double') AS STRING) "
+        "CASE WHEN (sch RLIKE '^DECIMAL' AND NOT sch RLIKE '" + _BIG_INTEGER + "') OR sch = 'DOUBLE' "
+        f"THEN {as_double} "
         "ELSE try_variant_get(z.x.v, '$', 'string') END"
     )
     kind = (
