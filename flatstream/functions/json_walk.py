@@ -55,13 +55,11 @@ def float_text(x: str) -> str:
     is replaced by the shortest rounding to 15, 16 or 17 digits that reads
     back equal.
     """
-    sig = f"length(regexp_replace(regexp_replace(substring_index({x}, 'E', 1), '[-.]', ''), '^0+', ''))"
-    candidates = (
-        f"transform(array(14, 15, 16), k -> format_string(concat('%.', k, 'e'), CAST({x} AS DOUBLE)))"
-    )
+    sig = "length(regexp_replace(regexp_replace(substring_index(fx, 'E', 1), '[-.]', ''), '^0+', ''))"
+    candidates = "transform(array(14, 15, 16), k -> format_string(concat('%.', k, 'e'), CAST(fx AS DOUBLE)))"
     src = (
         f"IF({sig} >= 16, coalesce(upper(try_element_at(filter({candidates}, c -> "
-        f"CAST(c AS DOUBLE) = CAST({x} AS DOUBLE)), 1)), {x}), {x})"
+        "CAST(c AS DOUBLE) = CAST(fx AS DOUBLE)), 1)), fx), fx)"
     )
     digits = (
         "IF(regexp_replace(replace(r.m, '.', ''), '^0+|0+$', '') = '', '0', "
@@ -89,7 +87,7 @@ def float_text(x: str) -> str:
         "concat(IF(z.neg, '-', ''), CASE WHEN z.d = '0' THEN '0.0' "
         f"WHEN z.e >= -4 AND z.e < 16 THEN {positional} ELSE {scientific} END))[0])[0]"
     )
-    return f"transform(array({src}), s -> {body})[0]"
+    return f"transform(array({x}), fx -> transform(array({src}), s -> {body})[0])[0]"
 
 
 def _node(n, p, q, c, v="NULL", s="NULL", y="NULL", l="NULL", j="NULL", t="z.x.t"):
@@ -164,11 +162,12 @@ def _expand_step(nodes: str, with_text: bool, max_levels: int | None, with_types
     # The scalar branch binds the value's type name once with a one-element
     # transform, so schema_of_variant runs only for scalars.
     as_double = float_text("CAST(try_variant_get(z.x.v, '$', 'double') AS STRING)")
-    text = (
+    text_of = (
         "CASE WHEN (sch RLIKE '^DECIMAL' AND NOT sch RLIKE '" + _BIG_INTEGER + "') OR sch = 'DOUBLE' "
         f"THEN {as_double} "
         "ELSE try_variant_get(z.x.v, '$', 'string') END"
     )
+    text = "tx"
     kind = (
         "CASE WHEN sch = 'STRING' THEN 'string' WHEN sch = 'BOOLEAN' THEN 'boolean' "
         "WHEN sch IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') "
@@ -179,7 +178,7 @@ def _expand_step(nodes: str, with_text: bool, max_levels: int | None, with_types
     null_leaf = _node("z.x.n", "z.x.p", "z.x.q", NULL, j="'null'" if with_text else "NULL")
     leaf = (
         f"transform(array(schema_of_variant(z.x.v)), sch -> "
-        f"IF(sch = 'VOID', {null_leaf}, {scalar}))"
+        f"IF(sch = 'VOID', {null_leaf}, transform(array({text_of}), tx -> {scalar})[0]))"
     )
     keep_whole = ""
     if max_levels is not None:
@@ -207,14 +206,14 @@ def step_expression(nodes: str, with_text: bool = False, max_levels: int | None
     return _expand_step(nodes, with_text, max_levels, with_types)
 
 
-def bracket_depth(text: Column) -> Column:
-    """Deepest container nesting of a JSON text, read from its brackets.
-
-    String literals are removed first, then every character but brackets;
-    a running count over what is left gives the deepest level.
-    """
+def bracket_string(text: Column) -> Column:
+    """Only the brackets of a JSON text, string literals removed first."""
     no_strings = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
-    brackets = F.regexp_replace(no_strings, r"[^\[\]{}]", "")
+    return F.regexp_replace(no_strings, r"[^\[\]{}]", "")
+
+
+def running_depth(brackets: Column) -> Column:
+    """Deepest level reached by a running count over a bracket string."""
     start = F.struct(F.lit(0).alias("d"), F.lit(0).alias("m"))
 
     def step(acc, ch):

@@ -80,7 +80,8 @@ def element_texts(text_col: str = "_text") -> Column:
 
 def max_depth(records: DataFrame, value_col: str = "msg_value") -> int:
     """Deepest container nesting over all records (a small aggregate job)."""
-    row = records.select(F.max(jw.bracket_depth(F.col(value_col))).alias("d")).first()
+    depth = jw.running_depth(jw.bracket_string(F.col(value_col)))
+    row = records.select(F.max(depth).alias("d")).first()
     return int(row["d"] or 0) if row else 0
 
 

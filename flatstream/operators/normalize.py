@@ -82,11 +82,11 @@ def leaf_table(rows: DataFrame, keep: list[str] | None = None, include_json: boo
     )
 
 
-def normalize_leaves(records: DataFrame, max_levels: int | None = None) -> DataFrame:
+def normalize_leaves(records: DataFrame, max_levels: int | None = None, depth: int | None = None) -> DataFrame:
     """Records -> (topic, kafka_partition, kafka_offset, elem, row_no, path, value)."""
-    return leaf_table(row_table(normalized(records, max_levels=max_levels)))
+    return leaf_table(row_table(normalized(records, max_levels=max_levels, depth=depth)))
 
 
-def normalize_positions(records: DataFrame) -> DataFrame:
+def normalize_positions(records: DataFrame, depth: int | None = None) -> DataFrame:
     """Records -> one row per normalized row with its ``pos`` vector."""
-    return row_table(normalized(records)).drop("leaves")
+    return row_table(normalized(records, depth=depth)).drop("leaves")
