@@ -68,14 +68,20 @@ def flatten(df: DataFrame, keep_arrays: bool = False, exclude: list[str] | None
                 for i in range(1, len(path)):
                     head = _get(F.col(_quote(path[0])), path[1:i])
                     if isinstance(_type_at(df.schema[path[0]].dataType, path[1:i]), T.ArrayType):
-                        rest = path[i:]
-                        cols.append(F.transform(head, lambda e, rest=rest: _get(e, rest)).alias(name))
+                        cols.append(F.transform(head, _getter(path[i:])).alias(name))
                         break
             else:
                 cols.append(_get(F.col(_quote(path[0])), path[1:]).alias(name))
     return df.select(*cols)
 
 
+def _getter(path: list[str]):
+    def get(e: Column) -> Column:
+        return _get(e, path)
+
+    return get
+
+
 def _type_at(dtype: T.DataType, path: list[str]) -> T.DataType:
     for p in path:
         dtype = dtype[p].dataType
