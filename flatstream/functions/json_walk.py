@@ -90,6 +90,18 @@ def float_text(x: str) -> str:
     return f"transform(array({x}), fx -> transform(array({src}), s -> {body})[0])[0]"
 
 
+def scalar_text(v: str) -> str:
+    """SQL for the text of a scalar VARIANT ``v``: strings as written, numbers
+    and booleans as JSON text (null for JSON null and containers)."""
+    inner = (
+        "CASE WHEN sch = 'VOID' OR sch RLIKE '^(OBJECT|ARRAY)' THEN NULL "
+        "WHEN (sch RLIKE '^DECIMAL' AND NOT sch RLIKE '" + _BIG_INTEGER + "') OR sch = 'DOUBLE' "
+        f"THEN {float_text('CAST(try_variant_get(sv, ' + chr(39) + '$' + chr(39) + ', ' + chr(39) + 'double' + chr(39) + ') AS STRING)')} "
+        "ELSE try_variant_get(sv, '$', 'string') END"
+    )
+    return f"transform(array({v}), sv -> transform(array(schema_of_variant(sv)), sch -> {inner})[0])[0]"
+
+
 def _node(n, p, q, c, v="NULL", s="NULL", y="NULL", l="NULL", j="NULL", t="z.x.t"):
     return (
         f"named_struct('n', {n}, 'p', {p}, 'q', {q}, 'c', {c}, "

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatstream.functions import json_walk as jw
 from flatstream.operators import messages as msg
 from flatstream.operators import wide
 from flatstream.plans.common import records
@@ -28,11 +29,6 @@ def _get(doc: str, path: str, dtype: str = "string") -> Column:
     return F.try_variant_get(F.col(doc), path, dtype)
 
 
-def _json_text(v: Column) -> Column:
-    """A scalar's text: strings as written, numbers and booleans as JSON."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")).otherwise(
-        F.to_json(v)
-    )
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +57,7 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         F.try_variant_get(item, "$.line", "bigint").alias("line_no"),
         F.try_variant_get(item, "$.sku", "string").alias("sku"),
-        F.when(F.try_variant_get(item, "$.qty", "variant").isNotNull()
-               & ~F.is_variant_null(F.try_variant_get(item, "$.qty", "variant")),
-               _json_text(F.try_variant_get(item, "$.qty", "variant"))).alias("qty"),
+        F.expr(jw.scalar_text("try_variant_get(items, '$.qty', 'variant')")).alias("qty"),
         F.try_variant_get(item, "$.price", "double").alias("price"),
     )
 
@@ -81,7 +75,7 @@ def explode_one_array(spark: SparkSession, data_dir: str) -> DataFrame:
     out = wide.explode_column(flat, "tag", pos="position")
     return out.select(
         *COORDS, "elem", F.col("position").cast("int").alias("position"), "order_id", "status",
-        F.try_variant_get(F.col("tag"), "$", "string").alias("tag"),
+        F.expr(jw.scalar_text("tag")).alias("tag"),
     )
 
 
