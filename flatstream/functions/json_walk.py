@@ -56,9 +56,13 @@ def float_text(x: str) -> str:
     back equal.
     """
     sig = "length(regexp_replace(regexp_replace(substring_index(fx, 'E', 1), '[-.]', ''), '^0+', ''))"
-    candidates = "transform(array(14, 15, 16), k -> format_string(concat('%.', k, 'e'), CAST(fx AS DOUBLE)))"
+    # Subnormal numbers are written with too few or too many digits, so every
+    # length is tried for them.
+    subnormal = "abs(CAST(fx AS DOUBLE)) < 2.2250738585072014E-308 AND CAST(fx AS DOUBLE) <> 0"
+    lengths = f"IF({subnormal}, sequence(0, 16), array(14, 15, 16))"
+    candidates = f"transform({lengths}, k -> format_string(concat('%.', k, 'e'), CAST(fx AS DOUBLE)))"
     src = (
-        f"IF({sig} >= 16, coalesce(upper(try_element_at(filter({candidates}, c -> "
+        f"IF({sig} >= 16 OR ({subnormal}), coalesce(upper(try_element_at(filter({candidates}, c -> "
         "CAST(c AS DOUBLE) = CAST(fx AS DOUBLE)), 1)), fx), fx)"
     )
     digits = (
