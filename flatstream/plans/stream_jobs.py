@@ -412,6 +412,6 @@ def read_from_latest(spark: SparkSession, log_path: str, out: str, glob: str | N
     pl.run_to_end([route], {name: checkpoint})
     path = f"{out}/tables"
     cols = ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "record_ts"]
-    if not sk.has_data(path):
+    if not sk.has_data(spark, path):
         return spark.createDataFrame([], ts.TOPIC_LOG_SCHEMA).select(*cols)
     return spark.read.parquet(path).select(*cols)

@@ -13,12 +13,13 @@ back on every restart, so a restart never starts over at "latest".
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatstream.sources import stored
+
 TOPIC_LOG_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -99,11 +100,7 @@ def committed_offsets(commits: DataFrame, group: str) -> DataFrame:
 
 def saved_start(spark: SparkSession, checkpoint: str, compute) -> DataFrame:
     """Start offsets saved at the first start beside the checkpoint, computed once."""
-    path = f"{checkpoint.rstrip('/')}_start_offsets"
-    local = path.removeprefix("file:")
-    if not (local.startswith("/") and os.path.exists(local)):
-        compute().write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return stored.saved_once(spark, f"{checkpoint.rstrip('/')}_start_offsets", compute)
 
 
 def files_at_start(spark: SparkSession, path: str, checkpoint: str, glob: str | None = None) -> DataFrame:
@@ -112,15 +109,13 @@ def files_at_start(spark: SparkSession, path: str, checkpoint: str, glob: str |
     Starting "at the latest" means reading only what arrives after the
     first start; restarts read this list back instead of listing again.
     """
-    saved = f"{checkpoint.rstrip('/')}_files_at_start"
-    local = saved.removeprefix("file:")
-    if not (local.startswith("/") and os.path.exists(local)):
+    def listing() -> DataFrame:
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         if glob:
             reader = reader.option("pathGlobFilter", glob)
-        listed = reader.load(path).select(F.col("path").alias("file_path"))
-        listed.write.mode("errorifexists").parquet(saved)
-    return spark.read.parquet(saved)
+        return reader.load(path).select(F.col("path").alias("file_path"))
+
+    return stored.saved_once(spark, f"{checkpoint.rstrip('/')}_files_at_start", listing)
 
 
 def skip_files(stream: DataFrame, files: DataFrame) -> DataFrame:

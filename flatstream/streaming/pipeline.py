@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatstream.operators import rows as fr
+from flatstream.sources import stored
 from flatstream.streaming import sinks as sk
 
 log = logging.getLogger(__name__)
@@ -133,9 +134,9 @@ def batch_function(route: Route, spark: SparkSession) -> Callable[[DataFrame, in
 def start(route: Route, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Starts a route as a named query; its sinks are tied to this checkpoint."""
     spark = route.source.sparkSession
-    owner = _checkpoint_owner(checkpoint)
+    owner = _checkpoint_owner(spark, checkpoint)
     for path in route.sink_paths:
-        sk.claim(path, route.name, owner)
+        sk.claim(spark, path, route.name, owner)
     writer = (
         route.source.writeStream.queryName(route.name)
         .option("checkpointLocation", checkpoint)
@@ -171,22 +172,13 @@ def run_to_end(routes: list[Route], checkpoints: dict[str, str], max_restarts: i
         pending[name] = (route, start(route, checkpoints[name]))
 
 
-def _checkpoint_owner(checkpoint: str) -> str:
-    """A stable id for a checkpoint folder, created with it."""
-    import os
-
-    local = checkpoint.removeprefix("file:")
-    if not local.startswith("/"):
-        return checkpoint
-    marker = f"{local.rstrip('/')}_owner"
-    if os.path.exists(marker):
-        with open(marker) as fh:
-            return fh.read().strip()
-    owner = uuid.uuid4().hex
-    os.makedirs(os.path.dirname(marker), exist_ok=True)
-    with open(marker, "w") as fh:
-        fh.write(owner)
-    return owner
+def _checkpoint_owner(spark: SparkSession, checkpoint: str) -> str:
+    """A stable id for a checkpoint folder, made with it and kept beside it."""
+    marker = stored.saved_once(
+        spark, f"{checkpoint.rstrip('/')}_owner",
+        lambda: spark.createDataFrame([(uuid.uuid4().hex,)], "owner string"),
+    )
+    return marker.first()["owner"]
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

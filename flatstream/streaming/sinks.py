@@ -10,8 +10,6 @@ Readers resolve the logs to current state by key.
 
 from __future__ import annotations
 
-import json
-import os
 from dataclasses import dataclass, field
 from typing import Callable, Protocol
 
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatstream.operators import rows as fr
+from flatstream.sources import stored
 
 DEFAULT_FAMILY = "dados"
 
@@ -129,9 +128,8 @@ class CellSink:
 
 
 def read_cell_log(spark: SparkSession, path: str) -> DataFrame:
-    if not _exists(path):
-        return spark.createDataFrame([], CELL_LOG_SCHEMA)
-    return spark.read.schema(CELL_LOG_SCHEMA).parquet(path)
+    found = stored.read_if_present(spark, path, "parquet", CELL_LOG_SCHEMA)
+    return found if found is not None else spark.createDataFrame([], CELL_LOG_SCHEMA)
 
 
 def current_cells(log: DataFrame) -> DataFrame:
@@ -185,9 +183,9 @@ class DocumentSink:
 
 def read_collection(spark: SparkSession, path: str) -> DataFrame:
     """A document collection, one row per document id."""
-    if not _exists(path):
-        return spark.createDataFrame([], DOCUMENT_SCHEMA)
-    docs = spark.read.schema(DOCUMENT_SCHEMA).json(path)
+    docs = stored.read_if_present(spark, path, "json", DOCUMENT_SCHEMA)
+    if docs is None:
+        return spark.createDataFrame([], DOCUMENT_SCHEMA).select("_id", "_source", "doc")
     return docs.groupBy("_id").agg(F.max_by(F.struct("_source", "doc"), "batch_id").alias("_d")).select(
         "_id", "_d._source", "_d.doc"
     )
@@ -236,44 +234,25 @@ class ConsoleSink:
         rows.orderBy(*self.order).limit(self.n).show(self.n, truncate=80)
 
 
-def _exists(path: str) -> bool:
-    """Whether a folder holds any data files (markers and hidden files aside)."""
-    local = path.removeprefix("file:")
-    if not local.startswith("/"):
-        return True
-    if not os.path.exists(local):
-        return False
-    for _, dirs, files in os.walk(local):
-        dirs[:] = [d for d in dirs if not d.startswith(("_", "."))]
-        if any(not f.startswith(("_", ".")) for f in files):
-            return True
-    return False
+def has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether a sink folder holds any rows yet."""
+    return stored.has_rows(spark, path, fmt)
 
 
-def has_data(path: str) -> bool:
-    return _exists(path)
-
-
-def claim(path: str, writer: str, owner: str) -> None:
+def claim(spark: SparkSession, path: str, writer: str, owner: str) -> None:
     """Ties a sink folder to one checkpoint; refuses output left by another.
 
     Batch ids restart with a new checkpoint, so pairing one with old output
-    would overwrite unrelated batches.
+    would overwrite unrelated batches. The marker lives in ``_writers``,
+    which readers of the sink skip.
     """
-    marker_dir = f"{path.rstrip('/')}/_writers"
-    local = marker_dir.removeprefix("file:")
-    if not local.startswith("/"):
-        return
-    os.makedirs(local, exist_ok=True)
-    marker = os.path.join(local, f"{writer}.json")
-    if os.path.exists(marker):
-        with open(marker) as fh:
-            found = json.load(fh).get("owner")
-        if found != owner:
-            raise RuntimeError(
-                f"{path} holds output of writer {writer!r} from another checkpoint ({found}); "
-                "use a new writer name or the original checkpoint"
-            )
-        return
-    with open(marker, "w") as fh:
-        json.dump({"owner": owner}, fh)
+    marker = stored.saved_once(
+        spark, f"{path.rstrip('/')}/_writers/{writer}",
+        lambda: spark.createDataFrame([(owner,)], "owner string"),
+    )
+    found = marker.first()["owner"]
+    if found != owner:
+        raise RuntimeError(
+            f"{path} holds output of writer {writer!r} from another checkpoint ({found}); "
+            "use a new writer name or the original checkpoint"
+        )
