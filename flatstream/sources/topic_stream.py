@@ -65,6 +65,37 @@ def topic_stream(
     return df
 
 
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Spark's Kafka source columns as topic-log columns (key and value as text)."""
+    return raw.select(
+        "topic",
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+        F.col("timestamp").alias("record_ts"),
+        F.transform(
+            F.col("headers"),
+            lambda h: F.struct(h["key"].alias("key"), h["value"].cast("string").alias("value")),
+        ).alias("headers"),
+    )
+
+
+def kafka_stream(spark: SparkSession, options: dict[str, str], dedupe_delay: str | None = "1 day") -> DataFrame:
+    """Topic records read from Kafka (``subscribe``, ``startingOffsets`` and so on in ``options``).
+
+    Needs the Kafka connector on the classpath; offsets are then tracked by
+    the query's checkpoint.
+    """
+    reader = spark.readStream.format("kafka").option("includeHeaders", "true")
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    df = kafka_records(reader.load())
+    if dedupe_delay:
+        df = df.withWatermark("record_ts", dedupe_delay).dropDuplicatesWithinWatermark(COORDS)
+    return df
+
+
 def split_by_topic(stream: DataFrame, topics: list[str]) -> dict[str, DataFrame]:
     """One stream per topic from a mixed subscription (matched exactly)."""
     return {t: stream.filter(F.col("topic") == F.lit(t)) for t in topics}

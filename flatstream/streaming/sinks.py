@@ -211,6 +211,27 @@ class TableSink:
         _overwrite_batch(out, self.path, ["writer", "batch_id"], self.fmt)
 
 
+@dataclass
+class ConnectorSink:
+    """Appends one document per flat row through any DataFrame writer format.
+
+    For stores with a Spark connector (a document database, a wide-column
+    store): ``fmt`` and ``options`` are the connector's. Delivery is
+    at-least-once; the stable ``_id`` lets the store upsert a replayed batch.
+    """
+
+    fmt: str
+    options: dict[str, str] = field(default_factory=dict)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        docs = rows.select(
+            fr.document_id().alias("_id"),
+            "topic", "kafka_partition", "kafka_offset", "elem", "row_no",
+            F.map_from_entries("fields").alias("doc"),
+        )
+        docs.write.format(self.fmt).options(**self.options).mode("append").save()
+
+
 @dataclass
 class FunctionSink:
     """Adapts a user callable ``(rows, batch_id) -> None`` to the sink contract."""

@@ -123,3 +123,27 @@ def test_copies_across_batches_count_once(spark):
     run_docs(spark, f"{base}/log", out)
     counts = pl.read_metrics(spark, f"{out}/metrics").filter("metric = 'rows'")
     assert sum(r.value for r in counts.collect()) == 2
+
+
+def test_kafka_columns_map_to_topic_log_columns(spark):
+    raw = spark.createDataFrame(
+        [(b"k", b'{"a":1}', "t", 3, 42, T0, [("h", b"v")])],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "headers array<struct<key:string, value:binary>>",
+    )
+    row = ts.kafka_records(raw).first()
+    assert tuple(row) == ("t", 3, 42, "k", '{"a":1}', T0.replace(tzinfo=None), [("h", "v")])
+
+
+def test_connector_sink_writes_documents_through_a_writer_format(spark):
+    out = tempfile.mkdtemp(prefix="connector-")
+    rows = spark.createDataFrame(
+        [("t", 0, 1, T0, 0, 0, [("a", "1")])],
+        "topic string, kafka_partition int, kafka_offset long, record_ts timestamp, elem int, row_no int, "
+        "fields array<struct<field:string, value:string>>",
+    )
+    sk.ConnectorSink("json", {"path": f"{out}/c"}).write(rows, 0)
+    got = spark.read.json(f"{out}/c").first()
+    assert got["doc"]["a"] == "1"
+    want_id = rows.select(fr.surrogate_key().alias("k")).first()["k"]
+    assert got["_id"] == want_id
