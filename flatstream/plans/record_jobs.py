@@ -47,16 +47,15 @@ def topic_read(spark: SparkSession, data_dir: str, topics=("store.orders", "stor
 def batch_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per topic, the first ``n`` records by (kafka_partition, kafka_offset).
 
-    The row_number filter lets Spark keep only the top ``n`` per topic in
-    every task before the shuffle, so a hot topic never reaches one task whole.
+    The rank filter lets Spark keep only the top ``n`` per topic in every task
+    before the shuffle, so a hot topic never reaches one task whole. Copies
+    share a dense rank, so the limit applies to distinct records and only the
+    few rows kept are deduplicated.
     """
-    df = records(spark, data_dir)
+    df = tables.topic_records(spark, data_dir).select("topic", "kafka_partition", "kafka_offset", "msg_value")
     w = Window.partitionBy("topic").orderBy("kafka_partition", "kafka_offset")
-    return (
-        df.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") <= n)
-        .select("topic", "kafka_partition", "kafka_offset", "msg_value")
-    )
+    top = df.withColumn("_rank", F.dense_rank().over(w)).filter(F.col("_rank") <= n).drop("_rank")
+    return msg.drop_copies(top)
 
 
 def latest_per_message_key(spark: SparkSession, data_dir: str) -> DataFrame:
