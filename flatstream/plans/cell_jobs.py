@@ -133,7 +133,7 @@ def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, tables as views named after them) -----------------
+# ---- SQL stating the result (DuckDB, tables as views named after them) --------
 
 CELL_SNAPSHOT_COMPACTION_SQL = """
 SELECT table_name, row_key, family, qualifier, cell_value, cell_version FROM (

@@ -241,7 +241,7 @@ def start_from_timestamp(spark: SparkSession, data_dir: str, instant: str = "202
     )
 
 
-# ---- reference SQL (DuckDB, tables as views named after them) -----------------
+# ---- SQL stating the result (DuckDB, tables as views named after them) --------
 # Each constant states what the job of the same name returns, for tests.
 
 DEDUPE_REDELIVERED_SQL = """

@@ -146,7 +146,7 @@ def align_arrays_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, tables as views named after them) -----------------
+# ---- SQL stating the result (DuckDB, tables as views named after them) --------
 
 ORDER_LINES_SQL = """
 WITH r AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, trim(msg_value, E' \\t\\n\\r') AS v
