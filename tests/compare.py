@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with reference rows."""
+"""Multiset comparison of Spark results with expected rows."""
 
 from __future__ import annotations
 
