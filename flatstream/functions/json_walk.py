@@ -134,7 +134,7 @@ def root_nodes(elems: str, texts: str | None = None, with_types: bool = False) -
     return f"transform({elems}, (e, i) -> {root})"
 
 
-def _expand_step(nodes: str, with_text: bool, max_levels: int | None, with_types: bool = False) -> str:
+def _expand_step(nodes: str, with_text: bool, with_types: bool = False) -> str:
     """One unfolding step: every node (all pending) is replaced by what it holds."""
     if with_text:
         annotate = (
@@ -174,7 +174,6 @@ def _expand_step(nodes: str, with_text: bool, max_levels: int | None, with_types
     )
     obj_mark = _node("z.x.n", "z.x.p", "z.x.q", OBJECT, l="size(z.m)", j="z.x.j")
     arr_mark = _node("z.x.n", "z.x.p", "z.x.q", ARRAY, l="size(z.a)", j="z.x.j")
-    json_leaf = _node("z.x.n", "z.x.p", "z.x.q", JSON_LEAF, l="size(z.a)", s="z.x.j", j="z.x.j")
     # The scalar branch binds the value's type name once with a one-element
     # transform, so schema_of_variant runs only for scalars.
     as_double = float_text("CAST(try_variant_get(z.x.v, '$', 'double') AS STRING)")
@@ -196,16 +195,11 @@ def _expand_step(nodes: str, with_text: bool, max_levels: int | None, with_types
         f"transform(array(schema_of_variant(z.x.v)), sch -> "
         f"IF(sch = 'VOID', {null_leaf}, transform(array({text_of}), tx -> {scalar})[0]))"
     )
-    keep_whole = ""
-    if max_levels is not None:
-        # An array met below max_levels exploded levels stays one JSON leaf.
-        keep_whole = f"WHEN z.a IS NOT NULL AND size(z.x.q) > {max_levels} THEN array({json_leaf}) "
     return (
         f"flatten(transform({typed}, z -> CASE "
         f"WHEN z.m IS NOT NULL THEN concat(array({obj_mark}), "
         f"transform(map_entries(z.m), e -> {obj_child})) "
-        + keep_whole
-        + f"WHEN z.a IS NOT NULL THEN concat(array({arr_mark}), "
+        f"WHEN z.a IS NOT NULL THEN concat(array({arr_mark}), "
         f"transform(z.a, (e, i) -> {arr_child})) "
         f"ELSE {leaf} END))"
     )
@@ -216,10 +210,9 @@ def expand_steps(depth: int) -> int:
     return max(depth, 0) + 1
 
 
-def step_expression(nodes: str, with_text: bool = False, max_levels: int | None = None,
-                    with_types: bool = False) -> str:
+def step_expression(nodes: str, with_text: bool = False, with_types: bool = False) -> str:
     """Expand an array of pending nodes by one level (children come out pending)."""
-    return _expand_step(nodes, with_text, max_levels, with_types)
+    return _expand_step(nodes, with_text, with_types)
 
 
 def bracket_string(text: Column) -> Column:

@@ -17,9 +17,6 @@ COORDS = ["topic", "kafka_partition", "kafka_offset"]
 # Characters Python's str.strip() treats as white space, as a Java regex class.
 _SPACE = r"[\s\x1c-\x1f\x85\p{Z}]"
 
-REASONS = ("null_value", "blank", "bad_json", "not_object", "name_collision")
-
-
 def trimmed(col: Column) -> Column:
     """The text with leading and trailing white space removed."""
     return F.regexp_replace(col, rf"^{_SPACE}+|{_SPACE}+$", "")
@@ -85,8 +82,7 @@ def max_depth(records: DataFrame, value_col: str = "msg_value") -> int:
     return int(row["d"] or 0) if row else 0
 
 
-def walk(parsed: DataFrame, depth: int, with_text: bool = False, max_levels: int | None = None,
-         with_types: bool = False) -> DataFrame:
+def walk(parsed: DataFrame, depth: int, with_text: bool = False, with_types: bool = False) -> DataFrame:
     """Unfold every usable record into ``_nodes`` (see :mod:`json_walk`)."""
     texts = "_etexts" if with_text else None
     out = parsed
@@ -99,7 +95,7 @@ def walk(parsed: DataFrame, depth: int, with_text: bool = False, max_levels: int
     done = []
     for k in range(jw.expand_steps(depth)):
         out = (
-            out.withColumn("_x", F.expr(jw.step_expression("_todo", with_text, max_levels, with_types)))
+            out.withColumn("_x", F.expr(jw.step_expression("_todo", with_text, with_types)))
             .withColumn(f"_done{k}", F.expr(f"filter(_x, x -> x.c <> {jw.PENDING})"))
             .withColumn("_todo", F.expr(f"filter(_x, x -> x.c = {jw.PENDING})"))
             .drop("_x")
@@ -151,7 +147,7 @@ def with_collisions(walked: DataFrame) -> DataFrame:
 
 
 def prepared(records: DataFrame, value_col: str = "msg_value", with_text: bool = False,
-             max_levels: int | None = None, depth: int | None = None) -> DataFrame:
+             depth: int | None = None) -> DataFrame:
     """Parse, check and unfold records; unusable ones keep ``_reason`` set.
 
     ``_reason`` becomes ``name_collision`` for records whose element has two
@@ -160,7 +156,7 @@ def prepared(records: DataFrame, value_col: str = "msg_value", with_text: bool =
     if depth is None:
         depth = max_depth(records, value_col)
     parsed = parse(records, value_col)
-    walked = with_collisions(walk(parsed, depth, with_text, max_levels))
+    walked = with_collisions(walk(parsed, depth, with_text))
     return walked.withColumn(
         "_reason",
         F.when(F.col("_reason").isNull() & F.col("_collides"), F.lit("name_collision")).otherwise(

@@ -14,7 +14,7 @@ from flatstream.functions import json_walk as jw
 from flatstream.operators import flatten as fl
 from flatstream.operators import messages as msg
 from flatstream.operators import normalize as nz
-from flatstream.plans.common import ALL_BUT_PURCHASES, dense_index, records, records_with_depth, run_dir
+from flatstream.plans.common import ALL_BUT_PURCHASES, dense_index, records_with_depth, run_dir
 
 COORDS = msg.COORDS
 

@@ -12,6 +12,7 @@ from flatstream.operators import purchases as pu
 from flatstream.operators import wide
 from flatstream.plans.common import records
 from flatstream.sources import tables
+from flatstream.sources import topic_stream as ts
 
 COORDS = msg.COORDS
 NO_HEADERS = ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "record_ts"]
@@ -227,18 +228,14 @@ def start_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_from_timestamp(spark: SparkSession, data_dir: str, instant: str = "2026-05-08T00:00:00") -> DataFrame:
-    """Records from the first offset of each partition whose time reaches ``instant``."""
+    """Records from the first offset of each partition whose time reaches ``instant``.
+
+    Later records whose time is before the instant (late ones) are read all
+    the same; partitions with no record at or after it give nothing.
+    """
     df = records(spark, data_dir, columns=("topic", "kafka_partition", "kafka_offset", "record_ts"))
-    starts = (
-        df.filter(F.col("record_ts") >= _at(instant))
-        .groupBy("topic", "kafka_partition")
-        .agg(F.min("kafka_offset").alias("_start"))
-    )
-    return (
-        df.join(starts, ["topic", "kafka_partition"])
-        .filter(F.col("kafka_offset") >= F.col("_start"))
-        .select(*COORDS, "record_ts")
-    )
+    starts = ts.offsets_for_time(df, dt.datetime.fromisoformat(instant).replace(tzinfo=UTC))
+    return ts.from_offsets(df, starts, unlisted="none").select(*COORDS, "record_ts")
 
 
 # ---- SQL stating the result (DuckDB, tables as views named after them) --------

@@ -103,15 +103,6 @@ def split_by_topic(stream: DataFrame, topics: list[str]) -> dict[str, DataFrame]
 
 # ---- start positions ----------------------------------------------------------
 
-def latest_offsets(existing: DataFrame) -> DataFrame:
-    """Start at the end: one past the largest offset of each partition now."""
-    return existing.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("start_offset"))
-
-
-def earliest_offsets(existing: DataFrame) -> DataFrame:
-    return existing.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("start_offset"))
-
-
 def offsets_for_time(existing: DataFrame, instant: dt.datetime) -> DataFrame:
     """The first offset of each partition whose record time reaches ``instant``."""
     return (

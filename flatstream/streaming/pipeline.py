@@ -27,7 +27,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatstream.operators import rows as fr
@@ -185,15 +184,3 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(
         "query string, metric string, value long, writer string, batch_id long"
     ).parquet(path)
-
-
-def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def source_columns() -> list[str]:
-    return [*fr.COORDS, "record_ts"]
-
-
-def with_source(df: DataFrame) -> DataFrame:
-    return df.select(*source_columns(), F.col("msg_value"))

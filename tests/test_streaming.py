@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from flatstream.operators import rows as fr
 from flatstream.plans import stream_jobs
