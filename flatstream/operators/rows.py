@@ -30,8 +30,22 @@ def flat_rows(records: DataFrame, depth: int | None = None, keys: list[str] | No
     ``records`` needs its key columns (by default the topic-log coordinates
     and ``record_ts``) and the message text. Returns ``(rows, rejects)``.
     """
+    rows, rejects, _ = flat_rows_cached(records, depth, keys, value_col, cache=False)
+    return rows, rejects
+
+
+def flat_rows_cached(records: DataFrame, depth: int | None = None, keys: list[str] | None = None,
+                     value_col: str = "msg_value", cache: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like :func:`flat_rows`, from one normalized frame that is persisted.
+
+    Writing rows and rejects then runs the normalization once. Returns
+    ``(rows, rejects, normalized)``; the caller unpersists ``normalized``.
+    """
     keep = keys if keys is not None else [*COORDS, "record_ts"]
     normal = nz.normalized(records, value_col=value_col, depth=depth)
+    normal = normal.select(*keep, value_col, "_reason", "_rows")
+    if cache:
+        normal = normal.persist()
     rows = nz.row_table(normal, keep=keep).select(
         *keep,
         "elem",
@@ -48,7 +62,7 @@ def flat_rows(records: DataFrame, depth: int | None = None, keys: list[str] | No
         .filter(F.col("_i").isNotNull())
         .select(*keep, "_i.reason", "_i.msg_value")
     )
-    return rows, rejects
+    return rows, rejects, normal
 
 
 def field_value(name: str) -> Column:

@@ -214,7 +214,7 @@ def purchase_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         .otherwise("no_purchase").alias("reason"),
         "msg_value",
     )
-    return rows, rejects
+    return rows, rejects, found
 
 
 def purchase_envelope_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,12 +85,19 @@ def resolve_transform(name: str) -> Transform:
     raise KeyError(f"unknown transform {name!r}")
 
 
-Prepare = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+# A preparation returns (rows, rejects) and, after them, any frames it
+# cached, which the batch function unpersists when the batch is done.
+Prepare = Callable[[DataFrame], tuple[DataFrame, ...]]
 
 
-def normalize_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Default batch preparation: flat rows and rejects of the batch's records."""
-    return fr.flat_rows(batch)
+def normalize_batch(batch: DataFrame) -> tuple[DataFrame, ...]:
+    """Default batch preparation: flat rows and rejects of the batch's records.
+
+    The normalized batch is cached so that rejects, transform and every sink
+    share one normalization; it is returned third so the batch function
+    releases it.
+    """
+    return fr.flat_rows_cached(batch)
 
 
 @dataclass
@@ -113,8 +120,8 @@ def batch_function(route: Route, spark: SparkSession) -> Callable[[DataFrame, in
         try:
             if batch.isEmpty():
                 return
-            rows, rejects = route.prepare(batch)
-            rows = rows.persist()
+            prepared = route.prepare(batch)
+            rows, rejects, cached = prepared[0], prepared[1], prepared[2:]
             try:
                 if route.rejects is not None:
                     route.rejects.write(rejects, batch_id)
@@ -123,7 +130,8 @@ def batch_function(route: Route, spark: SparkSession) -> Callable[[DataFrame, in
                 for sink in route.sinks:
                     sink.write(out, batch_id)
             finally:
-                rows.unpersist()
+                for df in cached:
+                    df.unpersist()
         finally:
             batch.unpersist()
 
