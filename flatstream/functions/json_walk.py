@@ -134,7 +134,7 @@ def root_nodes(elems: str, texts: str | None = None, with_types: bool = False) -
     return f"transform({elems}, (e, i) -> {root})"
 
 
-def _expand_step(nodes: str, with_text: bool, with_types: bool = False) -> str:
+def _expand_step(nodes: str, with_text: bool, with_types: bool = False, with_values: bool = True) -> str:
     """One unfolding step: every node (all pending) is replaced by what it holds."""
     if with_text:
         annotate = (
@@ -191,10 +191,15 @@ def _expand_step(nodes: str, with_text: bool, with_types: bool = False) -> str:
     scalar_json = f"IF(sch = 'STRING', to_json(z.x.v), {text})" if with_text else "NULL"
     scalar = _node("z.x.n", "z.x.p", "z.x.q", SCALAR, s=text, y=kind, j=scalar_json)
     null_leaf = _node("z.x.n", "z.x.p", "z.x.q", NULL, j="'null'" if with_text else "NULL")
-    leaf = (
-        f"transform(array(schema_of_variant(z.x.v)), sch -> "
-        f"IF(sch = 'VOID', {null_leaf}, transform(array({text_of}), tx -> {scalar})[0]))"
-    )
+    if with_values:
+        leaf = (
+            f"transform(array(schema_of_variant(z.x.v)), sch -> "
+            f"IF(sch = 'VOID', {null_leaf}, transform(array({text_of}), tx -> {scalar})[0]))"
+        )
+    else:
+        # Structure only: a scalar's kind and text are not read.
+        bare = _node("z.x.n", "z.x.p", "z.x.q", SCALAR)
+        leaf = f"array(IF(is_variant_null(z.x.v), {null_leaf}, {bare}))"
     return (
         f"flatten(transform({typed}, z -> CASE "
         f"WHEN z.m IS NOT NULL THEN concat(array({obj_mark}), "
@@ -210,9 +215,14 @@ def expand_steps(depth: int) -> int:
     return max(depth, 0) + 1
 
 
-def step_expression(nodes: str, with_text: bool = False, with_types: bool = False) -> str:
-    """Expand an array of pending nodes by one level (children come out pending)."""
-    return _expand_step(nodes, with_text, with_types)
+def step_expression(nodes: str, with_text: bool = False, with_types: bool = False,
+                    with_values: bool = True) -> str:
+    """Expand an array of pending nodes by one level (children come out pending).
+
+    ``with_values=False`` reads structure only: scalar leaves get no text or
+    kind, which is all that row positions, counts and name checks need.
+    """
+    return _expand_step(nodes, with_text, with_types, with_values)
 
 
 def bracket_string(text: Column) -> Column:

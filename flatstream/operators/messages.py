@@ -82,7 +82,8 @@ def max_depth(records: DataFrame, value_col: str = "msg_value") -> int:
     return int(row["d"] or 0) if row else 0
 
 
-def walk(parsed: DataFrame, depth: int, with_text: bool = False, with_types: bool = False) -> DataFrame:
+def walk(parsed: DataFrame, depth: int, with_text: bool = False, with_types: bool = False,
+         with_values: bool = True) -> DataFrame:
     """Unfold every usable record into ``_nodes`` (see :mod:`json_walk`)."""
     texts = "_etexts" if with_text else None
     out = parsed
@@ -95,7 +96,7 @@ def walk(parsed: DataFrame, depth: int, with_text: bool = False, with_types: boo
     done = []
     for k in range(jw.expand_steps(depth)):
         out = (
-            out.withColumn("_x", F.expr(jw.step_expression("_todo", with_text, with_types)))
+            out.withColumn("_x", F.expr(jw.step_expression("_todo", with_text, with_types, with_values)))
             .withColumn(f"_done{k}", F.expr(f"filter(_x, x -> x.c <> {jw.PENDING})"))
             .withColumn("_todo", F.expr(f"filter(_x, x -> x.c = {jw.PENDING})"))
             .drop("_x")
@@ -147,7 +148,7 @@ def with_collisions(walked: DataFrame) -> DataFrame:
 
 
 def prepared(records: DataFrame, value_col: str = "msg_value", with_text: bool = False,
-             depth: int | None = None) -> DataFrame:
+             depth: int | None = None, with_values: bool = True) -> DataFrame:
     """Parse, check and unfold records; unusable ones keep ``_reason`` set.
 
     ``_reason`` becomes ``name_collision`` for records whose element has two
@@ -156,7 +157,7 @@ def prepared(records: DataFrame, value_col: str = "msg_value", with_text: bool =
     if depth is None:
         depth = max_depth(records, value_col)
     parsed = parse(records, value_col)
-    walked = with_collisions(walk(parsed, depth, with_text))
+    walked = with_collisions(walk(parsed, depth, with_text, with_values=with_values))
     return walked.withColumn(
         "_reason",
         F.when(F.col("_reason").isNull() & F.col("_collides"), F.lit("name_collision")).otherwise(

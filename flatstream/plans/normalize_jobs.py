@@ -40,7 +40,7 @@ def normalize_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: valid messages, the normalized rows they give, and rejected records."""
     rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    normal = nz.normalized(rec, depth=depth)
+    normal = nz.normalized(rec, depth=depth, with_values=False)
     per_record = normal.select(
         "topic",
         F.when(F.col("_reason").isNull(), F.size("_elems")).otherwise(0).alias("m"),
@@ -66,7 +66,7 @@ def rejected_records(prep: DataFrame) -> DataFrame:
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets aside every record that cannot be normalized, written to a rejects table."""
     rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    rejects = rejected_records(msg.prepared(rec, depth=depth))
+    rejects = rejected_records(msg.prepared(rec, depth=depth, with_values=False))
     path = run_dir(spark, "rejects")
     rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -130,7 +130,7 @@ def explode_each_array(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_collision_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose distinct key paths flatten to names equal ignoring case."""
     rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    walked = msg.walk(msg.parse(rec), depth)
+    walked = msg.walk(msg.parse(rec), depth, with_values=False)
     out = walked.select(*COORDS, F.explode_outer(msg.collision_pairs()).alias("_c")).filter(F.col("_c").isNotNull())
     return out.select(*COORDS, "_c.elem", "_c.path_a", "_c.path_b", "_c.flat_name")
 

@@ -331,7 +331,7 @@ def document_collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     plan = rt.resolve(tables.read_table(spark, data_dir, "routes")).filter(F.col("sink_kind") == "documents")
     topics = [r["topic"] for r in plan.select("topic").distinct().collect()]
-    normal = nz.normalized(records(spark, data_dir, topics=topics))
+    normal = nz.normalized(records(spark, data_dir, topics=topics), with_values=False)
     per_topic = normal.groupBy("topic").agg(F.sum(F.size("_rows")).cast("long").alias("documents"))
     return plan.join(per_topic, "topic", "left").select(
         "target", F.coalesce("documents", F.lit(0)).cast("long").alias("documents")
