@@ -93,14 +93,23 @@ def assemble(facts: list[tuple[tuple[str, ...], str, int, int]]) -> str:
     return root if root is not None else "struct<>"
 
 
-def infer(records: DataFrame, group: str = "topic", value_col: str = "msg_value") -> dict[str, str]:
-    """Schema type string per group (topic) of the usable messages."""
+def infer(records: DataFrame, group: str = "topic", value_col: str = "msg_value",
+          keep_collisions: bool = True) -> dict[str, str]:
+    """Schema type string per group (topic) of the usable messages.
+
+    With ``keep_collisions=False`` messages whose flat names collide are
+    left out, so the schema flattens without clashes.
+    """
     depth = msg.max_depth(records, value_col)
     parsed = msg.parse(records, value_col)
     walked = msg.with_collisions(msg.walk(parsed, depth, with_types=True))
     walked = walked.withColumn(
         "_reason", F.when(F.col("_reason").isNull() & F.col("_collides"), F.lit("name_collision")).otherwise(F.col("_reason"))
     )
+    if not keep_collisions:
+        walked = walked.withColumn(
+            "_reason", F.when(F.col("_reason") == "name_collision", F.lit("dropped")).otherwise(F.col("_reason"))
+        )
     rows = type_facts(walked, group).collect()
     out: dict[str, list] = {}
     for r in rows:

@@ -14,6 +14,7 @@ from flatstream.functions import json_walk as jw
 from flatstream.operators import messages as msg
 from flatstream.operators import wide
 from flatstream.plans.common import records
+from flatstream.sources import tables
 
 COORDS = msg.COORDS
 
@@ -146,6 +147,33 @@ def align_arrays_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_lines_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines as a typed wide table, one column per flat name.
+
+    The schema covering every order message is inferred first; messages are
+    parsed with it, their structs flattened into path-named columns (leaves
+    under ``order.items`` become parallel arrays), and the item arrays are
+    exploded side by side: one row per item, or one row for an order with
+    none. Messages whose flat names collide are left out.
+    """
+    from flatstream.operators import schema as sc
+
+    records = msg.drop_copies(
+        tables.topic_records(spark, data_dir, topics=["store.orders"]).select(*COORDS, "msg_value")
+    )
+    prep = msg.prepared(records, with_values=False)
+    usable = prep.select(*COORDS, F.explode_outer(F.expr("IF(_reason IS NULL, array(_text), array())")).alias("_t"))
+    usable = usable.filter(F.col("_t").isNotNull())
+    ddl = sc.infer(usable.withColumnRenamed("_t", "msg_value").withColumn("topic", F.lit("store.orders")),
+                   keep_collisions=False).get("store.orders", "struct<>")
+    typed = usable.select(*COORDS, F.from_json("_t", ddl).alias("_m")).select(*COORDS, "_m.*")
+    flat = wide.flatten(typed, exclude=COORDS)
+    items = [f.name for f in flat.schema.fields if f.name.startswith("order_items_")]
+    if not items:
+        return flat
+    return wide.zip_explode(flat, items, pos="item_pos")
+
+
 # ---- SQL stating the result (DuckDB, tables as views named after them) --------
 
 ORDER_LINES_SQL = """

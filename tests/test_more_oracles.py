@@ -249,3 +249,18 @@ def test_rows_to_cells_and_mapped_cells(spark, data_root, folder):
 
     assert_same(_got(sj.rows_to_cells(spark, d)), cells("store.customers", "customer_id"), "rows_to_cells")
     assert_same(_got(sj.mapped_cells(spark, d)), cells("store.orders", "order_id", sj.ORDER_QUALIFIERS), "mapped_cells")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_lines_wide(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    want = Counter()
+    for t, p, o, e, doc, ts in _valid_docs(_distinct(d, "topic = 'store.orders'"), keep_collisions=False):
+        order = doc.get("order") if isinstance(doc.get("order"), dict) else {}
+        items = order.get("items") if isinstance(order.get("items"), list) else []
+        for i in range(max(1, len(items))):
+            item = items[i] if i < len(items) and isinstance(items[i], dict) else {}
+            want[(t, p, o, i, order.get("id"), item.get("sku"))] += 1
+    got = tj.order_lines_wide(spark, d).select(
+        "topic", "kafka_partition", "kafka_offset", "item_pos", "order_id", "order_items_sku")
+    assert_same(_got(got), want, "order_lines_wide")
