@@ -266,14 +266,30 @@ def row_contexts(arrays: str, elem: str, levels: int) -> str:
 
 _SURROGATE_PAIR = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
 
+# A number the JSON writer put in Java's exponent layout, such as 1.0E7 or
+# 4.9E-324, standing on its own (not part of a longer number).
+_JAVA_EXPONENT = r"(?<![0-9.eE+-])-?[0-9]+\\.[0-9]+E-?[0-9]+(?![0-9])"
 
-def json_text(text: Column) -> Column:
-    """Compact JSON text with characters beyond the Basic Multilingual Plane as written.
 
-    The JSON writer escapes such characters as UTF-16 surrogate pairs
-    (``\\uD83D\\uDE42``); each pair is turned back into its character by
-    decoding its four hex bytes as UTF-16.
+def _python_numbers(col: str) -> str:
+    """SQL rewriting exponent-layout numbers in JSON text ``col`` as Python writes them."""
+    token_re = "concat('(?<![0-9.eE+-])', replace(tok, '.', '\\\\.'), '(?![0-9])')"
+    return (
+        f"CASE WHEN instr({col}, 'E') > 0 THEN aggregate(array_distinct(regexp_extract_all({col}, "
+        f"'{_JAVA_EXPONENT}', 0)), {col}, (acc, tok) -> regexp_replace(acc, {token_re}, "
+        f"{float_text('tok')})) ELSE {col} END"
+    )
+
+
+def json_text(col: str) -> Column:
+    """Compact JSON text of column ``col`` written as the message would be.
+
+    The JSON writer escapes characters beyond the Basic Multilingual Plane as
+    UTF-16 surrogate pairs (``\\uD83D\\uDE42``) and writes some doubles in
+    exponent layout (``1.0E7``); pairs are decoded back into their
+    characters and such numbers are rewritten in the layout Python uses.
     """
+    text = F.expr(_python_numbers(col))
     pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0))
 
     def put_back(acc, m):

@@ -79,7 +79,7 @@ def leaf_table(rows: DataFrame, keep: list[str] | None = None, include_json: boo
             "elem",
             "row_no",
             F.col("_l.n").alias("path"),
-            F.when(F.col("_l.c") == jw.JSON_LEAF, jw.json_text(F.col("_l.s"))).otherwise(F.col("_l.s")).alias("value"),
+            F.when(F.col("_l.c") == jw.JSON_LEAF, jw.json_text("_l.s")).otherwise(F.col("_l.s")).alias("value"),
         )
     )
 

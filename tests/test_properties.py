@@ -45,3 +45,29 @@ def test_float_text_matches_python_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "d double")
     got = [r.t for r in df.select(F.expr(jw.float_text("CAST(d AS STRING)")).alias("t")).collect()]
     assert got == [repr(v) for v in values]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(DOCS, min_size=1, max_size=20))
+def test_flattening_matches_message_at_a_time_rules(spark, docs):
+    from collections import Counter
+
+    from flatstream.operators import flatten as fl
+
+    values = [json.dumps(d) for d in docs]
+    df = records(spark, values)
+    want_msgs, want_structs = Counter(), Counter()
+    recs = [("t", 0, i, v) for i, v in enumerate(values)]
+    for t, p, o, e, doc in jo.usable(recs):
+        for name, text, _, _ in jo.flatten_messages(doc):
+            want_msgs[(t, p, o, e, name, text)] += 1
+        for name, text in jo.flatten_structs_only(doc).items():
+            want_structs[(t, p, o, e, name, text)] += 1
+    prep = fl.prepared_text(df.select("topic", "kafka_partition", "kafka_offset", "msg_value"))
+    got_msgs = Counter(tuple(r) for r in fl.flatten_messages(prep).drop("is_array").collect())
+    got_structs = Counter(tuple(r) for r in fl.flatten_structs_only(prep).collect())
+    assert got_msgs == want_msgs
+    assert got_structs == want_structs
+    depth_one, _, _ = jo.normalize_records(recs, max_levels=1)
+    got = nz.normalize_leaves(df, max_levels=1)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(depth_one)
