@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatstream.llm import piece_bpe
+from flatstream.llm import exact_dedup, mixing, near_dedup, piece_bpe, quality_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +23,23 @@ def piece_model() -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     return piece_bpe.encode_documents(table(spark, data_dir, "documents"), piece_model(), with_ids=False)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the one that stays of all with an equal text."""
+    return exact_dedup.copies(table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, on shingles of four words."""
+    return near_dedup.near_groups(table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdicts of the quality rules for every document."""
+    return quality_rules.judge(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drawing probability and draw of every document, for the target shares of sources, languages and topics."""
+    return mixing.draws(table(spark, data_dir, "documents"))
