@@ -8,8 +8,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from flatstream.llm import exact_dedup, mixing, near_dedup, piece_bpe, quality_rules
+from pyspark.sql import functions as F
+
+from flatstream.llm import (
+    exact_dedup,
+    lattice_lm,
+    licences,
+    line_dedup,
+    mixing,
+    near_dedup,
+    piece_bpe,
+    quality_rules,
+    url_filter,
+    warc,
+)
+from flatstream.plans.common import run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +56,44 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drawing probability and draw of every document, for the target shares of sources, languages and topics."""
     return mixing.draws(table(spark, data_dir, "documents"))
+
+
+def line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one of any document."""
+    return line_dedup.drop_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def page_labels(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labels of pages: those of the documents that open with the page's title.
+
+    A page is bad if most labelled documents with that opening are poor or toxic.
+    """
+    opening = F.substring(F.coalesce("text", F.lit("")), 1, 60)
+    bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
+    known = docs.select("doc_id", opening.alias("title")).join(labels, "doc_id").groupBy("title").agg(F.avg(bad.cast("int")).alias("share"))
+    title = F.regexp_extract("html", "(?s)<title>(.*?)</title>", 1)
+    for code, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")):
+        title = F.replace(title, F.lit(code), F.lit(sign))
+    return pages.select("page_id", title.alias("title")).join(known, "title").select("page_id", (F.col("share") > 0.5).alias("bad"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's url."""
+    pages, docs, labels = (table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    return url_filter.judge_urls(pages, page_labels(pages, docs, labels))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document, by single words and by the subword lattice."""
+    return lattice_lm.score_documents(table(spark, data_dir, "documents"), piece_model())
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licences.scan(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as the archives written from the table have it."""
+    folder = run_dir(spark, "archives")
+    return warc.read_pages(spark, warc.write_pages(table(spark, data_dir, "pages"), folder), folder)

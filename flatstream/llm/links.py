@@ -1,11 +1,20 @@
-"""Connected groups of a table of links."""
+"""Connected groups of similar things: from links, and from bins of candidates.
+
+Bins are searched in rounds. In the first rounds, everything in a bin is
+compared with one member of the bin at most. The last round compares all
+candidates that are still in different groups. Members of one group need no
+comparison, so a large group of copies costs about one comparison per member,
+and no candidate is left out.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatstream.llm.store import stored
+from flatstream.llm.store import small_side, stored
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -36,3 +45,60 @@ def groups(links: DataFrame) -> DataFrame:
 def pairs(df: DataFrame, one: str, other: str) -> DataFrame:
     """Distinct pairs of different ids, the larger one first."""
     return df.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).filter("a <> b").distinct()
+
+
+def shared_bins(dealt: DataFrame) -> DataFrame:
+    """The rows of ``id``, ``bin`` whose bin holds two or more."""
+    full = dealt.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bin")
+    return stored(dealt.join(full, "bin"), "shared-bins")
+
+
+def binned_groups(shared: DataFrame, estimated: Callable[[DataFrame], DataFrame], confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``id`` and ``group`` of everything linked, of the bins ``id``, ``bin``.
+
+    ``estimated`` takes pairs ``a``, ``b`` and returns those that may be linked,
+    with an ``estimate``; ``confirmed`` returns those that are.
+    """
+    links = grouped = None
+    for order in (F.col("id"), F.xxhash64("id", "bin"), None):
+        bins = grouped_bins(shared, grouped)
+        candidates = estimated(apart(bins)) if order is None else one_each(estimated(agreed(bins, order)))
+        found = stored(confirmed(candidates), "links")
+        links = found if links is None else links.union(found)
+        grouped = groups(links)
+    return grouped
+
+
+def grouped_bins(shared: DataFrame, grouped: DataFrame | None) -> DataFrame:
+    """``bin``, ``id`` and ``group`` of the bins whose documents are not all in one group."""
+    if grouped is None:
+        return shared.select("bin", "id", F.col("id").alias("group"))
+    grouped = small_side(stored(grouped, "near-groups"))
+    now = stored(shared.join(grouped, "id", "left").select("bin", "id", F.coalesce("group", "id").alias("group")), "grouped-bins")
+    mixed_bins = now.groupBy("bin").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("bin")
+    return stored(now.join(mixed_bins, "bin"), "mixed-bins")
+
+
+def agreed(bins: DataFrame, order: Column) -> DataFrame:
+    """Each document with the first one, by ``order``, of each of its bins."""
+    first = bins.groupBy("bin").agg(F.min_by(F.struct("id", "group"), order).alias("first"))
+    return bins.join(first, "bin").filter(F.col("group") != F.col("first.group")).select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct()
+
+
+def one_each(pairs: DataFrame) -> DataFrame:
+    """Of the estimated pairs of a document ``a``, the likeliest."""
+    return pairs.groupBy("a").agg(F.max_by("b", F.struct(F.col("estimate"), F.col("b"))).alias("b"))
+
+
+def apart(bins: DataFrame) -> DataFrame:
+    """All pairs of documents that share a bin but no group.
+
+    Documents outside the largest group of their bin are joined with the whole
+    bin; the largest group is not joined with itself.
+    """
+    sizes = bins.groupBy("bin", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("bin").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    outside = bins.join(largest, "bin").filter(F.col("group") != F.col("largest"))
+    one = outside.select("bin", F.col("id").alias("a"), F.col("group").alias("group_a"))
+    other = bins.join(largest, "bin").select("bin", F.col("id").alias("b"), F.col("group").alias("group_b"), (F.col("group") == F.col("largest")).alias("in_largest"))
+    return one.join(other, "bin").filter("group_a <> group_b and (in_largest or a < b)").select("a", "b").distinct()

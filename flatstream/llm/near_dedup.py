@@ -6,11 +6,8 @@
 2. Bands of registers deal the sketches to bins. Documents in a bin are
    candidates; with the default bands, two sets of similarity 0.8 miss all
    common bins about once in 200,000 pairs.
-3. Bins are searched in rounds instead of pair by pair. In the first rounds,
-   every document is compared with one document that its bin agrees on. The last
-   round compares all candidates that are still in different groups. Documents
-   in one group need no comparison, so a large group of copies costs one
-   comparison per document, and no candidate is left out.
+3. Bins are searched in rounds (see ``links.binned_groups``), not pair by pair,
+   and no candidate is left out.
 4. A comparison first estimates the similarity from the sketches, corrected for
    registers that agree by chance, and then counts the full sets.
 """
@@ -22,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatstream.llm.links import groups
+from flatstream.llm.links import binned_groups, shared_bins
 from flatstream.llm.shingles import mixed, shingle_set
 from flatstream.llm.store import small_side, stored, without
 
@@ -141,65 +138,17 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      .select("id", "n_shingles", F.coalesce("first_id", "id").alias("first_id")), "set-members")
     single = without(sketches.filter("n_shingles > 0 and id is not null"), members.filter("id <> first_id").select("id"), "id")
 
-    # Bins that hold two or more.
-    dealt = single.select("id", F.explode("bins").alias("bin"))
-    shared = dealt.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    shared = stored(dealt.join(shared, "bin"), "shared-bins")
+    shared = shared_bins(single.select("id", F.explode("bins").alias("bin")))
     wanted = small_side(stored(shared.select(F.col("id").alias("wanted")).distinct(), "candidates"))
     sets = stored(rows.join(wanted, F.col("id") == F.col("wanted"), "left_semi").mapInArrow(set_batches(shingle_words), f"id {id_type}, shingles array<bigint>"), "shingle-sets")
     compare = Comparison(single.join(wanted, F.col("id") == F.col("wanted"), "left_semi"), sets, percent)
 
-    links, grouped = None, None
-    for order in (F.col("id"), F.xxhash64("id", "bin"), None):
-        bins = grouped_bins(shared, grouped)
-        if order is None:
-            found = compare.confirmed(compare.estimated(apart(bins)))
-        else:
-            found = compare.confirmed(one_each(compare.estimated(agreed(bins, order))))
-        found = stored(found, "near-links")
-        links = found if links is None else links.union(found)
-        grouped = groups(links)
-    grouped = small_side(stored(grouped, "near-groups"))
+    grouped = small_side(stored(binned_groups(shared, compare.estimated, compare.confirmed), "near-groups"))
     return members.join(grouped.toDF("first_id", "group"), "first_id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("group", "first_id").alias("component_id"),
         F.col("id").eqNullSafe(F.coalesce("group", "first_id")).alias("kept"))
 
 
-def grouped_bins(shared: DataFrame, grouped: DataFrame | None) -> DataFrame:
-    """``bin``, ``id`` and ``group`` of the bins whose documents are not all in one group."""
-    if grouped is None:
-        return shared.select("bin", "id", F.col("id").alias("group"))
-    grouped = small_side(stored(grouped, "near-groups"))
-    now = stored(shared.join(grouped, "id", "left").select("bin", "id", F.coalesce("group", "id").alias("group")), "grouped-bins")
-    mixed_bins = now.groupBy("bin").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("bin")
-    return stored(now.join(mixed_bins, "bin"), "mixed-bins")
-
-
-def agreed(bins: DataFrame, order: Column) -> DataFrame:
-    """Each document with the first one, by ``order``, of each of its bins."""
-    first = bins.groupBy("bin").agg(F.min_by(F.struct("id", "group"), order).alias("first"))
-    return bins.join(first, "bin").filter(F.col("group") != F.col("first.group")).select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct()
-
-
-def one_each(pairs: DataFrame) -> DataFrame:
-    """Of the estimated pairs of a document ``a``, the likeliest."""
-    return pairs.groupBy("a").agg(F.max_by("b", F.struct(F.col("estimate"), F.col("b"))).alias("b"))
-
-
-def apart(bins: DataFrame) -> DataFrame:
-    """All pairs of documents that share a bin but no group.
-
-    Documents outside the largest group of their bin are joined with the whole
-    bin; the largest group is not joined with itself.
-    """
-    sizes = bins.groupBy("bin", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("bin").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
-    outside = bins.join(largest, "bin").filter(F.col("group") != F.col("largest"))
-    one = outside.select("bin", F.col("id").alias("a"), F.col("group").alias("group_a"))
-    other = bins.join(largest, "bin").select("bin", F.col("id").alias("b"), F.col("group").alias("group_b"), (F.col("group") == F.col("largest")).alias("in_largest"))
-    return one.join(other, "bin").filter("group_a <> group_b and (in_largest or a < b)").select("a", "b").distinct()
-
-
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates; all columns stay as they are."""
     return without(docs, near_groups(docs, id_col, text_col, **options).filter("not kept").select(id_col), id_col)
