@@ -53,16 +53,19 @@ def shared_bins(dealt: DataFrame) -> DataFrame:
     return stored(dealt.join(full, "bin"), "shared-bins")
 
 
-def binned_groups(shared: DataFrame, estimated: Callable[[DataFrame], DataFrame], confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def binned_groups(shared: DataFrame, estimated: Callable[[DataFrame], DataFrame], confirmed: Callable[[DataFrame], DataFrame],
+                  remaining: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``id`` and ``group`` of everything linked, of the bins ``id``, ``bin``.
 
     ``estimated`` takes pairs ``a``, ``b`` and returns those that may be linked,
-    with an ``estimate``; ``confirmed`` returns those that are.
+    with an ``estimate``; ``confirmed`` returns those that are. ``remaining``
+    takes ``bin``, ``id`` and ``group`` of the bins that still hold several groups
+    and returns the pairs of the last round; by default all that ``apart`` finds.
     """
     links = grouped = None
     for order in (F.col("id"), F.xxhash64("id", "bin"), None):
         bins = grouped_bins(shared, grouped)
-        candidates = estimated(apart(bins)) if order is None else one_each(estimated(agreed(bins, order)))
+        candidates = estimated((remaining or apart)(bins)) if order is None else one_each(estimated(agreed(bins, order)))
         found = stored(confirmed(candidates), "links")
         links = found if links is None else links.union(found)
         grouped = groups(links)
@@ -90,15 +93,16 @@ def one_each(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a").agg(F.max_by("b", F.struct(F.col("estimate"), F.col("b"))).alias("b"))
 
 
-def apart(bins: DataFrame) -> DataFrame:
-    """All pairs of documents that share a bin but no group.
+def apart(bins: DataFrame, possible: Callable[[Column, Column], Column] = lambda a, b: F.lit(True)) -> DataFrame:
+    """All pairs of members that share a bin but no group, and are ``possible`` by their rows of ``bins``.
 
-    Documents outside the largest group of their bin are joined with the whole
+    Members outside the largest group of their bin are joined with the whole
     bin; the largest group is not joined with itself.
     """
     sizes = bins.groupBy("bin", "group").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("bin").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
-    outside = bins.join(largest, "bin").filter(F.col("group") != F.col("largest"))
-    one = outside.select("bin", F.col("id").alias("a"), F.col("group").alias("group_a"))
-    other = bins.join(largest, "bin").select("bin", F.col("id").alias("b"), F.col("group").alias("group_b"), (F.col("group") == F.col("largest")).alias("in_largest"))
-    return one.join(other, "bin").filter("group_a <> group_b and (in_largest or a < b)").select("a", "b").distinct()
+    rows = bins.join(largest, "bin").select("bin", F.struct(*bins.columns).alias("a"), (F.col("group") == F.col("largest")).alias("in_largest"))
+    other = rows.withColumnRenamed("a", "b")
+    a, b = F.col("a"), F.col("b")
+    differ = (a["group"] != b["group"]) & (F.col("in_largest") | (a["id"] < b["id"])) & possible(a, b)
+    return rows.filter(~F.col("in_largest")).drop("in_largest").join(other, "bin").filter(differ).select(a["id"].alias("a"), b["id"].alias("b")).distinct()

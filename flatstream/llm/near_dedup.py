@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatstream.llm.links import binned_groups, shared_bins
+from flatstream.llm.links import apart, binned_groups, shared_bins
 from flatstream.llm.shingles import mixed, shingle_set
 from flatstream.llm.store import small_side, stored, without
 
@@ -115,6 +115,23 @@ class Comparison:
         union = F.size("set_a") + F.size("set_b") - common
         return pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * common >= self.percent * union).select("a", "b")
 
+    def remaining(self, bins: DataFrame) -> DataFrame:
+        """Pairs of different groups that can still be similar enough.
+
+        Shingles are put in one order for all, the rarest first. Where two sets
+        meet first, the rest of either must be long enough for the overlap that
+        the threshold asks for. Edited copies start with shingles of their own, so
+        those that differ too much from a large group meet it too late.
+        """
+        groups = stored(bins.select("id", "group").distinct(), "ungrouped")
+        rows = self.sets.join(groups, "id").select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("bin"))
+        counts = rows.groupBy("bin").agg(F.count(F.lit(1)).alias("number"))
+        before = F.row_number().over(Window.partitionBy("id").orderBy("number", "bin")) - 1
+        starts = rows.join(counts, "bin").withColumn("before", before).filter(100 * (F.col("n") - F.col("before")) >= self.percent * F.col("n"))
+        left = lambda x: x["n"] - x["before"]
+        enough = lambda a, b: (100 + self.percent) * F.least(left(a), left(b)) >= self.percent * (a["n"] + b["n"])
+        return apart(stored(starts.filter("number > 1").drop("number"), "first-shingles"), enough)
+
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates of every document.
@@ -143,7 +160,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sets = stored(rows.join(wanted, F.col("id") == F.col("wanted"), "left_semi").mapInArrow(set_batches(shingle_words), f"id {id_type}, shingles array<bigint>"), "shingle-sets")
     compare = Comparison(single.join(wanted, F.col("id") == F.col("wanted"), "left_semi"), sets, percent)
 
-    grouped = small_side(stored(binned_groups(shared, compare.estimated, compare.confirmed), "near-groups"))
+    grouped = small_side(stored(binned_groups(shared, compare.estimated, compare.confirmed, compare.remaining), "near-groups"))
     return members.join(grouped.toDF("first_id", "group"), "first_id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("group", "first_id").alias("component_id"),
         F.col("id").eqNullSafe(F.coalesce("group", "first_id")).alias("kept"))
