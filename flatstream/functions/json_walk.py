@@ -252,16 +252,16 @@ def row_contexts(arrays: str, elem: str, levels: int) -> str:
     child contexts; one holding none is a finished row. Children replace
     their parent in place, so the final list is in lexicographic order.
     """
-    ctx = f"array(named_struct('p', array({elem}), 'd', false))"
-    for _ in range(levels + 1):
-        widths = f"transform(filter({arrays}, a -> a.q = r.p), a -> a.l)"
-        ctx = (
-            f"flatten(transform({ctx}, r -> CASE WHEN r.d THEN array(r) "
-            f"WHEN NOT exists({arrays}, a -> a.q = r.p) THEN array(named_struct('p', r.p, 'd', true)) "
-            f"ELSE transform(sequence(0, greatest(1, array_max({widths})) - 1), "
-            f"i -> named_struct('p', concat(r.p, array(i)), 'd', false)) END))"
-        )
-    return ctx
+    contexts = "array<struct<p:array<int>,d:boolean>>"
+    widths = f"transform(filter({arrays}, a -> a.q = r.p), a -> a.l)"
+    step = (
+        f"flatten(transform(ctx, r -> CASE WHEN r.d THEN array(r) "
+        f"WHEN NOT exists({arrays}, a -> a.q = r.p) THEN array(named_struct('p', r.p, 'd', true)) "
+        f"ELSE transform(sequence(0, greatest(1, array_max({widths})) - 1), "
+        f"i -> named_struct('p', concat(r.p, array(i)), 'd', false)) END))"
+    )
+    start = f"CAST(array(named_struct('p', array({elem}), 'd', false)) AS {contexts})"
+    return f"aggregate(sequence(0, {levels}), {start}, (ctx, k) -> CAST({step} AS {contexts}))"
 
 
 _SURROGATE_PAIR = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"

@@ -7,7 +7,7 @@ record (or per message element) and adds columns; none of them shuffles except
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstream.functions import json_walk as jw
@@ -22,6 +22,28 @@ def trimmed(col: Column) -> Column:
     return F.regexp_replace(col, rf"^{_SPACE}+|{_SPACE}+$", "")
 
 
+def json_document(text: Column) -> Column:
+    """The text as VARIANT if it is one JSON value and nothing else, else null.
+
+    The parser stops at the end of the first value. Inside an array and inside an
+    object, anything that follows the value is an error for one of the two. A
+    repeated key keeps its last value.
+    """
+    SparkSession.getActiveSession().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    signed = F.when(text.rlike(r"-0\.0+(?![0-9eE])"), with_negative_zeros(text)).otherwise(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), signed, F.lit("]")))
+    elements = F.try_variant_get(listed, "$", "array<variant>")
+    alone = F.try_parse_json(F.concat(F.lit('{"x":'), signed, F.lit("}"))).isNotNull() & (F.size(elements) == 1)
+    return F.when(alone, F.get(elements, F.lit(0)))
+
+
+def with_negative_zeros(text: Column) -> Column:
+    """The text with ``-0.0`` outside strings in exponent form, which keeps its sign when parsed."""
+    parts = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]|\\.)*+"?|[^"]+'), F.lit(0))
+    return F.array_join(F.transform(parts, lambda x: F.when(x.startswith('"'), x).otherwise(
+        F.regexp_replace(x, r"-0\.0+(?![0-9eE])", "-0.0e0"))), "")
+
+
 def drop_copies(records: DataFrame) -> DataFrame:
     """One row per (topic, kafka_partition, kafka_offset).
 
@@ -40,7 +62,7 @@ def parse(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
     ``bad_json`` or ``not_object``).
     """
     text = trimmed(F.col(value_col))
-    doc = F.expr("try_parse_json(_text)")
+    doc = json_document(F.col("_text"))
     as_array = F.expr("try_variant_get(_doc, '$', 'array<variant>')")
     is_object = F.expr("try_variant_get(_doc, '$', 'map<string,variant>') IS NOT NULL")
     all_objects = F.forall(
@@ -76,9 +98,12 @@ def element_texts(text_col: str = "_text") -> Column:
 
 
 def max_depth(records: DataFrame, value_col: str = "msg_value") -> int:
-    """Deepest container nesting over all records (a small aggregate job)."""
+    """Deepest container nesting over all records that parse (a small aggregate job)."""
     depth = jw.running_depth(jw.bracket_string(F.col(value_col)))
-    row = records.select(F.max(depth).alias("d")).first()
+    found = records.select(depth.alias("d"), F.col(value_col).alias("text"))
+    # Only deep texts are worth a parse here: a shallow one that is broken costs no extra steps.
+    broken = (F.col("d") > 12) & F.try_parse_json("text").isNull()
+    row = found.select(F.max(F.when(~broken, F.col("d"))).alias("d")).first()
     return int(row["d"] or 0) if row else 0
 
 
@@ -89,20 +114,18 @@ def walk(parsed: DataFrame, depth: int, with_text: bool = False, with_types: boo
     out = parsed
     if with_text:
         out = out.withColumn("_etexts", element_texts())
-    # Only the pending frontier is expanded at each step; finished nodes are
-    # set aside once per step and joined at the end, so no node is copied
-    # through later steps.
-    out = out.withColumn("_todo", F.expr(jw.root_nodes("_elems", texts, with_types)))
-    done = []
-    for k in range(jw.expand_steps(depth)):
-        out = (
-            out.withColumn("_x", F.expr(jw.step_expression("_todo", with_text, with_types, with_values)))
-            .withColumn(f"_done{k}", F.expr(f"filter(_x, x -> x.c <> {jw.PENDING})"))
-            .withColumn("_todo", F.expr(f"filter(_x, x -> x.c = {jw.PENDING})"))
-            .drop("_x")
-        )
-        done.append(f"_done{k}")
-    out = out.withColumn("_nodes", F.concat(*done)).drop(*done, "_todo")
+    # Only the pending frontier is expanded at each step; finished nodes are set
+    # aside. The steps are a loop inside one expression, so that the plan has the
+    # same size for any depth.
+    nodes = f"array<{jw.NODE_TYPE}>"
+    start = f"named_struct('todo', CAST({jw.root_nodes('_elems', texts, with_types)} AS {nodes}), 'done', CAST(array() AS {nodes}))"
+    step = jw.step_expression("acc.todo", with_text, with_types, with_values)
+    split = (
+        f"transform(array({step}), x -> named_struct('todo', CAST(filter(x, n -> n.c = {jw.PENDING}) AS {nodes}), "
+        f"'done', CAST(concat(acc.done, filter(x, n -> n.c <> {jw.PENDING})) AS {nodes})))[0]"
+    )
+    loop = f"aggregate(sequence(1, {jw.expand_steps(depth)}), {start}, (acc, k) -> {split}, acc -> acc.done)"
+    out = out.withColumn("_nodes", F.expr(f"IF(_elems IS NULL, NULL, {loop})"))
     if with_text:
         out = out.drop("_etexts")
     return out

@@ -35,13 +35,13 @@ def strip_envelope(value: Column, prefix: int = ENVELOPE, cap: int | None = None
 
 
 def parses_as_object(text: Column) -> Column:
-    doc = F.try_parse_json(msg.trimmed(text))
+    doc = msg.json_document(msg.trimmed(text))
     return F.coalesce(F.try_variant_get(doc, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
 def top_keys(text: Column) -> Column:
     """Sorted top-level keys when the text is a JSON object, else null."""
-    doc = F.try_parse_json(text)
+    doc = msg.json_document(text)
     return F.array_sort(F.map_keys(F.try_variant_get(doc, "$", "map<string,variant>")))
 
 
@@ -55,7 +55,7 @@ def extract_records(payloads: DataFrame, text_col: str = "payload", depth: int |
     """
     if depth is None:
         depth = msg.max_depth(payloads, text_col)
-    doc = F.try_parse_json(F.col(text_col))
+    doc = msg.json_document(F.col(text_col))
     walked = msg.walk(payloads.withColumn("_elems", F.when(doc.isNotNull(), F.array(doc))), depth)
     match = (
         f"array_max(transform(filter(_nodes, x -> x.c = {jw.OBJECT} AND size(x.p) > 0 "

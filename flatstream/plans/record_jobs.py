@@ -126,7 +126,7 @@ def parse_untyped(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _purchases(spark, data_dir).select(*COORDS, pu.strip_envelope(F.col("msg_value")).alias("payload"))
     return df.select(
         *COORDS,
-        F.try_parse_json("payload").isNotNull().alias("is_valid"),
+        msg.json_document(F.col("payload")).isNotNull().alias("is_valid"),
         pu.top_keys(F.col("payload")).alias("top_keys"),
     )
 

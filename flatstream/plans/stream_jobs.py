@@ -19,7 +19,6 @@ from flatstream.sources import topic_stream as ts
 from flatstream.streaming import pipeline as pl
 from flatstream.streaming import sinks as sk
 
-LOG_GLOB = "topic_records*.parquet"
 COORDS = fr.COORDS
 ROW_KEYS = [*COORDS, "elem", "row_no"]
 
@@ -44,7 +43,8 @@ class Workspace:
 
 
 def _source(spark: SparkSession, data_dir: str, topics: list[str], **kw) -> DataFrame:
-    return ts.topic_stream(spark, data_dir, topics=topics, glob=LOG_GLOB, **kw)
+    # The trailing * makes one Parquet file and a folder of part files read alike.
+    return ts.topic_stream(spark, f"{data_dir}/topic_records.parquet*", topics=topics, **kw)
 
 
 def _sink_for(ws: Workspace, dest: rt.Destination, writer: str):

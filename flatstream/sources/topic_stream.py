@@ -35,8 +35,6 @@ TOPIC_LOG_SCHEMA = T.StructType(
     ]
 )
 
-COORDS = ["topic", "kafka_partition", "kafka_offset"]
-
 
 def topic_stream(
     spark: SparkSession,
@@ -44,13 +42,11 @@ def topic_stream(
     topics: list[str] | None = None,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str | None = "1 day",
 ) -> DataFrame:
     """A streaming DataFrame of topic records (one subscription, several topics).
 
-    ``glob`` limits which files of the folder belong to the log. Copies of a
-    record are dropped within ``dedupe_delay`` of event time, which bounds
-    the deduplication state; ``None`` keeps every copy.
+    ``path`` may be a pattern; ``glob`` limits which files of the folder belong to
+    the log. Copies of a record come through: the pipeline drops them.
     """
     reader = spark.readStream.schema(TOPIC_LOG_SCHEMA)
     if glob:
@@ -60,8 +56,6 @@ def topic_stream(
     df = reader.parquet(path)
     if topics is not None:
         df = df.filter(F.col("topic").isin(list(topics)))
-    if dedupe_delay:
-        df = df.withWatermark("record_ts", dedupe_delay).dropDuplicatesWithinWatermark(COORDS)
     return df
 
 
@@ -81,7 +75,7 @@ def kafka_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def kafka_stream(spark: SparkSession, options: dict[str, str], dedupe_delay: str | None = "1 day") -> DataFrame:
+def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """Topic records read from Kafka (``subscribe``, ``startingOffsets`` and so on in ``options``).
 
     Needs the Kafka connector on the classpath; offsets are then tracked by
@@ -90,10 +84,7 @@ def kafka_stream(spark: SparkSession, options: dict[str, str], dedupe_delay: str
     reader = spark.readStream.format("kafka").option("includeHeaders", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
-    df = kafka_records(reader.load())
-    if dedupe_delay:
-        df = df.withWatermark("record_ts", dedupe_delay).dropDuplicatesWithinWatermark(COORDS)
-    return df
+    return kafka_records(reader.load())
 
 
 def split_by_topic(stream: DataFrame, topics: list[str]) -> dict[str, DataFrame]:

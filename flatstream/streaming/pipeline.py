@@ -6,7 +6,8 @@ batch's own shape is discovered there (no schema is fixed for the stream):
 fields that appear, vanish or change type simply show up in that batch's
 rows. Inside the batch function:
 
-1. empty batches are skipped (no transform call, no write);
+1. records that an earlier batch handled are dropped; batches left empty are
+   skipped (no transform call, no write);
 2. the batch is persisted, normalized, and records that cannot be
    normalized are written to a rejects table with their reason;
 3. the route's transform runs on the flat rows (``row_count`` reports the
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flatstream.operators import rows as fr
 from flatstream.sources import stored
 from flatstream.streaming import sinks as sk
+from flatstream.streaming.seen import SeenRecords
 
 log = logging.getLogger(__name__)
 
@@ -112,11 +114,12 @@ class Route:
     rejects: sk.TableSink | None = None
     metrics: sk.TableSink | None = None
     sink_paths: list[str] = field(default_factory=list)
+    once_per_record: bool = True
 
 
-def batch_function(route: Route, spark: SparkSession) -> Callable[[DataFrame, int], None]:
+def batch_function(route: Route, spark: SparkSession, seen: SeenRecords) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = (seen.unseen(batch, batch_id) if route.once_per_record else batch).persist()
         try:
             if batch.isEmpty():
                 return
@@ -129,6 +132,8 @@ def batch_function(route: Route, spark: SparkSession) -> Callable[[DataFrame, in
                 out = route.transform(rows, ctx)
                 for sink in route.sinks:
                     sink.write(out, batch_id)
+                if route.once_per_record:
+                    seen.note(batch, batch_id)
             finally:
                 for df in cached:
                     df.unpersist()
@@ -147,7 +152,7 @@ def start(route: Route, checkpoint: str, trigger: dict | None = None) -> Streami
     writer = (
         route.source.writeStream.queryName(route.name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_function(route, spark))
+        .foreachBatch(batch_function(route, spark, SeenRecords(f"{checkpoint.rstrip('/')}_seen")))
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()

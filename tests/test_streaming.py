@@ -146,3 +146,22 @@ def test_connector_sink_writes_documents_through_a_writer_format(spark):
     assert got["doc"]["a"] == "1"
     want_id = rows.select(fr.surrogate_key().alias("k")).first()["k"]
     assert got["_id"] == want_id
+
+
+def test_late_records_are_kept_and_late_copies_are_not(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    days = [(0, 1, 0), (10, 2, 1), (5, 3, 2), (0, 1, 0), (11, 4, 3)]  # day, value and offset; the fourth is a copy
+    for day, value, offset in days:
+        row = [("t", 0, offset, None, f'{{"k":{value}}}', T0 + dt.timedelta(days=day), None)]
+        spark.createDataFrame(row, ts.TOPIC_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/log")
+    many = fields_of(spark, run_docs(spark, f"{base}/log", f"{base}/many", max_files=1))
+    one = fields_of(spark, run_docs(spark, f"{base}/log", f"{base}/one", max_files=10))
+    assert many == one and sorted(v for *_, v in many) == ["1", "2", "3", "4"]
+
+
+def test_a_log_of_part_files_reads_like_one_file(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{sf001}/topic_records.parquet").repartition(3).write.parquet(f"{folder}/topic_records.parquet")
+    rows = [stream_jobs.topic_to_documents(spark, d) for d in (sf001, folder)]
+    one, parts = (sorted(map(str, r.collect())) for r in rows)
+    assert one == parts and one
