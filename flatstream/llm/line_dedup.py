@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatstream.llm.links import binned_groups, shared_bins
+from flatstream.llm.links import binned_groups
 from flatstream.llm.shingles import hashed
 from flatstream.llm.store import small_side, stored
 
@@ -91,17 +91,32 @@ def signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
+def near_bins(lines: DataFrame) -> DataFrame:
+    """``id`` and ``bin`` of the bins that may hold lines within the distance.
+
+    Most bins of two lines are chance. What the two fingerprints do not have in
+    common is their distance, so those bins are settled here; larger ones all stay.
+    """
+    masks = [F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(signed(m)))) for i, m in enumerate(bin_masks(lines.count()))]
+    dealt = lines.select(F.col("line_id").alias("id"), "print", F.explode(F.array(*masks)).alias("bin"))
+    full = stored(dealt.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "full-bins")
+    members = stored(dealt.join(small_side(full), "bin"), "bin-members")
+    apart = F.bit_count(F.bit_or("print").bitwiseXOR(F.bit_and("print")))
+    near = members.groupBy("bin").agg(F.first("n").alias("n"), apart.alias("apart")).filter((F.col("n") > 2) | (F.col("apart") <= DISTANCE))
+    return stored(members.select("id", "bin").join(small_side(stored(near.select("bin"), "near-bins")), "bin"), "shared-bins")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that repeat an earlier one: the id, and the sorted numbers of its lines (from 0) to drop."""
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     places = stored(rows.filter("id is not null").mapInArrow(line_batches, f"id {id_type}, at int, digest binary, print bigint"), "lines")
-    lines = places.groupBy("digest").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("print").alias("print"))
+    lines = places.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.first("print").alias("print"))
     lines = stored(lines.withColumn("line_id", F.xxhash64("digest")), "distinct-lines")
 
-    masks = [F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(signed(m)))) for i, m in enumerate(bin_masks(lines.count()))]
-    shared = shared_bins(lines.select(F.col("line_id").alias("id"), F.explode(F.array(*masks)).alias("bin")))
-    wanted = small_side(stored(lines.join(shared.select(F.col("id").alias("line_id")).distinct(), "line_id", "left_semi").select("digest", "line_id", "print"), "wanted-lines"))
+    shared = near_bins(lines)
+    wanted = small_side(stored(lines.join(small_side(stored(shared.select(F.col("id").alias("line_id")).distinct(), "near-lines")), "line_id", "left_semi")
+                               .select("digest", "line_id", "print"), "wanted-lines"))
     texts = rows.select("text").mapInArrow(text_batches, "digest binary, line string").join(wanted, "digest").groupBy("line_id").agg(F.first("line").alias("line"))
     texts = stored(texts, "line-texts")
 
@@ -117,10 +132,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return both.filter(F.expr("levenshtein(line_a, line_b, most) >= 0")).select("a", "b")
 
     grouped = small_side(stored(binned_groups(shared, estimated, confirmed).toDF("line_id", "group"), "line-groups"))
-    known = lines.join(grouped, "line_id", "left").withColumn("group", F.coalesce("group", "line_id"))
-    kept = known.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("all")).filter(F.col("all") > 1)
-    repeated = small_side(stored(known.select("digest", "group").join(kept, "group").select("digest", "kept"), "repeated-lines"))
-    return places.join(repeated, "digest").filter(F.struct("id", "at") != F.col("kept")).groupBy("id").agg(
+    repeated = lines.join(grouped, "line_id", "left").filter("n > 1 or group is not null").select("digest", F.coalesce("group", "line_id").alias("group"))
+    found = places.join(small_side(stored(repeated, "repeated-lines")), "digest").select("group", "id", "at")
+    kept = small_side(stored(found.groupBy("group").agg(F.min(F.struct("id", "at")).alias("kept")), "kept-lines"))
+    return found.join(kept, "group").filter(F.struct("id", "at") != F.col("kept")).groupBy("id").agg(
         F.array_sort(F.collect_set("at")).alias("dropped"))
 
 
