@@ -14,6 +14,8 @@ from flatstream.sources import tables
 UTC = dt.timezone.utc
 SNAPSHOT_BUCKETS = 16
 CELL = ce.CELL
+DOCUMENT_SCHEMA = ("table_name string, row_key string, "
+                   "cells array<struct<family:string, qualifier:string, cell_value:string, changed:boolean>>, synced string")
 
 
 def _instant(text: str):
@@ -125,12 +127,69 @@ def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = _puts(spark, data_dir).groupBy(*CELL, "cell_version", "cell_value").agg(
         F.max("put_seq").alias("last_seq")
     )
+    return ranked(versions).select(*CELL, "cell_version", "cell_value", "last_seq", "rank")
+
+
+def ranked(versions: DataFrame) -> DataFrame:
+    """Versions of cells with their ``rank`` in the cell, newest first, from 1."""
     order = [*CELL, F.col("cell_version").desc(), F.col("last_seq").desc()]
     indexed = dense_index(versions, order, "_i")
     firsts = indexed.groupBy(*CELL).agg(F.min("_i").alias("_f"))
-    return indexed.join(firsts, CELL).select(
-        *CELL, "cell_version", "cell_value", "last_seq", (F.col("_i") - F.col("_f") + 1).cast("int").alias("rank")
-    )
+    return indexed.join(firsts, CELL).withColumn("rank", (F.col("_i") - F.col("_f") + 1).cast("int"))
+
+
+def cell_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every cell of the rows that were asked for, with its first arrival.
+
+    A retried put is the same version; ``puts`` counts them.
+    """
+    asked = tables.read_table(spark, data_dir, "cell_requests").select("table_name", "row_key").distinct()
+    versions = _puts(spark, data_dir).join(asked, ["table_name", "row_key"], "left_semi").groupBy(*CELL, "cell_version", "cell_value").agg(
+        F.max("put_seq").alias("last_seq"), F.min("written_at").alias("first_written_at"), F.count(F.lit(1)).alias("puts"))
+    return ranked(versions).select(*CELL, "rank", "cell_version", "cell_value", "first_written_at", "puts")
+
+
+def changed_documents(puts: DataFrame, since: str, until: str) -> DataFrame:
+    """One document per row of the store with a cell that changed between two instants.
+
+    A document holds all cells of its row as of ``until``, each marked if its
+    value is new. Both states come from one pass over the put log.
+    """
+    def value_at(instant: str):
+        arrived = F.when(F.col("written_at") <= _instant(instant), F.struct("cell_version", "put_seq"))
+        return F.max_by("cell_value", arrived)
+
+    cells = puts.filter(F.col("written_at") <= _instant(until)).groupBy(*CELL).agg(
+        value_at(until).alias("cell_value"), value_at(since).alias("_old"))
+    cells = cells.withColumn("changed", ~F.col("cell_value").eqNullSafe(F.col("_old")))
+    documents = cells.groupBy("table_name", "row_key").agg(
+        F.collect_list(F.struct("family", "qualifier", "cell_value", "changed")).alias("cells"), F.max("changed").alias("_changed"))
+    return documents.filter("_changed").drop("_changed")
+
+
+def newest_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The document copy at ``path``: of each row, the document of its latest sync."""
+    found = spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
+    newest = found.groupBy("table_name", "row_key").agg(F.max_by("cells", "synced").alias("cells"))
+    return newest.select("table_name", "row_key", F.explode("cells").alias("c")).select("table_name", "row_key", "c.*")
+
+
+def sync_documents(puts: DataFrame, path: str, since: str, until: str) -> None:
+    """Adds the documents of all changed rows to the copy at ``path``, in place of their older ones.
+
+    Documents are kept by the instant of their sync, so other rows' documents
+    are not touched and a repeated sync replaces its own output only.
+    """
+    (changed_documents(puts, since, until).withColumn("synced", F.lit(until.replace(":", "-")))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("synced").parquet(path))
+
+
+def cell_store_sync(spark: SparkSession, data_dir: str, since: str = "2026-05-08T00:00:00",
+                    until: str = "2026-05-10T00:00:00") -> DataFrame:
+    """The rows changed since the last run, each written as one whole document."""
+    path = run_dir(spark, "cell_documents")
+    sync_documents(_puts(spark, data_dir), path, since, until)
+    return newest_documents(spark, path)
 
 
 # ---- SQL stating the result (DuckDB, tables as views named after them) --------
@@ -178,3 +237,22 @@ SELECT table_name, row_key, family, qualifier, cell_version, cell_value, last_se
 FROM (SELECT table_name, row_key, family, qualifier, cell_version, cell_value, max(put_seq) AS last_seq
       FROM cell_puts GROUP BY ALL)
 """
+
+CELL_ROW_HISTORY_SQL = """
+SELECT table_name, row_key, family, qualifier,
+       CAST(row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                               ORDER BY cell_version DESC, max(put_seq) DESC) AS INTEGER) AS rank,
+       cell_version, cell_value, min(written_at) AS first_written_at, count(*) AS puts
+FROM cell_puts p
+WHERE EXISTS (SELECT 1 FROM cell_requests q WHERE q.table_name = p.table_name AND q.row_key = p.row_key)
+GROUP BY table_name, row_key, family, qualifier, cell_version, cell_value
+"""
+
+CELL_STORE_SYNC_SQL = """
+WITH b AS (""" + CELL_LATEST_VIEW_SQL + """),
+a AS (""" + CELL_LATEST_VIEW_SQL.replace("2026-05-10", "2026-05-08") + """),
+c AS (SELECT b.table_name, b.row_key, b.family, b.qualifier, b.cell_value,
+             b.cell_value IS DISTINCT FROM a.cell_value AS changed
+      FROM b LEFT JOIN a USING (table_name, row_key, family, qualifier))
+SELECT * FROM c WHERE EXISTS (SELECT 1 FROM c d WHERE d.changed AND d.table_name = c.table_name AND d.row_key = c.row_key)
+"""

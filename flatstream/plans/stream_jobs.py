@@ -5,7 +5,9 @@ the final state of its sinks as a DataFrame.
 
 from __future__ import annotations
 
+import logging
 from collections import OrderedDict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from flatstream.sources import tables
 from flatstream.sources import topic_stream as ts
 from flatstream.streaming import pipeline as pl
 from flatstream.streaming import sinks as sk
+from flatstream.streaming.seen import SeenRecords
+
+log = logging.getLogger(__name__)
 
 COORDS = fr.COORDS
 ROW_KEYS = [*COORDS, "elem", "row_no"]
@@ -33,6 +38,7 @@ class Workspace:
         self.rejects = f"{self.base}/rejects"
         self.metrics = f"{self.base}/metrics"
         self.tables = f"{self.base}/tables"
+        self.refused = f"{self.base}/refused_routes"
 
     @classmethod
     def at(cls, base: str) -> "Workspace":
@@ -108,16 +114,82 @@ def sink_contents(spark: SparkSession, ws: Workspace, plan: list[rt.Destination]
     return out
 
 
+def checked_plan(spark: SparkSession, routes: DataFrame, ws: Workspace, transforms: dict | None = None) -> list[rt.Destination]:
+    """The runnable plan of a route list; refused routes are logged and listed in ``ws.refused``."""
+    known = [*rt.TRANSFORMS, *(transforms or {})]
+    refused = rt.validate(routes, known)
+    refused.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(ws.refused)
+    for r in refused.collect():
+        log.warning("route %s (%s) refused: %s", r.route_no, r.topic, r.reason)
+    return rt.destinations(spark, routes, known)
+
+
+def run_route_list(spark: SparkSession, data_dir: str, routes: DataFrame, name: str,
+                   transforms: dict | None = None, topics: list[str] | None = None) -> DataFrame:
+    """Runs the usable routes of a route list to the end of the log and returns what their sinks hold.
+
+    ``transforms`` are the user's own, by the name that routes give in
+    ``nm_class``. ``topics`` limits the run to the routes of some topics.
+    """
+    ws = Workspace(spark, name)
+    plan = [d for d in checked_plan(spark, routes, ws, transforms) if topics is None or d.topic in topics]
+    built = build_routes(spark, data_dir, ws, plan, transforms=transforms)
+    pl.run_to_end(built, {r.name: ws.checkpoint(r.name) for r in built})
+    return sink_contents(spark, ws, plan)
+
+
 def routed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable route of the route list run as its own stream to its sinks.
 
     Routes are validated before any query starts; refused routes do not run.
     """
-    plan = rt.destinations(spark, tables.read_table(spark, data_dir, "routes"))
-    ws = Workspace(spark, "routed_ingest")
+    return run_route_list(spark, data_dir, tables.read_table(spark, data_dir, "routes"), "routed_ingest")
+
+
+def caught_up(queries: list) -> bool:
+    """Waits until every query has handled all records that are there now."""
+    for query in queries:
+        query.processAllAvailable()
+    return True
+
+
+def continuous_ingest(spark: SparkSession, data_dir: str, every: str = "10 seconds", stop_requested=caught_up,
+                      base: str | None = None) -> DataFrame:
+    """All usable routes side by side on a timer until told to stop, then a report per route.
+
+    ``records`` are those read (copies once), ``rejected`` those of them set
+    aside, ``rows`` the normalized rows handed to each sink. With ``base``, the
+    folder of an earlier run, every route goes on where it stopped.
+    """
+    ws = Workspace(spark, "continuous_ingest", base=base)
+    plan = checked_plan(spark, tables.read_table(spark, data_dir, "routes"), ws)
     routes = build_routes(spark, data_dir, ws, plan)
-    pl.run_to_end(routes, {r.name: ws.checkpoint(r.name) for r in routes})
-    return sink_contents(spark, ws, plan)
+    for r in routes:
+        r.transform = counted(r.transform)
+    pl.run_until_stopped(routes, {r.name: ws.checkpoint(r.name) for r in routes}, stop_requested, every)
+    return route_report(spark, ws, plan)
+
+
+def counted(transform: pl.Transform) -> pl.Transform:
+    """The transform, with the row count of each batch reported as well."""
+    return transform if transform is pl.row_count else lambda rows, ctx: pl.row_count(transform(rows, ctx), ctx)
+
+
+def route_report(spark: SparkSession, ws: Workspace, plan: list[rt.Destination]) -> DataFrame:
+    """Per route of the plan: records read, records set aside and rows handed to each sink."""
+    kept = spark.createDataFrame(sorted({(d.route_no, d.topic, f"route{d.route_no}") for d in plan}),
+                                 "route_no int, topic string, writer string")
+    count = F.count(F.lit(1))
+    parts = [SeenRecords(f"{ws.checkpoint(r.writer)}_seen").all(spark).agg(count.alias("records")).withColumn("writer", F.lit(r.writer))
+             for r in kept.collect()]
+    report = kept.join(reduce(DataFrame.unionByName, parts), "writer")
+    if sk.has_data(spark, ws.rejects):
+        report = report.join(spark.read.parquet(ws.rejects).groupBy("writer").agg(count.alias("rejected")), "writer", "left")
+    if sk.has_data(spark, ws.metrics):
+        rows = pl.read_metrics(spark, ws.metrics).filter("metric = 'rows'").groupBy("writer").agg(F.sum("value").alias("rows"))
+        report = report.join(rows, "writer", "left")
+    number = lambda c: (F.coalesce(c, F.lit(0)) if c in report.columns else F.lit(0)).cast("long").alias(c)
+    return report.select("route_no", "topic", number("records"), number("rejected"), number("rows"))
 
 
 def _single(spark: SparkSession, data_dir: str, name: str, topic: str, sinks, transform=pl.identity,

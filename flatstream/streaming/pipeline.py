@@ -23,10 +23,12 @@ from __future__ import annotations
 
 import importlib
 import logging
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -184,6 +186,46 @@ def run_to_end(routes: list[Route], checkpoints: dict[str, str], max_restarts: i
         pending[name] = (route, start(route, checkpoints[name]))
 
 
+class RouteFailed(RuntimeError):
+    """A route's query stopped on an error; the message starts with the route's name."""
+
+
+def run_until_stopped(routes: list[Route], checkpoints: dict[str, str], stop_requested: Callable[[list[StreamingQuery]], bool],
+                      every: str = "10 seconds") -> None:
+    """Runs all routes side by side on a timer until ``stop_requested`` says so.
+
+    Routes stay up while no records come. On a stop, batches under way are
+    finished first; a later run goes on from the checkpoints. The first route
+    that fails stops the others and is raised by name.
+    """
+    running = {}
+    try:
+        for route in routes:
+            running[route.name] = start(route, checkpoints[route.name], {"processingTime": every})
+        while True:
+            stop = _asked(stop_requested, list(running.values()))
+            for name, query in running.items():
+                if query.exception() is not None:
+                    raise RouteFailed(f"{name}: {query.exception()}") from query.exception()
+            if stop:
+                break
+            time.sleep(0.5)
+        for query in running.values():
+            while query.isActive and query.status["isTriggerActive"]:
+                time.sleep(0.1)
+    finally:
+        for query in running.values():
+            query.stop()
+
+
+def _asked(stop_requested: Callable[[list[StreamingQuery]], bool], queries: list[StreamingQuery]) -> bool:
+    """The answer of ``stop_requested``, which may itself meet the error of a failed query."""
+    try:
+        return stop_requested(queries)
+    except StreamingQueryException:
+        return False
+
+
 def _checkpoint_owner(spark: SparkSession, checkpoint: str) -> str:
     """A stable id for a checkpoint folder, made with it and kept beside it."""
     marker = stored.saved_once(

@@ -8,7 +8,7 @@ reads only the regions that it touches, and no record is dropped for being late.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstream.operators.messages import COORDS
@@ -48,6 +48,11 @@ class SeenRecords:
         (rows.repartition("region").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("region", "batch_id").parquet(self.path))
 
+    def all(self, spark: SparkSession) -> DataFrame:
+        """Every record handled so far, once."""
+        found = stored.read_if_present(spark, self.path, schema=SCHEMA)
+        return (found if found is not None else spark.createDataFrame([], SCHEMA)).select(*COORDS)
+
     @staticmethod
     def region() -> Column:
         return F.hex(F.xxhash64("topic", "kafka_partition", F.floor(F.col("kafka_offset") / REGION))).alias("region")
