@@ -32,6 +32,8 @@ DISTANCE = 3
 EDITS = 0.1
 #: Shorter lines recur by chance or serve as separators, and stay.
 LEAST_WORDS = 5
+#: Bins of at most so many lines are compared line by line at once.
+SMALL_BIN = 64
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\v\f\r", b"abcdefghijklmnopqrstuvwxyz    ")
 
 
@@ -92,18 +94,19 @@ def signed(mask: int) -> int:
 
 
 def near_bins(lines: DataFrame) -> DataFrame:
-    """``id`` and ``bin`` of the bins that may hold lines within the distance.
+    """``id`` and ``bin`` of the lines that may have another one within the distance in their bin.
 
-    Most bins of two lines are chance. What the two fingerprints do not have in
-    common is their distance, so those bins are settled here; larger ones all stay.
+    Most bins are shared by chance. A small bin is settled here: a line leaves it
+    if none of the others is near. Larger bins stay whole for the rounds.
     """
     masks = [F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(signed(m)))) for i, m in enumerate(bin_masks(lines.count()))]
     dealt = lines.select(F.col("line_id").alias("id"), "print", F.explode(F.array(*masks)).alias("bin"))
     full = stored(dealt.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "full-bins")
     members = stored(dealt.join(small_side(full), "bin"), "bin-members")
-    apart = F.bit_count(F.bit_or("print").bitwiseXOR(F.bit_and("print")))
-    near = members.groupBy("bin").agg(F.first("n").alias("n"), apart.alias("apart")).filter((F.col("n") > 2) | (F.col("apart") <= DISTANCE))
-    return stored(members.select("id", "bin").join(small_side(stored(near.select("bin"), "near-bins")), "bin"), "shared-bins")
+    near = lambda x, y: (x["id"] != y["id"]) & (F.bit_count(x["print"].bitwiseXOR(y["print"])) <= DISTANCE)
+    small = members.filter(F.col("n") <= SMALL_BIN).groupBy("bin").agg(F.collect_list(F.struct("id", "print")).alias("all"))
+    left = small.select("bin", F.explode(F.filter("all", lambda x: F.exists("all", lambda y: near(x, y)))).alias("line"))
+    return stored(left.select("line.id", "bin").union(members.filter(F.col("n") > SMALL_BIN).select("id", "bin")), "shared-bins")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
