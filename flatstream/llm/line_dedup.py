@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatstream.llm.links import binned_groups
+from flatstream.llm.links import apart, binned_groups
 from flatstream.llm.shingles import hashed
 from flatstream.llm.store import small_side, stored
 
@@ -128,13 +128,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         apart = F.bit_count(F.col("print_a").bitwiseXOR(F.col("print_b")))
         return pairs.join(side("a"), "a").join(side("b"), "b").filter(apart <= DISTANCE).select("a", "b", (-apart).alias("estimate"))
 
+    def remaining(bins: DataFrame) -> DataFrame:
+        printed = bins.join(wanted.select(F.col("line_id").alias("id"), "print"), "id")
+        return apart(printed, lambda a, b: F.bit_count(a["print"].bitwiseXOR(b["print"])) <= DISTANCE)
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         side = lambda x: texts.select(F.col("line_id").alias(x), F.col("line").alias(f"line_{x}"))
         most = F.floor(EDITS * F.greatest(F.length("line_a"), F.length("line_b"))).cast("int")
         both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("most", most)
         return both.filter(F.expr("levenshtein(line_a, line_b, most) >= 0")).select("a", "b")
 
-    grouped = small_side(stored(binned_groups(shared, estimated, confirmed).toDF("line_id", "group"), "line-groups"))
+    grouped = small_side(stored(binned_groups(shared, estimated, confirmed, remaining).toDF("line_id", "group"), "line-groups"))
     repeated = lines.join(grouped, "line_id", "left").filter("n > 1 or group is not null").select("digest", F.coalesce("group", "line_id").alias("group"))
     found = places.join(small_side(stored(repeated, "repeated-lines")), "digest").select("group", "id", "at")
     kept = small_side(stored(found.groupBy("group").agg(F.min(F.struct("id", "at")).alias("kept")), "kept-lines"))

@@ -36,8 +36,10 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_similar_lines_are_linked_through_their_bins(spark):
-    """Long lines that differ in one letter: those whose fingerprints are close are dropped."""
+@pytest.mark.parametrize("small_bin", [1, 64])
+def test_similar_lines_are_linked_through_their_bins(spark, monkeypatch, small_bin):
+    """Long lines that differ in one letter: those whose fingerprints are close are dropped, in bins of any size."""
+    monkeypatch.setattr(line_dedup, "SMALL_BIN", small_bin)
     rng = random.Random(2)
     base = [f"w{rng.randrange(10**6)}x" for _ in range(200)]
     texts = [" ".join(base[:k] + [base[k] + "y"] + base[k + 1 :]) for k in range(40)]
