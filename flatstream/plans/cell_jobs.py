@@ -14,6 +14,8 @@ from flatstream.sources import tables
 UTC = dt.timezone.utc
 SNAPSHOT_BUCKETS = 16
 CELL = ce.CELL
+SNAPSHOT_SCHEMA = ("row_key string, family string, qualifier string, cell_value string, cell_version bigint, put_seq bigint, "
+                   "table_name string, key_bucket int")
 DOCUMENT_SCHEMA = ("table_name string, row_key string, "
                    "cells array<struct<family:string, qualifier:string, cell_value:string, changed:boolean>>, synced string")
 
@@ -26,14 +28,16 @@ def _puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "cell_puts")
 
 
-def write_snapshot(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_snapshot(cells: DataFrame, path: str, mode: str = "overwrite", buckets: int = SNAPSHOT_BUCKETS) -> None:
     """Writes cells partitioned by table and a bucket of the row key.
 
-    With dynamic partition overwrite only the partitions present in
-    ``cells`` are replaced.
+    The cells of a partition are brought together first, so that it gets few
+    files; a large one is split over several tasks. With dynamic partition
+    overwrite only the partitions present in ``cells`` are replaced.
     """
     (
-        cells.withColumn("key_bucket", ce.key_bucket(F.col("row_key"), SNAPSHOT_BUCKETS))
+        cells.withColumn("key_bucket", ce.key_bucket(F.col("row_key"), buckets))
+        .hint("rebalance", "table_name", "key_bucket")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("table_name", "key_bucket")
@@ -41,8 +45,30 @@ def write_snapshot(cells: DataFrame, path: str, mode: str = "overwrite") -> None
     )
 
 
+def snapshot_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The stored snapshot with its bucket; table names stay text, whatever they look like."""
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CELL, "cell_value", "cell_version")
+    return snapshot_rows(spark, path).select(*CELL, "cell_value", "cell_version")
+
+
+def merge_snapshot(spark: SparkSession, puts: DataFrame, path: str, buckets: int = SNAPSHOT_BUCKETS) -> None:
+    """Upserts ``puts`` into the snapshot at ``path``, which was written with as many ``buckets``.
+
+    Only the partitions (table and key bucket) that the puts touch are read,
+    merged and rewritten; the rest stay as they are.
+    """
+    delta = ce.current_cells(puts, keep_seq=True).withColumn("key_bucket", ce.key_bucket(F.col("row_key"), buckets))
+    touched = delta.select("table_name", "key_bucket").distinct()
+    old = snapshot_rows(spark, path).join(touched, ["table_name", "key_bucket"], "left_semi")
+    merged = ce.current_cells(old.unionByName(delta).drop("key_bucket"), keep_seq=True)
+    # The merged partitions are staged first: a job may not overwrite the
+    # files it is still reading.
+    staged = run_dir(spark, "cell_snapshot_stage")
+    write_snapshot(merged, staged, buckets=buckets)
+    write_snapshot(snapshot_rows(spark, staged).drop("key_bucket"), path, buckets=buckets)
 
 
 def cell_snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,26 +85,11 @@ def cell_latest_view(spark: SparkSession, data_dir: str, instant: str = "2026-05
 
 
 def cell_snapshot_merge(spark: SparkSession, data_dir: str, cut: str = "2026-05-08T00:00:00") -> DataFrame:
-    """Upserts puts arrived from ``cut`` on into the snapshot of the puts before it.
-
-    Only the snapshot partitions (table and key bucket) that new puts touch
-    are read, merged and rewritten; the rest stay as they are.
-    """
+    """Upserts puts arrived from ``cut`` on into the snapshot of the puts before it."""
     puts = _puts(spark, data_dir)
     path = run_dir(spark, "cell_snapshot_merge")
-    base = ce.current_cells(puts.filter(F.col("written_at") < _instant(cut)), keep_seq=True)
-    write_snapshot(base, path)
-    delta = ce.current_cells(puts.filter(F.col("written_at") >= _instant(cut)), keep_seq=True).withColumn(
-        "key_bucket", ce.key_bucket(F.col("row_key"), SNAPSHOT_BUCKETS)
-    )
-    touched = delta.select("table_name", "key_bucket").distinct()
-    old = spark.read.parquet(path).join(touched, ["table_name", "key_bucket"], "left_semi")
-    merged = ce.current_cells(old.unionByName(delta).drop("key_bucket"), keep_seq=True)
-    # The merged partitions are staged first: a job may not overwrite the
-    # files it is still reading.
-    staged = run_dir(spark, "cell_snapshot_stage")
-    write_snapshot(merged, staged)
-    write_snapshot(spark.read.parquet(staged).select(*CELL, "cell_value", "cell_version", "put_seq"), path)
+    write_snapshot(ce.current_cells(puts.filter(F.col("written_at") < _instant(cut)), keep_seq=True), path)
+    merge_snapshot(spark, puts.filter(F.col("written_at") >= _instant(cut)), path)
     return read_snapshot(spark, path)
 
 
