@@ -181,29 +181,23 @@ def latest_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group is behind the end of every partition it has committed on.
 
-    Records are reduced to one row per (topic, partition, offset) and joined
-    to the commits, which are one row per group and partition.
+    The committed offsets of a partition cut it into gaps. Records are counted
+    once per gap, whatever the number of groups; a group is behind by the gaps
+    from its own offset on.
     """
+    part = ["topic", "kafka_partition"]
     commits = _latest_commits(spark, data_dir)
-    offsets = records(spark, data_dir, columns=("topic", "kafka_partition", "kafka_offset"))
-    ends = offsets.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("end_offset"))
-    behind = (
-        offsets.join(commits.select("group_id", "topic", "kafka_partition", "committed_offset"),
-                     ["topic", "kafka_partition"])
-        .filter(F.col("kafka_offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "kafka_partition")
-        .agg(F.count(F.lit(1)).alias("behind"))
-    )
-    return (
-        commits.join(ends, ["topic", "kafka_partition"], "left")
-        .join(behind, ["group_id", "topic", "kafka_partition"], "left")
-        .select(
-            "group_id", "topic", "kafka_partition", "committed_offset",
-            F.coalesce("end_offset", F.lit(0)).cast("long").alias("end_offset"),
-            F.greatest(F.coalesce("end_offset", F.lit(0)) - F.col("committed_offset"), F.lit(0)).cast("long").alias("lag"),
-            F.coalesce("behind", F.lit(0)).cast("long").alias("behind"),
-        )
-    )
+    cuts = commits.groupBy(*part).agg(F.array_sort(F.collect_set("committed_offset")).alias("cuts"))
+    offsets = records(spark, data_dir, columns=(*part, "kafka_offset"))
+    passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("kafka_offset")))
+    gaps = offsets.join(cuts, part).groupBy(*part, passed.alias("passed")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("kafka_offset").alias("last"))
+    own = commits.join(cuts, part).withColumn("place", F.array_position("cuts", F.col("committed_offset")))
+    end = F.coalesce(F.max("last") + 1, F.lit(0)).cast("long")
+    return own.join(gaps, part, "left").groupBy("group_id", *part, "committed_offset").agg(
+        end.alias("end_offset"),
+        F.greatest(end - F.col("committed_offset"), F.lit(0)).cast("long").alias("lag"),
+        F.coalesce(F.sum(F.when(F.col("passed") >= F.col("place"), F.col("n"))), F.lit(0)).cast("long").alias("behind"))
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, group: str = "ingest-main") -> DataFrame:
