@@ -146,6 +146,16 @@ def test_draws(docs, texts):
     assert mixed.columns == docs.columns and {r.doc_id for r in mixed.collect()} == {r.doc_id for r in got if r.kept}
 
 
+@pytest.mark.parametrize("rare", [("a", None), ("a", "it"), ("tiny", "en")])
+def test_one_rare_value_does_not_empty_the_mixture(spark, rare):
+    """Invented texts: 2,000 of two sources and four languages, and one of a source or language of its own."""
+    rows = [(i, "word " * 50, "ab"[i % 5 == 0], ["en", "en", "de", "fr", "en", "es", "en"][i % 7]) for i in range(2000)] + [(2000, "word " * 50, *rare)]
+    got = mixing.draws(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).collect()
+    drawn = sum(r.probability * r.n_tokens for r in got)
+    assert drawn >= 0.499 * sum(r.n_tokens for r in got)
+    assert sum(r.probability * r.n_tokens for r in got if r.lang == "en") == pytest.approx(0.55 / 0.95 * drawn, rel=0.01)
+
+
 def test_empty_tables(docs, spark):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     for found in (exact_dedup.copies(none), near_dedup.near_groups(none), quality_rules.judge(none, labels), mixing.draws(none)):
