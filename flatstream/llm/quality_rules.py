@@ -5,9 +5,11 @@ Each document gets a few measures that grow as a text gets worse. Per stratum
 half gives the shape: the value that one good document in a hundred exceeds,
 for each measure. The second half tests multiples of that shape: a multiple
 is safe if its share of rejected good documents is below the permitted risk,
-by an exact binomial test. All tests of all strata share one error budget
-(Bonferroni). The strictest safe multiple applies; without one, the
-stratum has too few labels and these rules reject nothing there.
+by an exact binomial test. The multiples are tested from the loosest to the
+strictest, up to the first failure, so that each test may use the whole error
+budget of its stratum; the strata share one budget (Bonferroni). The strictest
+safe multiple applies; without one, the stratum has too few labels and these
+rules reject nothing there.
 
 Everything is a Spark expression; texts are read once and never shuffled.
 """
@@ -98,7 +100,8 @@ def safe_cutoffs(measures: DataFrame, labels: DataFrame, id_col: str, risk: floa
     tests = labelled.filter("half = 1").join(shape, "stratum").groupBy("stratum").agg(
         F.count(F.lit(1)).alias("n"), *(F.count_if(worst > x).alias(f"rejected_{i}") for i, x in enumerate(MULTIPLES)),
         *(F.first(f"{m}_limit").alias(f"{m}_limit") for m in MEASURES))
-    per_test = F.lit(error / len(MULTIPLES)) / F.lit(max(1, shape.count()))
+    # A stricter multiple rejects no fewer documents, so all looser ones than a safe one are safe: the first found is where the tests stop.
+    per_test = F.lit(error / max(1, shape.count()))
     tests = tests.withColumn("multiple", F.coalesce(*(
         F.when(at_most(F.col(f"rejected_{i}"), F.col("n"), risk) <= per_test, F.lit(x)) for i, x in enumerate(MULTIPLES))))
     return tests.filter("multiple is not null").select("stratum", *(

@@ -123,6 +123,15 @@ def test_cutoffs_reject_spam_and_keep_good_texts(spark):
     assert len([i for i in kept if i < 3000]) > 2900 and not [i for i in kept if i >= 3000]
 
 
+def test_small_strata_get_cutoffs(spark):
+    """Invented texts: in each of four languages, 520 plain ones that count as good, and 20 full of symbols."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{rng.randrange(9999)}{'' if i < 2080 else '$$$'}" for _ in range(60)), ["en", "de", "fr", "es"][i % 4]) for i in range(2160)]
+    labels = spark.createDataFrame([(i, int(i < 2080)) for i in range(2160)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).filter("kept").collect()}
+    assert kept == set(range(2080))
+
+
 def test_raking_meets_all_shares(spark, docs, texts):
     rng = random.Random(6)
     cells = spark.createDataFrame([(s, t, rng.randrange(1, 1000)) for s in ["a", "b", "c", None] for t in "xyz"], "s string, t string, tokens long")
