@@ -66,9 +66,10 @@ def line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_labels(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labels of pages: those of the documents that open with the page's title.
 
+    A title is the first line of a text, or the first 60 characters of a longer one.
     A page is bad if most labelled documents with that opening are poor or toxic.
     """
-    opening = F.substring(F.coalesce("text", F.lit("")), 1, 60)
+    opening = F.substring(F.substring_index(F.coalesce("text", F.lit("")), "\n", 1), 1, 60)
     bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
     known = docs.select("doc_id", opening.alias("title")).join(labels, "doc_id").groupBy("title").agg(F.avg(bad.cast("int")).alias("share"))
     title = F.regexp_extract("html", "(?s)<title>(.*?)</title>", 1)

@@ -9,7 +9,7 @@ from collections import Counter
 from math import log10
 
 import pytest
-from flatstream.llm import lattice_lm, licences, line_dedup, url_filter, warc
+from flatstream.llm import jobs, lattice_lm, licences, line_dedup, url_filter, warc
 from flatstream.plans.common import run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -115,6 +115,14 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), labels).count() == 0
 
 
+def test_page_labels_come_from_first_lines(spark):
+    """Invented texts: one with a short first line, one with a long one."""
+    docs = spark.createDataFrame([(1, "Short & first\nand more text below it"), (2, "long " * 30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0, 0), (2, 1, 0)], "doc_id long, quality int, toxic int")
+    pages = spark.createDataFrame([(7, "<title>Short &amp; first</title>"), (8, f"<title>{'long ' * 12}</title>"), (9, "<title>Other</title>")], "page_id long, html string")
+    assert {tuple(r) for r in jobs.page_labels(pages, docs, labels).collect()} == {(7, True), (8, False)}
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 200
     html = [None, "", "short", "short", long, long, "x\r\n\r\nWARC/1.1\r\n" * 100, *(f"page {i} " * 300 for i in range(40)), long]
