@@ -180,7 +180,7 @@ def route_report(spark: SparkSession, ws: Workspace, plan: list[rt.Destination])
     kept = spark.createDataFrame(sorted({(d.route_no, d.topic, f"route{d.route_no}") for d in plan}),
                                  "route_no int, topic string, writer string")
     count = F.count(F.lit(1))
-    parts = [SeenRecords(f"{ws.checkpoint(r.writer)}_seen").all(spark).agg(count.alias("records")).withColumn("writer", F.lit(r.writer))
+    parts = [SeenRecords(f"{ws.checkpoint(r.writer)}_seen").count(spark).withColumn("writer", F.lit(r.writer))
              for r in kept.collect()]
     report = kept.join(reduce(DataFrame.unionByName, parts), "writer")
     if sk.has_data(spark, ws.rejects):
