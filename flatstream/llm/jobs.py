@@ -18,6 +18,7 @@ from flatstream.llm import (
     mixing,
     near_dedup,
     piece_bpe,
+    quality_model,
     quality_rules,
     url_filter,
     warc,
@@ -98,3 +99,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as the archives written from the table have it."""
     folder = run_dir(spark, "archives")
     return warc.read_pages(spark, warc.write_pages(table(spark, data_dir, "pages"), folder), folder)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, as the labels of other documents mark it."""
+    return quality_model.score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
