@@ -17,6 +17,7 @@ from flatstream.llm import (
     line_dedup,
     mixing,
     near_dedup,
+    phrases,
     piece_bpe,
     quality_model,
     quality_rules,
@@ -104,3 +105,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is of good quality, as the labels of other documents mark it."""
     return quality_model.score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
