@@ -21,6 +21,7 @@ from flatstream.llm import (
     piece_bpe,
     quality_model,
     quality_rules,
+    turn_tree,
     url_filter,
     warc,
 )
@@ -110,3 +111,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language that hold together best."""
     return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def conversation_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of openings that conversations share."""
+    return turn_tree.opening_tree(table(spark, data_dir, "conversations"))
