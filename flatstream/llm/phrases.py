@@ -14,6 +14,7 @@ phrases than cells the scans spare less work, but find the same.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 from zlib import crc32
@@ -34,7 +35,7 @@ TOP = 2000
 SHARDS = 3
 CELLS = 1 << 24
 #: Words that a task counts at once.
-AT_ONCE = 2_000_000
+AT_ONCE = 1_000_000
 
 GAP = b"\xff"  # stands for a sentence mark; no UTF-8 text holds this byte
 LETTERS = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + GAP * 10))
@@ -106,26 +107,40 @@ def scan_batches(reached, step: int, at_once: int):
     return work
 
 
-def text_batches(frequent, at_once: int):
-    """Texts and counts of the phrases whose cell is frequent; the empty phrase counts all words."""
-    def count(langs: list[str], words: list[bytes], codes: np.ndarray, lang_at: np.ndarray) -> Iterator[pa.RecordBatch]:
-        cells = frequent.value
+class Found:
+    """Counts of the phrases that one task has found, each with its language and text once."""
+
+    def __init__(self) -> None:
+        self.n: dict[int, int] = {}
+        self.texts: dict[int, tuple[str, bytes]] = {}
+        self.words: Counter[str] = Counter()
+
+    def add(self, cells: np.ndarray, langs: list[str], words: list[bytes], codes: np.ndarray, lang_at: np.ndarray) -> None:
         for size, hashes, whole in phrases_in(codes):
             if size == 1:
-                n = np.bincount(lang_at[whole], minlength=len(langs))
-                yield counts(langs, [b""] * len(langs), [0] * len(langs), n)
+                self.words.update(dict(zip(langs, np.bincount(lang_at[whole], minlength=len(langs)).tolist())))
             at = np.flatnonzero(whole)
             at = at[cells[cell(hashes[at], len(cells))]]
-            _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-            at = at[first].tolist()
-            yield counts([langs[i] for i in lang_at[at]] if at else [], [b" ".join(words[i:i + size]) for i in at], [size] * len(at), n)
+            found, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+            for key, more, i in zip(found.tolist(), n.tolist(), at[first].tolist()):
+                known = self.n.get(key)
+                if known is None:
+                    self.texts[key] = langs[lang_at[i]], b" ".join(words[i:i + size])
+                    self.n[key] = more
+                else:
+                    self.n[key] = known + more
+
+    def batch(self) -> pa.RecordBatch:
+        """All counts so far; the empty phrase has that of all words."""
+        langs, phrases = zip(*((lang, b"") for lang in self.words), *self.texts.values())
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array([*self.words.values(), *self.n.values()], pa.int64())],
+                                          names=["lang", "phrase", "n"])
 
-    def counts(langs: list[str], phrases: list[bytes], sizes: list[int], n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array(sizes, pa.int32()), pa.array(n, pa.int64())],
-                                          names=["lang", "phrase", "size", "n"])
 
+def text_batches(frequent, at_once: int):
+    """Texts and counts of the phrases whose cell is frequent."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs, words, codes, lang_at = {}, [], [], []
+        found, langs, words, codes, lang_at = Found(), {}, [], [], []
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 own = words_of(text.as_py())
@@ -133,10 +148,15 @@ def text_batches(frequent, at_once: int):
                 codes.append(codes_of(lang, own))
                 lang_at.append(np.full(len(own), langs.setdefault(lang, len(langs)), np.int32))
                 if len(words) >= at_once:
-                    yield from count(list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
+                    found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
                     langs, words, codes, lang_at = {}, [], [], []
+                    if len(found.n) >= at_once:
+                        yield found.batch()
+                        found = Found()
         if words:
-            yield from count(list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
+            found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
+        if found.words:
+            yield found.batch()
     return work
 
 
@@ -192,8 +212,9 @@ def added(counts: DataFrame | None, new: DataFrame, step: int) -> DataFrame:
 def phrase_counts(texts: DataFrame, cells: int = CELLS, at_once: int = AT_ONCE) -> DataFrame:
     """Exact counts of all phrases of one to ``LONGEST`` words found ``FREQUENT`` times, and of all words as phrase ''."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent_cells(texts, cells, at_once))
-    found = texts.mapInArrow(text_batches(shared, at_once), "lang string, phrase binary, size int, n bigint")
-    found = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(text_batches(shared, at_once), "lang string, phrase binary, n bigint")
+    found = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+    found = found.withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1))
     return stored(found.filter((F.col("n") >= FREQUENT) | (F.col("size") == 0)), "phrases")
 
 
