@@ -45,6 +45,26 @@ NODE_TYPE = (
 # fraction part, such as 30.0.
 _BIG_INTEGER = r"^DECIMAL\\((19|[23][0-9]),0\\)$"
 
+# Numbers are parsed as strings that begin with this mark, so that they keep
+# their text. It is U+FFFF, which is no character and occurs in no text.
+MARK = "\uffff"
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?=\s*+(?:[,\]}]|$))"
+
+
+def with_marked_numbers(text: Column) -> Column:
+    """JSON text with every number outside strings as a marked string.
+
+    A number that JSON doesn't allow stays as it is, and so does all that follows it:
+    the parser refuses such texts.
+    """
+    before = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    return F.regexp_replace(text, f"{before}({_NUMBER})", f'$1"{MARK}$2"')
+
+
+def written_text(x: str) -> str:
+    """SQL for the text of a scalar read from a message with marked numbers."""
+    return f"transform(array({x}), tx -> IF(startswith(tx, '{MARK}'), substr(tx, 2), tx))[0]"
+
 
 def float_text(x: str) -> str:
     """SQL turning a double's Java text into JSON text as Python writes it.
@@ -174,28 +194,16 @@ def _expand_step(nodes: str, with_text: bool, with_types: bool = False, with_val
     )
     obj_mark = _node("z.x.n", "z.x.p", "z.x.q", OBJECT, l="size(z.m)", j="z.x.j")
     arr_mark = _node("z.x.n", "z.x.p", "z.x.q", ARRAY, l="size(z.a)", j="z.x.j")
-    # The scalar branch binds the value's type name once with a one-element
-    # transform, so schema_of_variant runs only for scalars.
-    as_double = float_text("CAST(try_variant_get(z.x.v, '$', 'double') AS STRING)")
-    text_of = (
-        "CASE WHEN (sch RLIKE '^DECIMAL' AND NOT sch RLIKE '" + _BIG_INTEGER + "') OR sch = 'DOUBLE' "
-        f"THEN {as_double} "
-        "ELSE try_variant_get(z.x.v, '$', 'string') END"
-    )
-    text = "tx"
-    kind = (
-        "CASE WHEN sch = 'STRING' THEN 'string' WHEN sch = 'BOOLEAN' THEN 'boolean' "
-        "WHEN sch IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') "
-        "OR sch RLIKE '" + _BIG_INTEGER + "' THEN 'integer' ELSE 'fraction' END"
-    )
-    scalar_json = f"IF(sch = 'STRING', to_json(z.x.v), {text})" if with_text else "NULL"
+    # Numbers are marked strings; only true and false are no strings by now.
+    kind = (f"CASE WHEN startswith(tx, '{MARK}') THEN IF(tx RLIKE '[.eE]', 'fraction', 'integer') "
+            "WHEN tx IN ('true', 'false') AND schema_of_variant(z.x.v) = 'BOOLEAN' THEN 'boolean' ELSE 'string' END")
+    text = f"IF(startswith(tx, '{MARK}'), substr(tx, 2), tx)"
+    scalar_json = f"IF(startswith(tx, '{MARK}'), substr(tx, 2), to_json(z.x.v))" if with_text else "NULL"
     scalar = _node("z.x.n", "z.x.p", "z.x.q", SCALAR, s=text, y=kind, j=scalar_json)
     null_leaf = _node("z.x.n", "z.x.p", "z.x.q", NULL, j="'null'" if with_text else "NULL")
     if with_values:
-        leaf = (
-            f"transform(array(schema_of_variant(z.x.v)), sch -> "
-            f"IF(sch = 'VOID', {null_leaf}, transform(array({text_of}), tx -> {scalar})[0]))"
-        )
+        leaf = (f"IF(is_variant_null(z.x.v), array({null_leaf}), "
+                f"transform(array(try_variant_get(z.x.v, '$', 'string')), tx -> {scalar}))")
     else:
         # Structure only: a scalar's kind and text are not read.
         bare = _node("z.x.n", "z.x.p", "z.x.q", SCALAR)
@@ -210,11 +218,6 @@ def _expand_step(nodes: str, with_text: bool, with_types: bool = False, with_val
     )
 
 
-def expand_steps(depth: int) -> int:
-    """Steps needed to unfold documents whose containers nest ``depth`` deep."""
-    return max(depth, 0) + 1
-
-
 def step_expression(nodes: str, with_text: bool = False, with_types: bool = False,
                     with_values: bool = True) -> str:
     """Expand an array of pending nodes by one level (children come out pending).
@@ -225,71 +228,24 @@ def step_expression(nodes: str, with_text: bool = False, with_types: bool = Fals
     return _expand_step(nodes, with_text, with_types, with_values)
 
 
-def bracket_string(text: Column) -> Column:
-    """Only the brackets of a JSON text, string literals removed first."""
+def nesting(text: Column) -> Column:
+    """How deep the containers of a JSON text are nested, counted over its brackets."""
     no_strings = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
-    return F.regexp_replace(no_strings, r"[^\[\]{}]", "")
-
-
-def running_depth(brackets: Column) -> Column:
-    """Deepest level reached by a running count over a bracket string."""
-    start = F.struct(F.lit(0).alias("d"), F.lit(0).alias("m"))
-
-    def step(acc, ch):
-        delta = F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)
-        depth = acc["d"] + delta
-        return F.struct(depth.alias("d"), F.greatest(acc["m"], depth).alias("m"))
-
-    return F.aggregate(F.split(brackets, ""), start, step)["m"]
-
-
-def row_contexts(arrays: str, elem: str, levels: int) -> str:
-    """Normalized rows of one element as a lexicographically ordered context list.
-
-    ``arrays`` names an array of array-marker nodes, ``elem`` the element
-    number. A context is the index vector of a normalized row. A context
-    holding arrays (markers whose ``q`` equals it) gives ``max(1, longest)``
-    child contexts; one holding none is a finished row. Children replace
-    their parent in place, so the final list is in lexicographic order.
-    """
-    contexts = "array<struct<p:array<int>,d:boolean>>"
-    widths = f"transform(filter({arrays}, a -> a.q = r.p), a -> a.l)"
-    step = (
-        f"flatten(transform(ctx, r -> CASE WHEN r.d THEN array(r) "
-        f"WHEN NOT exists({arrays}, a -> a.q = r.p) THEN array(named_struct('p', r.p, 'd', true)) "
-        f"ELSE transform(sequence(0, greatest(1, array_max({widths})) - 1), "
-        f"i -> named_struct('p', concat(r.p, array(i)), 'd', false)) END))"
-    )
-    start = f"CAST(array(named_struct('p', array({elem}), 'd', false)) AS {contexts})"
-    return f"aggregate(sequence(0, {levels}), {start}, (ctx, k) -> CAST({step} AS {contexts}))"
+    brackets = F.split(F.regexp_replace(no_strings, r"[^\[\]{}]++", ""), "")
+    opened = lambda at, b: at["now"] + F.when(b.isin("{", "["), 1).when(b.isin("}", "]"), -1).otherwise(0)
+    count = lambda at, b: F.struct(opened(at, b).alias("now"), F.greatest(at["most"], at["now"] + 1).alias("most"))
+    return F.aggregate(brackets, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), count)["most"]
 
 
 _SURROGATE_PAIR = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
 
-# A number the JSON writer put in Java's exponent layout, such as 1.0E7 or
-# 4.9E-324, standing on its own (not part of a longer number).
-_JAVA_EXPONENT = r"(?<![0-9.eE+-])-?[0-9]+\\.[0-9]+E-?[0-9]+(?![0-9])"
-
-
-def _python_numbers(col: str) -> str:
-    """SQL rewriting exponent-layout numbers in JSON text ``col`` as Python writes them."""
-    token_re = "concat('(?<![0-9.eE+-])', replace(tok, '.', '\\\\.'), '(?![0-9])')"
-    return (
-        f"CASE WHEN instr({col}, 'E') > 0 THEN aggregate(array_distinct(regexp_extract_all({col}, "
-        f"'{_JAVA_EXPONENT}', 0)), {col}, (acc, tok) -> regexp_replace(acc, {token_re}, "
-        f"{float_text('tok')})) ELSE {col} END"
-    )
-
-
 def json_text(col: str) -> Column:
     """Compact JSON text of column ``col`` written as the message would be.
 
-    The JSON writer escapes characters beyond the Basic Multilingual Plane as
-    UTF-16 surrogate pairs (``\\uD83D\\uDE42``) and writes some doubles in
-    exponent layout (``1.0E7``); pairs are decoded back into their
-    characters and such numbers are rewritten in the layout Python uses.
+    Marked numbers become numbers again. The JSON writer escapes characters beyond the
+    Basic Multilingual Plane as UTF-16 surrogate pairs (``\\uD83D\\uDE42``); they are decoded back.
     """
-    text = F.expr(_python_numbers(col))
+    text = F.regexp_replace(F.expr(col), f'"{MARK}([^"]*+)"', "$1")
     pairs = F.array_distinct(F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), 0))
 
     def put_back(acc, m):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatstream.functions import json_walk as jw
+from flatstream.functions import row_walk as rw
 
 COORDS = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -22,18 +23,29 @@ def trimmed(col: Column) -> Column:
     return F.regexp_replace(col, rf"^{_SPACE}+|{_SPACE}+$", "")
 
 
-def json_document(text: Column) -> Column:
+def json_document(text: Column, as_written: bool = False) -> Column:
     """The text as VARIANT if it is one JSON value and nothing else, else null.
 
-    The parser stops at the end of the first value. Inside an array and inside an
-    object, anything that follows the value is an error for one of the two. A
-    repeated key keeps its last value.
+    A repeated key keeps its last value. With ``as_written``, numbers have been marked
+    (see :func:`json_walk.with_marked_numbers`).
+    """
+    return only_value(value_and_end(text, as_written))
+
+
+def value_and_end(text: Column, as_written: bool = False) -> Column:
+    """The text parsed as the first of two elements.
+
+    The parser stops at the end of the first value. With anything after the text's own value,
+    the second element is missing or broken.
     """
     SparkSession.getActiveSession().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    signed = F.when(text.rlike(r"-0\.0+(?![0-9eE])"), with_negative_zeros(text)).otherwise(text)
-    listed = F.try_parse_json(F.concat(F.lit("["), signed, F.lit("]")))
-    elements = F.try_variant_get(listed, "$", "array<variant>")
-    alone = F.try_parse_json(F.concat(F.lit('{"x":'), signed, F.lit("}"))).isNotNull() & (F.size(elements) == 1)
+    signed = text if as_written else F.when(text.rlike(r"-0\.0+(?![0-9eE])"), with_negative_zeros(text)).otherwise(text)
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), signed, F.lit(f',"{jw.MARK}"]'))), "$", "array<variant>")
+
+
+def only_value(elements: Column) -> Column:
+    """The first of two elements, null if the second one is not the expected end."""
+    alone = (F.size(elements) == 2) & (F.try_variant_get(F.get(elements, F.lit(1)), "$", "string") == jw.MARK)
     return F.when(alone, F.get(elements, F.lit(0)))
 
 
@@ -53,25 +65,28 @@ def drop_copies(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(COORDS)
 
 
-def parse(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
+def parse(records: DataFrame, value_col: str = "msg_value", as_written: bool = False) -> DataFrame:
     """Parse each record's text and say why it cannot be used, if it cannot.
 
     Adds ``_text`` (trimmed text), ``_elems`` (array of the message objects:
     one for an object, one per element for an array of objects) and
     ``_reason`` (null for a usable record, else ``null_value``, ``blank``,
-    ``bad_json`` or ``not_object``).
+    ``bad_json`` or ``not_object``). With ``as_written``, numbers are marked
+    strings in all of them, so that they keep their text.
     """
     text = trimmed(F.col(value_col))
-    doc = json_document(F.col("_text"))
+    if as_written:
+        text = jw.with_marked_numbers(text)
     as_array = F.expr("try_variant_get(_doc, '$', 'array<variant>')")
-    is_object = F.expr("try_variant_get(_doc, '$', 'map<string,variant>') IS NOT NULL")
+    is_object = F.col("_doc").isNotNull() & F.col("_text").startswith("{")
     all_objects = F.forall(
         F.col("_arr"),
         lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull(),
     )
     out = (
         records.withColumn("_text", text)
-        .withColumn("_doc", doc)
+        .withColumn("_parsed", value_and_end(F.col("_text"), as_written))
+        .withColumn("_doc", only_value(F.col("_parsed")))
         .withColumn("_arr", F.when(~is_object, as_array))
         .withColumn(
             "_reason",
@@ -87,7 +102,7 @@ def parse(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
             F.when(F.col("_reason").isNull(), F.when(is_object, F.array("_doc")).otherwise(F.col("_arr"))),
         )
     )
-    return out.drop("_doc", "_arr")
+    return out.drop("_parsed", "_doc", "_arr")
 
 
 def element_texts(text_col: str = "_text") -> Column:
@@ -97,26 +112,16 @@ def element_texts(text_col: str = "_text") -> Column:
     ).otherwise(F.array(F.col(text_col)))
 
 
-def max_depth(records: DataFrame, value_col: str = "msg_value") -> int:
-    """Deepest container nesting over all records that parse (a small aggregate job)."""
-    depth = jw.running_depth(jw.bracket_string(F.col(value_col)))
-    found = records.select(depth.alias("d"), F.col(value_col).alias("text"))
-    # Only deep texts are worth a parse here: a shallow one that is broken costs no extra steps.
-    broken = (F.col("d") > 12) & F.try_parse_json("text").isNull()
-    row = found.select(F.max(F.when(~broken, F.col("d"))).alias("d")).first()
-    return int(row["d"] or 0) if row else 0
-
-
-def walk(parsed: DataFrame, depth: int, with_text: bool = False, with_types: bool = False,
+def walk(parsed: DataFrame, with_text: bool = False, with_types: bool = False,
          with_values: bool = True) -> DataFrame:
-    """Unfold every usable record into ``_nodes`` (see :mod:`json_walk`)."""
+    """Unfold every usable record, parsed as written, into ``_nodes`` (see :mod:`json_walk`)."""
     texts = "_etexts" if with_text else None
     out = parsed
     if with_text:
         out = out.withColumn("_etexts", element_texts())
     # Only the pending frontier is expanded at each step; finished nodes are set
-    # aside. The steps are a loop inside one expression, so that the plan has the
-    # same size for any depth.
+    # aside. The steps are a loop inside one expression, which each record leaves
+    # when it has nothing pending.
     nodes = f"array<{jw.NODE_TYPE}>"
     start = f"named_struct('todo', CAST({jw.root_nodes('_elems', texts, with_types)} AS {nodes}), 'done', CAST(array() AS {nodes}))"
     step = jw.step_expression("acc.todo", with_text, with_types, with_values)
@@ -124,11 +129,12 @@ def walk(parsed: DataFrame, depth: int, with_text: bool = False, with_types: boo
         f"transform(array({step}), x -> named_struct('todo', CAST(filter(x, n -> n.c = {jw.PENDING}) AS {nodes}), "
         f"'done', CAST(concat(acc.done, filter(x, n -> n.c <> {jw.PENDING})) AS {nodes})))[0]"
     )
-    loop = f"aggregate(sequence(1, {jw.expand_steps(depth)}), {start}, (acc, k) -> {split}, acc -> acc.done)"
+    out = out.withColumn("_steps", F.when(F.col("_elems").isNotNull(), jw.nesting(F.col("_text"))))
+    loop = f"aggregate(sequence(0, _steps), {start}, (acc, k) -> IF(size(acc.todo) = 0, acc, {split}), acc -> acc.done)"
     out = out.withColumn("_nodes", F.expr(f"IF(_elems IS NULL, NULL, {loop})"))
     if with_text:
         out = out.drop("_etexts")
-    return out
+    return out.drop("_steps")
 
 
 def collision_pairs() -> Column:
@@ -171,16 +177,14 @@ def with_collisions(walked: DataFrame) -> DataFrame:
 
 
 def prepared(records: DataFrame, value_col: str = "msg_value", with_text: bool = False,
-             depth: int | None = None, with_values: bool = True) -> DataFrame:
+             with_types: bool = False, with_values: bool = True) -> DataFrame:
     """Parse, check and unfold records; unusable ones keep ``_reason`` set.
 
     ``_reason`` becomes ``name_collision`` for records whose element has two
     leaves whose flat names are equal ignoring case.
     """
-    if depth is None:
-        depth = max_depth(records, value_col)
-    parsed = parse(records, value_col)
-    walked = with_collisions(walk(parsed, depth, with_text, with_values=with_values))
+    parsed = parse(records, value_col, as_written=True)
+    walked = with_collisions(walk(parsed, with_text, with_types, with_values))
     return walked.withColumn(
         "_reason",
         F.when(F.col("_reason").isNull() & F.col("_collides"), F.lit("name_collision")).otherwise(
@@ -189,60 +193,35 @@ def prepared(records: DataFrame, value_col: str = "msg_value", with_text: bool =
     )
 
 
-def rows(walked: DataFrame, depth: int, max_levels: int | None = None) -> DataFrame:
-    """Normalized rows of usable records, still one Spark row per record.
+def rows(records: DataFrame, value_col: str = "msg_value", max_levels: int | None = None, with_values: bool = True) -> DataFrame:
+    """Records with their normalized rows, still one Spark row per record.
 
-    Adds ``_rows``: ``array<struct<elem, row_no, pos, leaves>>`` where ``pos``
-    holds one position per exploded level and ``leaves`` the nodes (scalars,
-    nulls, whole-JSON leaves) that belong to the row: those whose index
-    vector is a prefix of the row's. Unusable records get an empty list.
+    Adds ``_reason`` (as :func:`prepared` does) and ``_rows``: ``array<struct<elem, row_no,
+    pos, leaves>>``, where ``pos`` holds one position per exploded level and ``leaves`` the
+    fields of the row (see :mod:`row_walk`). Unusable records get an empty list.
 
     With ``max_levels`` only that many array levels are exploded: an array
-    found deeper becomes one leaf holding its compact JSON text (the walk
-    must then carry text), and what lies inside it is ignored.
-
-    Two plan shapes are avoided on purpose. Conditions on walk results are
-    folded into expressions rather than applied as filters, since a filter
-    would be pushed below the projection that computes the walk and make it
-    run twice. And per-record arrays used inside a lambda are also referenced
-    outside it, so the optimizer keeps them computed once per record instead
-    of inlining them into the per-element lambda.
+    found deeper becomes one leaf holding its compact JSON text.
+
+    Conditions on the rows are folded into expressions rather than applied as filters,
+    since a filter would be pushed below the projection that computes them and make it run twice.
     """
-    if max_levels is None:
-        arrays = F.expr(f"filter(_nodes, x -> x.c = {jw.ARRAY})")
-        leaves = F.expr(f"filter(_nodes, x -> x.c IN ({jw.SCALAR}, {jw.NULL}, {jw.JSON_LEAF}))")
-    else:
-        cut = max_levels + 1
-        arrays = F.expr(f"filter(_nodes, x -> x.c = {jw.ARRAY} AND size(x.q) < {cut})")
-        leaves = F.expr(
-            f"transform(filter(_nodes, x -> (x.c IN ({jw.SCALAR}, {jw.NULL}) AND size(x.q) <= {cut}) "
-            f"OR (x.c = {jw.ARRAY} AND size(x.q) = {cut})), "
-            f"x -> IF(x.c = {jw.ARRAY}, named_struct('n', x.n, 'p', x.p, 'q', x.q, 'c', {jw.JSON_LEAF}, "
-            "'v', x.v, 's', x.j, 'y', x.y, 'l', x.l, 'j', x.j, 't', x.t), x))"
-        )
-    contexts = jw.row_contexts("_arrays", "e", depth)
-    out = (
-        walked.withColumn("_arrays", arrays)
-        .withColumn("_leaves", leaves)
-        .withColumn(
-            "_ctx",
-            F.expr(
-                f"IF(_reason IS NULL AND _arrays IS NOT NULL, "
-                f"transform(sequence(0, size(_elems) - 1), e -> {contexts}), NULL)"
-            ),
-        )
-        .withColumn(
-            "_rows",
-            F.expr(
-                """
-                IF(_ctx IS NULL OR _leaves IS NULL, array(),
-                  flatten(transform(_ctx, (lst, e) -> transform(lst, (r, k) -> named_struct(
-                    'elem', e,
-                    'row_no', k,
-                    'pos', slice(r.p, 2, size(r.p) - 1),
-                    'leaves', filter(_leaves, l -> slice(r.p, 1, size(l.q)) = l.q))))))
-                """
-            ),
-        )
+    out = parse(records, value_col, as_written=True).withColumn("_steps", F.when(F.col("_elems").isNotNull(), jw.nesting(F.col("_text"))))
+    text = "CAST(NULL AS STRING)"
+    if max_levels is not None:
+        out, text = out.withColumn("_etexts", element_texts()), "_etexts[e]"
+    walked = rw.rows_of("x", text, "_steps", with_values, max_levels)
+    out = out.withColumn("_lists", F.expr(f"IF(_elems IS NULL, NULL, transform(_elems, (x, e) -> {walked}))"))
+    # Names collide if an element has more key paths than flat names, ignoring case.
+    collides = F.expr(
+        "exists(_lists, found -> transform(array(flatten(transform(found, r -> r.leaves))), leaves -> "
+        "size(array_distinct(transform(leaves, l -> concat(l.p, '|', l.n)))) > "
+        "size(array_distinct(transform(leaves, l -> lower(l.n)))))[0])"
+    )
+    out = out.withColumn("_reason", F.when(F.col("_reason").isNull() & collides, "name_collision").otherwise(F.col("_reason")))
+    numbered = (
+        "flatten(transform(_lists, (found, e) -> transform(found, (r, k) -> "
+        "named_struct('elem', e, 'row_no', k, 'pos', r.pos, 'leaves', r.leaves))))"
     )
-    return out.drop("_arrays", "_leaves", "_ctx")
+    out = out.withColumn("_rows", F.expr(f"IF(_reason IS NULL AND _lists IS NOT NULL, {numbered}, array())"))
+    return out.drop("_steps", "_lists", "_etexts")

@@ -28,22 +28,17 @@ COORDS = msg.COORDS
 
 
 def normalized(records: DataFrame, value_col: str = "msg_value", max_levels: int | None = None,
-               with_text: bool = False, depth: int | None = None, with_values: bool = True) -> DataFrame:
+               with_values: bool = True) -> DataFrame:
     """Records with their normalized rows in ``_rows`` (one Spark row per record).
 
     Unusable records keep their ``_reason`` and get no rows.
 
     ``max_levels`` limits how many array levels are exploded; arrays below
-    that stay whole as compact JSON text (which needs ``with_text``).
+    that stay whole as compact JSON text.
     ``with_values=False`` skips reading leaf texts when only the rows'
     structure is wanted.
     """
-    if max_levels is not None:
-        with_text = True
-    if depth is None:
-        depth = msg.max_depth(records, value_col)
-    prep = msg.prepared(records, value_col, with_text=with_text, depth=depth, with_values=with_values)
-    return msg.rows(prep, depth, max_levels)
+    return msg.rows(records, value_col, max_levels, with_values)
 
 
 def row_table(normal: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -84,11 +79,11 @@ def leaf_table(rows: DataFrame, keep: list[str] | None = None, include_json: boo
     )
 
 
-def normalize_leaves(records: DataFrame, max_levels: int | None = None, depth: int | None = None) -> DataFrame:
+def normalize_leaves(records: DataFrame, max_levels: int | None = None) -> DataFrame:
     """Records -> (topic, kafka_partition, kafka_offset, elem, row_no, path, value)."""
-    return leaf_table(row_table(normalized(records, max_levels=max_levels, depth=depth)))
+    return leaf_table(row_table(normalized(records, max_levels=max_levels)))
 
 
-def normalize_positions(records: DataFrame, depth: int | None = None) -> DataFrame:
+def normalize_positions(records: DataFrame) -> DataFrame:
     """Records -> one row per normalized row with its ``pos`` vector."""
-    return row_table(normalized(records, depth=depth, with_values=False)).drop("leaves")
+    return row_table(normalized(records, with_values=False)).drop("leaves")

@@ -45,7 +45,7 @@ def top_keys(text: Column) -> Column:
     return F.array_sort(F.map_keys(F.try_variant_get(doc, "$", "map<string,variant>")))
 
 
-def extract_records(payloads: DataFrame, text_col: str = "payload", depth: int | None = None) -> DataFrame:
+def extract_records(payloads: DataFrame, text_col: str = "payload") -> DataFrame:
     """Finds the purchase object at any depth and reads its four 32-bit ids.
 
     The last match wins, ordering matches by key path (key names, then array
@@ -53,10 +53,9 @@ def extract_records(payloads: DataFrame, text_col: str = "payload", depth: int |
     one int column per field; incomplete or out-of-range records are not
     found.
     """
-    if depth is None:
-        depth = msg.max_depth(payloads, text_col)
-    doc = msg.json_document(F.col(text_col))
-    walked = msg.walk(payloads.withColumn("_elems", F.when(doc.isNotNull(), F.array(doc))), depth)
+    marked = payloads.withColumn("_text", jw.with_marked_numbers(F.col(text_col)))
+    doc = msg.json_document(F.col("_text"), as_written=True)
+    walked = msg.walk(marked.withColumn("_elems", F.when(doc.isNotNull(), F.array(doc))))
     match = (
         f"array_max(transform(filter(_nodes, x -> x.c = {jw.OBJECT} AND size(x.p) > 0 "
         f"AND element_at(x.p, -1) = '{RECORD_KEY}'), x -> named_struct('p', x.p, 'q', x.q)))"
@@ -75,4 +74,4 @@ def extract_records(payloads: DataFrame, text_col: str = "payload", depth: int |
     found = F.lit(True)
     for _, dst in PURCHASE_FIELDS:
         found = found & F.col(dst).isNotNull()
-    return out.withColumn("_found", F.coalesce(found, F.lit(False))).drop("_nodes", "_match", "_elems")
+    return out.withColumn("_found", F.coalesce(found, F.lit(False))).drop("_nodes", "_match", "_elems", "_text")

@@ -23,18 +23,18 @@ COORDS = msg.COORDS
 SOURCE = [*COORDS, "record_ts", "elem", "row_no"]
 
 
-def flat_rows(records: DataFrame, depth: int | None = None, keys: list[str] | None = None,
+def flat_rows(records: DataFrame, keys: list[str] | None = None,
               value_col: str = "msg_value") -> tuple[DataFrame, DataFrame]:
     """Normalizes records into flat rows; also returns the rejected records.
 
     ``records`` needs its key columns (by default the topic-log coordinates
     and ``record_ts``) and the message text. Returns ``(rows, rejects)``.
     """
-    rows, rejects, _ = flat_rows_cached(records, depth, keys, value_col, cache=False)
+    rows, rejects, _ = flat_rows_cached(records, keys, value_col, cache=False)
     return rows, rejects
 
 
-def flat_rows_cached(records: DataFrame, depth: int | None = None, keys: list[str] | None = None,
+def flat_rows_cached(records: DataFrame, keys: list[str] | None = None,
                      value_col: str = "msg_value", cache: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Like :func:`flat_rows`, from one normalized frame that is persisted.
 
@@ -42,7 +42,7 @@ def flat_rows_cached(records: DataFrame, depth: int | None = None, keys: list[st
     ``(rows, rejects, normalized)``; the caller unpersists ``normalized``.
     """
     keep = keys if keys is not None else [*COORDS, "record_ts"]
-    normal = nz.normalized(records, value_col=value_col, depth=depth)
+    normal = nz.normalized(records, value_col=value_col)
     normal = normal.select(*keep, value_col, "_reason", "_rows")
     if cache:
         normal = normal.persist()

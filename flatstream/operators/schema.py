@@ -9,7 +9,8 @@ a type string by these rules:
 * an object's fields are the union over messages, sorted by name; objects
   that never hold a field are left out;
 * integers that fit 64 bits are ``bigint``, larger ones ``decimal(n,0)``
-  with ``n`` their digit count; fractions are ``double``, and integers mixed
+  with ``n`` the largest digit count (at least 20 next to ones that fit); integers of
+  over 38 digits count as fractions; fractions are ``double``, and integers mixed
   with fractions too; booleans are ``boolean``, strings ``string``;
 * any other mix, and a field that is only ever null, is ``string``;
 * arrays are ``array<merged element type>``; an always-empty array is
@@ -33,7 +34,7 @@ def type_facts(walked: DataFrame, group: str = "topic") -> DataFrame:
     """Per (group, type path): kinds seen and the widest big integer (in digits)."""
     kind = (
         f"CASE WHEN x.c = {jw.OBJECT} THEN 'object' WHEN x.c = {jw.ARRAY} THEN 'array' "
-        f"WHEN x.c = {jw.NULL} THEN 'null' ELSE x.y END"
+        f"WHEN x.c = {jw.NULL} THEN 'null' WHEN x.y = 'integer' AND length(replace(x.s, '-', '')) > 38 THEN 'fraction' ELSE x.y END"
     )
     digits = (
         "IF(x.y = 'integer' AND try_cast(x.s AS BIGINT) IS NULL, "
@@ -46,7 +47,8 @@ def type_facts(walked: DataFrame, group: str = "topic") -> DataFrame:
     )
     per = walked.select(group, F.explode_outer(facts).alias("_f")).filter(F.col("_f").isNotNull())
     return per.groupBy(group, F.col("_f.t").alias("t"), F.col("_f.kind").alias("kind")).agg(
-        F.max("_f.digits").alias("digits"), F.max(F.col("_f.nonempty").cast("int")).alias("nonempty")
+        F.when((F.min("_f.digits") == 0) & (F.max("_f.digits") > 0), F.greatest(F.max("_f.digits"), F.lit(20)))
+        .otherwise(F.max("_f.digits")).alias("digits"), F.max(F.col("_f.nonempty").cast("int")).alias("nonempty")
     )
 
 
@@ -100,12 +102,7 @@ def infer(records: DataFrame, group: str = "topic", value_col: str = "msg_value"
     With ``keep_collisions=False`` messages whose flat names collide are
     left out, so the schema flattens without clashes.
     """
-    depth = msg.max_depth(records, value_col)
-    parsed = msg.parse(records, value_col)
-    walked = msg.with_collisions(msg.walk(parsed, depth, with_types=True))
-    walked = walked.withColumn(
-        "_reason", F.when(F.col("_reason").isNull() & F.col("_collides"), F.lit("name_collision")).otherwise(F.col("_reason"))
-    )
+    walked = msg.prepared(records, value_col, with_types=True)
     if not keep_collisions:
         walked = walked.withColumn(
             "_reason", F.when(F.col("_reason") == "name_collision", F.lit("dropped")).otherwise(F.col("_reason"))

@@ -22,17 +22,6 @@ def records(spark: SparkSession, data_dir: str, topics=None, exclude=None,
     return msg.drop_copies(df.select(*columns))
 
 
-def records_with_depth(spark: SparkSession, data_dir: str, topics=None, exclude=None,
-                       columns=("topic", "kafka_partition", "kafka_offset", "msg_value")) -> tuple[DataFrame, int]:
-    """Records with copies removed, and the deepest nesting among them.
-
-    The depth is read from the raw scan: copies cannot change a maximum, so
-    this small aggregate job needs no shuffle.
-    """
-    raw = tables.topic_records(spark, data_dir, topics=topics, exclude=exclude).select(*columns)
-    return msg.drop_copies(raw), msg.max_depth(raw)
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` of the session.
 

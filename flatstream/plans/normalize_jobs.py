@@ -14,33 +14,33 @@ from flatstream.functions import json_walk as jw
 from flatstream.operators import flatten as fl
 from flatstream.operators import messages as msg
 from flatstream.operators import normalize as nz
-from flatstream.plans.common import ALL_BUT_PURCHASES, dense_index, records_with_depth, run_dir
+from flatstream.plans.common import ALL_BUT_PURCHASES, dense_index, records, run_dir
 
 COORDS = msg.COORDS
 
 
 def normalize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of every topic but purchases as flat rows, one row per non-null leaf."""
-    rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    return nz.normalize_leaves(rec, depth=depth)
+    rec = records(spark, data_dir, exclude=ALL_BUT_PURCHASES)
+    return nz.normalize_leaves(rec)
 
 
 def normalize_depth_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like normalize_messages, exploding top-level arrays only; deeper arrays stay JSON text."""
-    rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    return nz.normalize_leaves(rec, max_levels=1, depth=depth)
+    rec = records(spark, data_dir, exclude=ALL_BUT_PURCHASES)
+    return nz.normalize_leaves(rec, max_levels=1)
 
 
 def normalize_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per normalized row with the array position taken at every exploded level."""
-    rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    return nz.normalize_positions(rec, depth=depth)
+    rec = records(spark, data_dir, exclude=ALL_BUT_PURCHASES)
+    return nz.normalize_positions(rec)
 
 
 def normalized_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: valid messages, the normalized rows they give, and rejected records."""
-    rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    normal = nz.normalized(rec, depth=depth, with_values=False)
+    rec = records(spark, data_dir, exclude=ALL_BUT_PURCHASES)
+    normal = nz.normalized(rec, with_values=False)
     per_record = normal.select(
         "topic",
         F.when(F.col("_reason").isNull(), F.size("_elems")).otherwise(0).alias("m"),
@@ -65,8 +65,8 @@ def rejected_records(prep: DataFrame) -> DataFrame:
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets aside every record that cannot be normalized, written to a rejects table."""
-    rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    rejects = rejected_records(msg.prepared(rec, depth=depth, with_values=False))
+    rec = records(spark, data_dir, exclude=ALL_BUT_PURCHASES)
+    rejects = rejected_records(msg.prepared(rec, with_values=False))
     path = run_dir(spark, "rejects")
     rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -74,8 +74,8 @@ def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense, gap-free index over all normalized rows, ordered by their keys."""
-    rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    rows = nz.normalize_positions(rec, depth=depth).drop("pos")
+    rec = records(spark, data_dir, exclude=ALL_BUT_PURCHASES)
+    rows = nz.normalize_positions(rec).drop("pos")
     return dense_index(rows, [*COORDS, "elem", "row_no"], "idx")
 
 
@@ -83,14 +83,14 @@ def topic_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized orders and customers merged by column name into one stream."""
     parts = []
     for t in ("store.orders", "store.customers"):
-        rec, depth = records_with_depth(spark, data_dir, topics=[t])
-        parts.append(nz.normalize_leaves(rec, depth=depth))
+        rec = records(spark, data_dir, topics=[t])
+        parts.append(nz.normalize_leaves(rec))
     return parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
 def _text_prepared(spark: SparkSession, data_dir: str, topics=None, exclude=None) -> DataFrame:
-    rec, depth = records_with_depth(spark, data_dir, topics=topics, exclude=exclude)
-    return fl.prepared_text(rec, depth=depth)
+    rec = records(spark, data_dir, topics=topics, exclude=exclude)
+    return fl.prepared_text(rec)
 
 
 def flatten_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +129,8 @@ def explode_each_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_collision_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose distinct key paths flatten to names equal ignoring case."""
-    rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    walked = msg.walk(msg.parse(rec), depth, with_values=False)
+    rec = records(spark, data_dir, exclude=ALL_BUT_PURCHASES)
+    walked = msg.walk(msg.parse(rec, as_written=True), with_values=False)
     out = walked.select(*COORDS, F.explode_outer(msg.collision_pairs()).alias("_c")).filter(F.col("_c").isNotNull())
     return out.select(*COORDS, "_c.elem", "_c.path_a", "_c.path_b", "_c.flat_name")
 
@@ -141,8 +141,8 @@ def path_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     A key whose value is an array is written with ``[]``; kind is
     ``object``, ``array`` or ``leaf`` (non-null scalar).
     """
-    rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES)
-    prep = msg.prepared(rec, depth=depth)
+    rec = records(spark, data_dir, exclude=ALL_BUT_PURCHASES)
+    prep = msg.prepared(rec)
     arrays = f"filter(_nodes, m -> m.c = {jw.ARRAY})"
     bracketed = (
         "array_join(transform(sequence(1, size(x.p)), k -> concat(x.p[k - 1], "
@@ -168,9 +168,9 @@ def path_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each topic's leaf fields appear, vanish and change kind over time."""
-    rec, depth = records_with_depth(spark, data_dir, exclude=ALL_BUT_PURCHASES,
-                                    columns=("topic", "kafka_partition", "kafka_offset", "msg_value", "record_ts"))
-    prep = msg.prepared(rec, depth=depth)
+    rec = records(spark, data_dir, exclude=ALL_BUT_PURCHASES,
+                  columns=("topic", "kafka_partition", "kafka_offset", "msg_value", "record_ts"))
+    prep = msg.prepared(rec)
     kinds = (
         f"array_distinct(transform(filter(_nodes, x -> x.c = {jw.SCALAR}), "
         "x -> named_struct('e', x.q[0], 'path', x.n, 'kind', x.y)))"

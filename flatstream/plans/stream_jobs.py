@@ -20,7 +20,7 @@ from flatstream.sources import tables
 from flatstream.sources import topic_stream as ts
 from flatstream.streaming import pipeline as pl
 from flatstream.streaming import sinks as sk
-from flatstream.streaming.seen import SeenRecords
+from flatstream.streaming.seen import SeenRecords, joined_runs, runs_of
 
 log = logging.getLogger(__name__)
 
@@ -465,15 +465,21 @@ def replayable_route(spark: SparkSession, data_dir: str, log_path: str, out: str
 def read_from_latest(spark: SparkSession, log_path: str, out: str, glob: str | None = None) -> DataFrame:
     """Starts (or restarts) a stream at the latest records of the log.
 
-    At the first start the files then present are listed and saved beside
-    the checkpoint; their records are never read. Every later start reuses
-    that list through the checkpoint, so records arriving in between are read
-    once. Returns what has been read so far.
+    At the first start the offsets of the records then present are saved beside
+    the checkpoint, as unbroken runs; those records are never read. A record that
+    arrives later is read whatever its offset, also after a restart. Returns
+    what has been read so far.
     """
     name = "from_latest"
     checkpoint = f"{out}/checkpoints/{name}"
-    existing = ts.files_at_start(spark, log_path, checkpoint, glob=glob)
-    source = ts.skip_files(ts.topic_stream(spark, log_path, glob=glob), existing)
+
+    def present() -> DataFrame:
+        reader = spark.read.schema(ts.TOPIC_LOG_SCHEMA)
+        log = (reader.option("pathGlobFilter", glob) if glob else reader).parquet(log_path)
+        return joined_runs(runs_of(log.select(*COORDS).distinct()))
+
+    SeenRecords(f"{checkpoint}_seen").begin(ts.saved_start(spark, checkpoint, present))
+    source = ts.topic_stream(spark, log_path, glob=glob)
     route = pl.Route(
         name=name,
         source=source,

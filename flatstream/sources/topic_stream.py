@@ -116,27 +116,6 @@ def saved_start(spark: SparkSession, checkpoint: str, compute) -> DataFrame:
     return stored.saved_once(spark, f"{checkpoint.rstrip('/')}_start_offsets", compute)
 
 
-def files_at_start(spark: SparkSession, path: str, checkpoint: str, glob: str | None = None) -> DataFrame:
-    """The log files present at the first start, listed once and saved beside the checkpoint.
-
-    Starting "at the latest" means reading only what arrives after the
-    first start; restarts read this list back instead of listing again.
-    """
-    def listing() -> DataFrame:
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        if glob:
-            reader = reader.option("pathGlobFilter", glob)
-        return reader.load(path).select(F.col("path").alias("file_path"))
-
-    return stored.saved_once(spark, f"{checkpoint.rstrip('/')}_files_at_start", listing)
-
-
-def skip_files(stream: DataFrame, files: DataFrame) -> DataFrame:
-    """Drops records of the listed files (one row per file: a bounded broadcast)."""
-    tagged = stream.withColumn("_file", F.col("_metadata.file_path"))
-    return tagged.join(F.broadcast(files), tagged["_file"] == files["file_path"], "left_anti").drop("_file")
-
-
 def from_offsets(stream: DataFrame, starts: DataFrame, unlisted: str = "earliest") -> DataFrame:
     """Keeps records at or after their partition's start offset.
 

@@ -92,6 +92,11 @@ class SeenRecords:
         (after.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{self.path}/slot{1 if slot == 0 else 0}"))
 
+    def begin(self, runs: DataFrame) -> None:
+        """Counts these runs as handled before the first batch; later calls change nothing."""
+        if not self.slots(runs.sparkSession):
+            runs.withColumn("batch_id", F.lit(-1).cast("bigint")).write.mode("overwrite").parquet(f"{self.path}/slot0")
+
     def count(self, spark: SparkSession) -> DataFrame:
         """One row with the number of records handled so far, copies once."""
         runs, _ = self.runs(spark)

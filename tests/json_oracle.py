@@ -181,12 +181,10 @@ def flatten_messages(doc):
     for kk, v in _struct_leaves(doc, []):
         name = flat(kk)
         if isinstance(v, list):
-            if all(isinstance(e, dict) for e in v):
-                if not v:
-                    continue
+            if any(isinstance(e, dict) for e in v) and all(e is None or isinstance(e, dict) for e in v):
                 subs = {}
                 for i, e in enumerate(v):
-                    for sk_, sv in _struct_leaves(e, []):
+                    for sk_, sv in _struct_leaves(e or {}, []):
                         subs.setdefault(flat(kk + sk_), {})[i] = sv
                 for sub, by_pos in subs.items():
                     entries = [by_pos.get(i) for i in range(len(v))]

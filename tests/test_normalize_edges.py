@@ -92,3 +92,37 @@ def test_positions_follow_levels(spark):
     df = records(spark, ['{"x":1}', '{"a":[],"b":[]}', '{"a":[{"b":[1,2]},{"c":3}]}'])
     got = sorted((r.kafka_offset, r.row_no, tuple(r.pos)) for r in nz.normalize_positions(df).collect())
     assert got == [(0, 0, ()), (1, 0, (0,)), (2, 0, (0, 0)), (2, 1, (0, 1)), (2, 2, (1,))]
+
+
+def test_numbers_and_strings_keep_their_text_everywhere(spark):
+    """Numbers as written, inside kept arrays too; strings that look like numbers stay strings."""
+    from flatstream.operators import flatten as fl
+
+    big = "1234567890123456789012345678901234567890123"
+    doc = f'{{"a":["part 1.5E3 x","1.0E7",1.0E7],"b":{big},"c":12345678901234567890.0,"d":"7","e":-0.50}}'
+    df = records(spark, [doc]).select("topic", "kafka_partition", "kafka_offset", "msg_value")
+    got = {r.path: r.value for r in fl.flatten_messages(fl.prepared_text(df)).collect()}
+    assert got == {"a": '["part 1.5E3 x","1.0E7",1.0E7]', "b": big, "c": "12345678901234567890.0", "d": "7", "e": "-0.50"}
+    rows = rows_by_message(nz.normalize_leaves(df))[0]
+    assert [r["a"] for r in rows] == ["part 1.5E3 x", "1.0E7", "1.0E7"] and {r["b"] for r in rows} == {big}
+
+
+@pytest.mark.parametrize("bad", ["01", "1.", "-", "1e", "+1", "{1:2}", "{1 :2}", "[1 2]", "--5", "1a", ".5", "NaN"])
+def test_numbers_that_json_refuses(spark, bad):
+    got = msg.prepared(records(spark, [f'{{"x":{bad}}}'])).select("_reason").first()
+    assert got._reason == "bad_json"
+
+
+def test_deep_message_with_a_repeated_key_in_a_fresh_session(spark):
+    """Nothing that ran before decides whether such a message is read to its end."""
+    doc = '{"a":1,"a":2,"k":' + '[{"k":' * 20 + "3" + "}]" * 20 + "}"
+    fresh = spark.newSession()
+    spark_rows = records(fresh, [doc])
+    got = rows_by_message(nz.normalize_leaves(spark_rows))
+    assert got == {0: [{"a": "2", "k_" * 20 + "k": "3"}]}
+
+
+def test_one_large_message_gives_all_its_rows(spark):
+    items = ",".join(f'{{"sku":"s{i}","tags":[1,2]}}' for i in range(3000))
+    df = nz.normalize_leaves(records(spark, [f'{{"id":9,"items":[{items}]}}']))
+    assert df.filter("path = 'id'").count() == 6000 and df.filter("path = 'items_sku'").select("value").distinct().count() == 3000

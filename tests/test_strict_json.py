@@ -22,4 +22,4 @@ def test_deep_and_broken_messages(spark):
         deep = {"k": deep}
     values = [json.dumps(deep), "[" * 10_000, '{"a":1,"a":2}', '{"s":"x -0.0 y","n":-0.00}']
     got = {(r.kafka_offset, r.path): r.value for r in normalize.normalize_leaves(records(spark, values)).collect()}
-    assert got == {(0, "k_" * 40 + "leaf"): "-0.0", (2, "a"): "2", (3, "s"): "x -0.0 y", (3, "n"): "-0.0"}
+    assert got == {(0, "k_" * 40 + "leaf"): "-0.0", (2, "a"): "2", (3, "s"): "x -0.0 y", (3, "n"): "-0.00"}
