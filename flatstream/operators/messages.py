@@ -65,14 +65,15 @@ def drop_copies(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(COORDS)
 
 
-def parse(records: DataFrame, value_col: str = "msg_value", as_written: bool = False) -> DataFrame:
+def parse(records: DataFrame, value_col: str = "msg_value", as_written: bool = False, empty_arrays: bool = False) -> DataFrame:
     """Parse each record's text and say why it cannot be used, if it cannot.
 
     Adds ``_text`` (trimmed text), ``_elems`` (array of the message objects:
     one for an object, one per element for an array of objects) and
     ``_reason`` (null for a usable record, else ``null_value``, ``blank``,
     ``bad_json`` or ``not_object``). With ``as_written``, numbers are marked
-    strings in all of them, so that they keep their text.
+    strings in all of them, so that they keep their text. With ``empty_arrays``, an
+    empty array is usable and holds no messages.
     """
     text = trimmed(F.col(value_col))
     if as_written:
@@ -94,7 +95,7 @@ def parse(records: DataFrame, value_col: str = "msg_value", as_written: bool = F
             .when(F.col("_text") == "", "blank")
             .when(F.col("_doc").isNull(), "bad_json")
             .when(is_object, None)
-            .when(F.col("_arr").isNotNull() & (F.size("_arr") > 0) & all_objects, None)
+            .when(F.col("_arr").isNotNull() & ((F.size("_arr") > 0) | F.lit(empty_arrays)) & all_objects, None)
             .otherwise("not_object"),
         )
         .withColumn(
@@ -193,7 +194,8 @@ def prepared(records: DataFrame, value_col: str = "msg_value", with_text: bool =
     )
 
 
-def rows(records: DataFrame, value_col: str = "msg_value", max_levels: int | None = None, with_values: bool = True) -> DataFrame:
+def rows(records: DataFrame, value_col: str = "msg_value", max_levels: int | None = None, with_values: bool = True,
+         by_element: bool = False) -> DataFrame:
     """Records with their normalized rows, still one Spark row per record.
 
     Adds ``_reason`` (as :func:`prepared` does) and ``_rows``: ``array<struct<elem, row_no,
@@ -203,24 +205,30 @@ def rows(records: DataFrame, value_col: str = "msg_value", max_levels: int | Non
     With ``max_levels`` only that many array levels are exploded: an array
     found deeper becomes one leaf holding its compact JSON text.
 
+    Names that collide refuse the whole record. With ``by_element`` they refuse the
+    element that has them only; its number is listed in ``_refused``.
+
     Conditions on the rows are folded into expressions rather than applied as filters,
     since a filter would be pushed below the projection that computes them and make it run twice.
     """
-    out = parse(records, value_col, as_written=True).withColumn("_steps", F.when(F.col("_elems").isNotNull(), jw.nesting(F.col("_text"))))
+    out = parse(records, value_col, as_written=True, empty_arrays=by_element).withColumn("_steps", F.when(F.col("_elems").isNotNull(), jw.nesting(F.col("_text"))))
     text = "CAST(NULL AS STRING)"
     if max_levels is not None:
         out, text = out.withColumn("_etexts", element_texts()), "_etexts[e]"
     walked = rw.rows_of("x", text, "_steps", with_values, max_levels)
     out = out.withColumn("_lists", F.expr(f"IF(_elems IS NULL, NULL, transform(_elems, (x, e) -> {walked}))"))
     # Names collide if an element has more key paths than flat names, ignoring case.
-    collides = F.expr(
-        "exists(_lists, found -> transform(array(flatten(transform(found, r -> r.leaves))), leaves -> "
+    out = out.withColumn("_refused", F.expr(
+        "filter(transform(_lists, (found, e) -> IF(transform(array(flatten(transform(found, r -> r.leaves))), leaves -> "
         "size(array_distinct(transform(leaves, l -> concat(l.p, '|', l.n)))) > "
-        "size(array_distinct(transform(leaves, l -> lower(l.n)))))[0])"
-    )
-    out = out.withColumn("_reason", F.when(F.col("_reason").isNull() & collides, "name_collision").otherwise(F.col("_reason")))
+        "size(array_distinct(transform(leaves, l -> lower(l.n)))))[0], e, NULL)), e -> e IS NOT NULL)"
+    ))
+    if not by_element:
+        collides = F.col("_reason").isNull() & (F.size("_refused") > 0)
+        out = out.withColumn("_reason", F.when(collides, "name_collision").otherwise(F.col("_reason"))).drop("_refused")
+    kept = "IF(array_contains(_refused, e), array(), found)" if by_element else "found"
     numbered = (
-        "flatten(transform(_lists, (found, e) -> transform(found, (r, k) -> "
+        f"flatten(transform(_lists, (found, e) -> transform({kept}, (r, k) -> "
         "named_struct('elem', e, 'row_no', k, 'pos', r.pos, 'leaves', r.leaves))))"
     )
     out = out.withColumn("_rows", F.expr(f"IF(_reason IS NULL AND _lists IS NOT NULL, {numbered}, array())"))

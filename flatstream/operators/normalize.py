@@ -28,7 +28,7 @@ COORDS = msg.COORDS
 
 
 def normalized(records: DataFrame, value_col: str = "msg_value", max_levels: int | None = None,
-               with_values: bool = True) -> DataFrame:
+               with_values: bool = True, by_element: bool = False) -> DataFrame:
     """Records with their normalized rows in ``_rows`` (one Spark row per record).
 
     Unusable records keep their ``_reason`` and get no rows.
@@ -36,9 +36,10 @@ def normalized(records: DataFrame, value_col: str = "msg_value", max_levels: int
     ``max_levels`` limits how many array levels are exploded; arrays below
     that stay whole as compact JSON text.
     ``with_values=False`` skips reading leaf texts when only the rows'
-    structure is wanted.
+    structure is wanted. With ``by_element``, colliding names refuse one
+    element of a record and not all of them (see :func:`messages.rows`).
     """
-    return msg.rows(records, value_col, max_levels, with_values)
+    return msg.rows(records, value_col, max_levels, with_values, by_element)
 
 
 def row_table(normal: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -35,15 +35,18 @@ def flat_rows(records: DataFrame, keys: list[str] | None = None,
 
 
 def flat_rows_cached(records: DataFrame, keys: list[str] | None = None,
-                     value_col: str = "msg_value", cache: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+                     value_col: str = "msg_value", cache: bool = True, by_element: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Like :func:`flat_rows`, from one normalized frame that is persisted.
 
     Writing rows and rejects then runs the normalization once. Returns
     ``(rows, rejects, normalized)``; the caller unpersists ``normalized``.
+
+    With ``by_element``, rejects also list single elements whose names collide, by
+    their number ``elem``; it is null where a record is rejected whole.
     """
     keep = keys if keys is not None else [*COORDS, "record_ts"]
-    normal = nz.normalized(records, value_col=value_col)
-    normal = normal.select(*keep, value_col, "_reason", "_rows")
+    normal = nz.normalized(records, value_col=value_col, by_element=by_element)
+    normal = normal.select(*keep, value_col, "_reason", "_rows", *(["_refused"] if by_element else []))
     if cache:
         normal = normal.persist()
     rows = nz.row_table(normal, keep=keep).select(
@@ -54,13 +57,13 @@ def flat_rows_cached(records: DataFrame, keys: list[str] | None = None,
             f"transform(filter(leaves, l -> l.c = {jw.SCALAR}), l -> named_struct('field', l.n, 'value', l.s))"
         ).alias("fields"),
     )
-    items = F.expr(
-        f"IF(_reason IS NULL, array(), array(named_struct('reason', _reason, 'msg_value', {value_col})))"
-    )
+    whole = f"array(named_struct('elem', CAST(NULL AS INT), 'reason', _reason, 'msg_value', {value_col}))"
+    single = f"transform(_refused, e -> named_struct('elem', e, 'reason', 'name_collision', 'msg_value', {value_col}))"
+    items = F.expr(f"IF(_reason IS NULL, {single if by_element else 'array()'}, {whole})")
     rejects = (
         normal.select(*keep, F.explode_outer(items).alias("_i"))
         .filter(F.col("_i").isNotNull())
-        .select(*keep, "_i.reason", "_i.msg_value")
+        .select(*keep, *(["_i.elem"] if by_element else []), "_i.reason", "_i.msg_value")
     )
     return rows, rejects, normal
 

@@ -61,8 +61,14 @@ def _sink_for(ws: Workspace, dest: rt.Destination, writer: str):
 
 
 def build_routes(spark: SparkSession, data_dir: str, ws: Workspace, plan: list[rt.Destination],
-                 transforms: dict | None = None, extra_sinks: dict | None = None) -> list[pl.Route]:
-    """One route (named query) per kept route of the resolved plan."""
+                 transforms: dict | None = None, extra_sinks: dict | None = None, source=None, store=None, **options) -> list[pl.Route]:
+    """One route (named query) per kept route of the resolved plan.
+
+    ``source`` gives the stream of some topics and ``store`` the sink of a destination; without
+    them, the topic log is read and file sinks are written. ``options`` are those of :class:`pipeline.Route`.
+    """
+    source = source or (lambda topics: _source(spark, data_dir, topics))
+    store = store or (lambda d, writer: _sink_for(ws, d, writer))
     grouped: OrderedDict[int, list[rt.Destination]] = OrderedDict()
     for d in sorted(plan, key=lambda d: (d.route_no, d.sink_pos)):
         grouped.setdefault(d.route_no, []).append(d)
@@ -71,13 +77,14 @@ def build_routes(spark: SparkSession, data_dir: str, ws: Workspace, plan: list[r
         name = f"route{route_no}"
         transform_name = dests[0].transform
         transform = (transforms or {}).get(transform_name) or pl.resolve_transform(transform_name)
-        sinks = [_sink_for(ws, d, name) for d in dests] + list((extra_sinks or {}).get(route_no, []))
+        sinks = [store(d, name) for d in dests] + list((extra_sinks or {}).get(route_no, []))
         out.append(
             pl.Route(
                 name=name,
-                source=_source(spark, data_dir, [dests[0].topic]),
+                source=source([dests[0].topic]),
                 sinks=sinks,
                 transform=transform,
+                **options,
                 rejects=sk.TableSink(ws.rejects, writer=name),
                 metrics=sk.TableSink(ws.metrics, writer=name),
                 sink_paths=[ws.cells, ws.documents],
@@ -138,6 +145,33 @@ def run_route_list(spark: SparkSession, data_dir: str, routes: DataFrame, name:
     return sink_contents(spark, ws, plan)
 
 
+def run_routes(spark: SparkSession, routes: DataFrame, base: str, source, store, transforms: dict | None = None,
+               **options) -> list[rt.Destination]:
+    """Runs the usable routes of a route list on the caller's own source and stores.
+
+    ``source(topics)`` returns a streaming DataFrame, for instance :func:`topic_stream.kafka_stream`;
+    ``store(destination, writer)`` returns anything with ``write(rows, batch_id)``, for instance
+    :class:`sinks.ConnectorSink`. Rejects, metrics and checkpoints are kept under ``base``: run
+    again with the same folder, every route goes on where it stopped. Returns the plan that ran.
+    """
+    ws = Workspace.at(base)
+    plan = checked_plan(spark, routes, ws, transforms)
+    built = build_routes(spark, "", ws, plan, transforms, source=source, store=store, **options)
+    pl.run_to_end(built, {r.name: ws.checkpoint(r.name) for r in built})
+    return plan
+
+
+def stream_dedupe_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: records read as a stream, how many were dropped as copies, and how far back copies reach."""
+    ws = Workspace(spark, "stream_dedupe_state")
+    route = pl.Route(name="copies", source=_source(spark, data_dir, None), sinks=[], copies=sk.TableSink(ws.tables, writer="copies"),
+                     prepare=lambda batch: (batch.limit(0), batch.limit(0)))
+    pl.run_to_end([route], {route.name: ws.checkpoint(route.name)})
+    return spark.read.parquet(ws.tables).groupBy("topic").agg(
+        F.sum("records_read").alias("records_read"), F.sum("copies_dropped").alias("copies_dropped"),
+        F.min("oldest_copied_ts").alias("oldest_copied_ts"), F.max("newest_ts").alias("newest_ts"))
+
+
 def routed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable route of the route list run as its own stream to its sinks.
 

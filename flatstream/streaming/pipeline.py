@@ -30,6 +30,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatstream.operators import rows as fr
@@ -117,12 +118,25 @@ class Route:
     metrics: sk.TableSink | None = None
     sink_paths: list[str] = field(default_factory=list)
     once_per_record: bool = True
+    copies: sk.TableSink | None = None  # a report of each batch's dropped copies
+
+
+def copy_report(read: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per topic: records of a batch, those dropped as copies, and the times that these and all records reach."""
+    times = read.groupBy(*fr.COORDS).agg(F.count(F.lit(1)).alias("n"), F.min("record_ts").alias("least"), F.max("record_ts").alias("most"))
+    found = times.join(kept.select(*fr.COORDS, F.lit(1).alias("kept")), fr.COORDS, "left")
+    dropped = F.col("n") - F.coalesce("kept", F.lit(0))
+    return found.groupBy("topic").agg(
+        F.sum("n").alias("records_read"), F.sum(dropped).alias("copies_dropped"),
+        F.min(F.when(dropped > 0, F.col("least"))).alias("oldest_copied_ts"), F.max("most").alias("newest_ts"))
 
 
 def batch_function(route: Route, spark: SparkSession, seen: SeenRecords) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = (seen.unseen(batch, batch_id) if route.once_per_record else batch).persist()
+        read, batch = batch, (seen.unseen(batch, batch_id) if route.once_per_record else batch).persist()
         try:
+            if route.copies is not None:
+                route.copies.write(copy_report(read, batch), batch_id)
             if batch.isEmpty():
                 return
             prepared = route.prepare(batch)
