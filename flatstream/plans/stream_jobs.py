@@ -376,15 +376,18 @@ def custom_sink_write(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "custom_sink_write")
     target = f"{ws.base}/user_csv"
 
+    # Values keep their blanks, quotes, line ends and empty texts.
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\x00"}
+
     def user_sink(rows: DataFrame, batch_id: int) -> None:
         (fr.long_form(rows).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**exact)
          .partitionBy("batch_id").csv(target))
 
     routes = build_routes(spark, data_dir, ws, [d for d in plan if d.route_no == first],
                           extra_sinks={first: [sk.FunctionSink(user_sink, "user_csv")]})
     pl.run_to_end(routes, {r.name: ws.checkpoint(r.name) for r in routes})
-    return spark.read.option("header", True).schema(
+    return spark.read.options(**exact, multiLine=True).schema(
         "topic string, kafka_partition int, kafka_offset long, record_ts timestamp, elem int, row_no int, "
         "field string, value string, batch_id long"
     ).csv(target)
