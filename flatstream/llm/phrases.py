@@ -14,9 +14,8 @@ phrases than cells the scans spare less work, but find the same.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 from zlib import crc32
 
 import numpy as np
@@ -34,8 +33,8 @@ LONGEST = 4
 TOP = 2000
 SHARDS = 3
 CELLS = 1 << 24
-#: Words that a task counts at once.
-AT_ONCE = 1_000_000
+#: Words that a task counts at once, and phrases whose counts it holds.
+AT_ONCE = 800_000
 
 GAP = b"\xff"  # stands for a sentence mark; no UTF-8 text holds this byte
 LETTERS = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + GAP * 10))
@@ -108,33 +107,32 @@ def scan_batches(reached, step: int, at_once: int):
 
 
 class Found:
-    """Counts of the phrases that one task has found, each with its language and text once."""
+    """Counts of the phrases that one task has found, by language and text, one line each."""
 
     def __init__(self) -> None:
-        self.n: dict[int, int] = {}
-        self.texts: dict[int, tuple[str, bytes]] = {}
-        self.words: Counter[str] = Counter()
+        self.n: dict[bytes, int] = {}
 
     def add(self, cells: np.ndarray, langs: list[str], words: list[bytes], codes: np.ndarray, lang_at: np.ndarray) -> None:
+        """Counts phrases whose cell is marked; the empty phrase has the count of all words."""
+        lines, counts = [lang.encode() + b"\n" for lang in langs], self.n
         for size, hashes, whole in phrases_in(codes):
             if size == 1:
-                self.words.update(dict(zip(langs, np.bincount(lang_at[whole], minlength=len(langs)).tolist())))
+                for line, n in zip(lines, np.bincount(lang_at[whole], minlength=len(langs)).tolist()):
+                    counts[line] = counts.get(line, 0) + n
             at = np.flatnonzero(whole)
             at = at[cells[cell(hashes[at], len(cells))]]
-            found, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-            for key, more, i in zip(found.tolist(), n.tolist(), at[first].tolist()):
-                known = self.n.get(key)
-                if known is None:
-                    self.texts[key] = langs[lang_at[i]], b" ".join(words[i:i + size])
-                    self.n[key] = more
-                else:
-                    self.n[key] = known + more
-
-    def batch(self) -> pa.RecordBatch:
-        """All counts so far; the empty phrase has that of all words."""
-        langs, phrases = zip(*((lang, b"") for lang in self.words), *self.texts.values())
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()), pa.array([*self.words.values(), *self.n.values()], pa.int64())],
-                                          names=["lang", "phrase", "n"])
+            _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+            at = at[first]
+            for i, lang, more in zip(at.tolist(), lang_at[at].tolist(), n.tolist()):
+                phrase = lines[lang] + b" ".join(words[i:i + size])
+                counts[phrase] = counts.get(phrase, 0) + more
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """All counts so far, which are then forgotten."""
+        found = iter(self.n.items())
+        while part := list(islice(found, 100_000)):
+            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in part], pa.binary()), pa.array([n for _, n in part], pa.int64())], names=["found", "n"])
+        self.n = {}
 
 
 def text_batches(frequent, at_once: int):
@@ -151,12 +149,10 @@ def text_batches(frequent, at_once: int):
                     found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
                     langs, words, codes, lang_at = {}, [], [], []
                     if len(found.n) >= at_once:
-                        yield found.batch()
-                        found = Found()
+                        yield from found.batches()
         if words:
             found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
-        if found.words:
-            yield found.batch()
+        yield from found.batches()
     return work
 
 
@@ -212,8 +208,10 @@ def added(counts: DataFrame | None, new: DataFrame, step: int) -> DataFrame:
 def phrase_counts(texts: DataFrame, cells: int = CELLS, at_once: int = AT_ONCE) -> DataFrame:
     """Exact counts of all phrases of one to ``LONGEST`` words found ``FREQUENT`` times, and of all words as phrase ''."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent_cells(texts, cells, at_once))
-    found = texts.mapInArrow(text_batches(shared, at_once), "lang string, phrase binary, n bigint")
-    found = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(text_batches(shared, at_once), "found binary, n bigint")
+    found = found.groupBy(F.col("found").cast("string").alias("found")).agg(F.sum("n").alias("n"))
+    found = found.withColumn("phrase", F.substring_index("found", "\n", -1))
+    found = found.select(F.expr("left(found, length(found) - length(phrase) - 1)").alias("lang"), "phrase", "n")
     found = found.withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1))
     return stored(found.filter((F.col("n") >= FREQUENT) | (F.col("size") == 0)), "phrases")
 
