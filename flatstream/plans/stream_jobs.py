@@ -19,6 +19,7 @@ from flatstream.plans.common import run_dir
 from flatstream.sources import tables
 from flatstream.sources import topic_stream as ts
 from flatstream.streaming import pipeline as pl
+from flatstream.streaming import shared
 from flatstream.streaming import sinks as sk
 from flatstream.streaming.seen import SeenRecords, joined_runs, runs_of
 
@@ -135,13 +136,17 @@ def run_route_list(spark: SparkSession, data_dir: str, routes: DataFrame, name:
                    transforms: dict | None = None, topics: list[str] | None = None) -> DataFrame:
     """Runs the usable routes of a route list to the end of the log and returns what their sinks hold.
 
+    All routes share one scan of the log; one that fails does not hold up the others.
+
     ``transforms`` are the user's own, by the name that routes give in
     ``nm_class``. ``topics`` limits the run to the routes of some topics.
     """
     ws = Workspace(spark, name)
     plan = [d for d in checked_plan(spark, routes, ws, transforms) if topics is None or d.topic in topics]
     built = build_routes(spark, data_dir, ws, plan, transforms=transforms)
-    pl.run_to_end(built, {r.name: ws.checkpoint(r.name) for r in built})
+    topic_of = {f"route{d.route_no}": d.topic for d in plan}
+    shared.run_to_end(spark, [(topic_of[r.name], r) for r in built], lambda topics: _source(spark, data_dir, topics), ws.base,
+                      rejects=sk.TableSink(ws.rejects, writer=shared.NAME))
     return sink_contents(spark, ws, plan)
 
 
@@ -173,7 +178,7 @@ def stream_dedupe_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable route of the route list run as its own stream to its sinks.
+    """Every usable route of the route list run to its sinks, all over one scan of the log.
 
     Routes are validated before any query starts; refused routes do not run.
     """
