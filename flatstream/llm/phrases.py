@@ -15,7 +15,7 @@ phrases than cells the scans spare less work, but find the same.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -34,7 +34,7 @@ TOP = 2000
 SHARDS = 3
 CELLS = 1 << 24
 #: Words that a task counts at once, and phrases whose counts it holds.
-AT_ONCE = 800_000
+AT_ONCE = 700_000
 
 GAP = b"\xff"  # stands for a sentence mark; no UTF-8 text holds this byte
 LETTERS = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + GAP * 10))
@@ -107,32 +107,43 @@ def scan_batches(reached, step: int, at_once: int):
 
 
 class Found:
-    """Counts of the phrases that one task has found, by language and text, one line each."""
+    """Counts of the phrases that one task has found, in sorted arrays; a text is kept once."""
 
     def __init__(self) -> None:
-        self.n: dict[bytes, int] = {}
+        self.words: dict[bytes, int] = {}
+        self.keys, self.n, self.rows = np.array([], np.uint64), np.array([], np.int64), np.array([], np.int64)
+        self.texts: list[pa.Array] = []
 
     def add(self, cells: np.ndarray, langs: list[str], words: list[bytes], codes: np.ndarray, lang_at: np.ndarray) -> None:
-        """Counts phrases whose cell is marked; the empty phrase has the count of all words."""
-        lines, counts = [lang.encode() + b"\n" for lang in langs], self.n
+        """Counts phrases whose cell is marked, and all words of each language."""
+        lines = [lang.encode() + b"\n" for lang in langs]
         for size, hashes, whole in phrases_in(codes):
             if size == 1:
                 for line, n in zip(lines, np.bincount(lang_at[whole], minlength=len(langs)).tolist()):
-                    counts[line] = counts.get(line, 0) + n
+                    self.words[line] = self.words.get(line, 0) + n
             at = np.flatnonzero(whole)
             at = at[cells[cell(hashes[at], len(cells))]]
-            _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-            at = at[first]
-            for i, lang, more in zip(at.tolist(), lang_at[at].tolist(), n.tolist()):
-                phrase = lines[lang] + b" ".join(words[i:i + size])
-                counts[phrase] = counts.get(phrase, 0) + more
+            found, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+            spot = np.searchsorted(self.keys, found)
+            known = spot < len(self.keys)
+            known[known] = self.keys[spot[known]] == found[known]
+            self.n[spot[known]] += n[known]
+            new = at[first[~known]]
+            self.texts.append(pa.array((lines[lang] + b" ".join(words[i:i + size]) for i, lang in zip(new.tolist(), lang_at[new].tolist())), pa.binary()))
+            keys = np.concatenate([self.keys, found[~known]])
+            order = np.argsort(keys, kind="stable")
+            self.rows = np.concatenate([self.rows, np.arange(len(self.keys), len(keys))])[order]
+            self.keys, self.n = keys[order], np.concatenate([self.n, n[~known]])[order]
 
     def batches(self) -> Iterator[pa.RecordBatch]:
-        """All counts so far, which are then forgotten."""
-        found = iter(self.n.items())
-        while part := list(islice(found, 100_000)):
-            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in part], pa.binary()), pa.array([n for _, n in part], pa.int64())], names=["found", "n"])
-        self.n = {}
+        """All counts so far, which are then forgotten. Each is one line of language and phrase; the empty phrase stands for all words."""
+        yield pa.RecordBatch.from_arrays([pa.array(self.words.keys(), pa.binary()), pa.array(self.words.values(), pa.int64())], names=["found", "n"])
+        n, done = np.empty_like(self.n), 0
+        n[self.rows] = self.n
+        for texts in self.texts:
+            yield pa.RecordBatch.from_arrays([texts, pa.array(n[done:done + len(texts)])], names=["found", "n"])
+            done += len(texts)
+        self.__init__()
 
 
 def text_batches(frequent, at_once: int):
@@ -148,7 +159,7 @@ def text_batches(frequent, at_once: int):
                 if len(words) >= at_once:
                     found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
                     langs, words, codes, lang_at = {}, [], [], []
-                    if len(found.n) >= at_once:
+                    if len(found.keys) >= at_once:
                         yield from found.batches()
         if words:
             found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
