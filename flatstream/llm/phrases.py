@@ -33,8 +33,8 @@ LONGEST = 4
 TOP = 2000
 SHARDS = 3
 CELLS = 1 << 24
-#: Words that a task counts at once, and phrases whose counts it holds.
-AT_ONCE = 700_000
+#: Words that a task counts at once. It holds the counts of twice as many phrases.
+AT_ONCE = 350_000
 
 GAP = b"\xff"  # stands for a sentence mark; no UTF-8 text holds this byte
 LETTERS = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + GAP * 10))
@@ -159,7 +159,7 @@ def text_batches(frequent, at_once: int):
                 if len(words) >= at_once:
                     found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
                     langs, words, codes, lang_at = {}, [], [], []
-                    if len(found.keys) >= at_once:
+                    if len(found.keys) >= 2 * at_once:
                         yield from found.batches()
         if words:
             found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
