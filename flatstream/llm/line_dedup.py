@@ -1,12 +1,12 @@
 """Near-identical lines across documents, kept once.
 
 Lines are normalised (case, punctuation, white space), and equal ones are one
-line from then on. A 64-bit SimHash stands for each. Two fingerprints
-that differ in few bits agree on some of their blocks, so lines are dealt to
-bins by combinations of whole blocks; the block width follows the number of
-lines, so that bins stay small, and every pair within the distance is found
-whatever the width. Pairs are confirmed by edit distance. Of a connected group,
-the first occurrence stays.
+line from then on. The words of a line are dealt to five parts by their hash, and
+each part has a SimHash of its own: a block of the line's fingerprint. A changed
+word alters the block it leaves and the one it enters, never more, so lines with
+one changed word still agree on three blocks. They meet in the bin of these three,
+however many lines there are. Pairs are confirmed by edit distance. Of a connected
+group, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb, log2
 from string import punctuation
 
 import numpy as np
@@ -26,37 +25,50 @@ from flatstream.llm.links import apart, binned_groups
 from flatstream.llm.shingles import hashed
 from flatstream.llm.store import small_side, stored
 
-#: Fingerprints of linked lines differ in at most this many bits.
-DISTANCE = 3
+#: Blocks of a fingerprint, and how many must agree.
+BLOCKS, AGREED = 5, 3
+BINS = list(combinations(range(BLOCKS), AGREED))
+#: Agreeing blocks must stand for so many words; fewer are shared by chance.
+LEAST_WORDS = 3
+#: SimHashes of whole lines that differ in more bits are not compared letter by letter.
+DISTANCE = 24
 #: Linked lines differ in at most this share of the longer one's characters.
 EDITS = 0.1
-#: Shorter lines recur by chance or serve as separators, and stay.
-LEAST_WORDS = 5
-#: Bins of at most so many lines are compared line by line at once.
-SMALL_BIN = 64
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\v\f\r", b"abcdefghijklmnopqrstuvwxyz    ")
 
 
 def normal_lines(text: str | None) -> list[tuple[int, list[bytes]]]:
-    """Number and normalised words of every line that is long enough."""
+    """Number and normalised words of every line that has any."""
     folded = (text or "").encode().translate(FOLDED, punctuation.encode())
     split = ((at, line.split()) for at, line in enumerate(folded.split(b"\n")))
-    return [(at, words) for at, words in split if len(words) >= LEAST_WORDS]
+    return [(at, words) for at, words in split if words]
 
 
 def fingerprints(lines: list[list[bytes]]) -> np.ndarray:
-    """SimHash of each line: per bit, what most of its words' hashes have."""
+    """One row per line: its SimHash, that of each block, and a number whose bits tell which of ``BINS`` hold enough words."""
     sizes = np.array([len(words) for words in lines])
     hashes = hashed(np.frombuffer(b" ".join(b" ".join(words) for words in lines), np.uint8))
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64).ravel()
+    part = np.repeat(np.arange(len(lines)) * BLOCKS, sizes) + (hashes >> np.uint64(32)).astype(np.int64) % BLOCKS
+    order = np.argsort(part, kind="stable")
+    found, first = np.unique(part[order], return_index=True)
+    bits = np.unpackbits(hashes[order].view(np.uint8).reshape(-1, 8), axis=1)
+    ones = np.zeros((len(lines) * BLOCKS, 64), np.int32)
+    ones[found] = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
+    words = np.bincount(part, minlength=len(ones))
+    majority = lambda n, size: np.packbits(2 * n > size[:, None], axis=1).view(np.int64).ravel()
+    blocks = majority(ones, words).reshape(-1, BLOCKS)
+    words = words.reshape(-1, BLOCKS)
+    usable = sum((words[:, list(kept)].sum(axis=1) >= LEAST_WORDS).astype(np.int64) << i for i, kept in enumerate(BINS))
+    return np.column_stack([majority(ones.reshape(-1, BLOCKS, 64).sum(axis=1), sizes), blocks, usable])
+
+
+PRINTS = ["print", *(f"block_{i}" for i in range(BLOCKS)), "usable"]
 
 
 def line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Place, digest and fingerprint of every line."""
     for batch in batches:
-        rows, places, digests, prints = [], [], [], [np.zeros(0, np.int64)]
+        rows, places, digests, prints = [], [], [], [np.zeros((0, len(PRINTS)), np.int64)]
         for i, text in enumerate(batch.column(1)):
             if found := normal_lines(text.as_py()):
                 rows.extend([i] * len(found))
@@ -64,8 +76,8 @@ def line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digests.extend(hashlib.blake2b(b" ".join(words), digest_size=16).digest() for _, words in found)
                 prints.append(fingerprints([words for _, words in found]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(digests, pa.binary()), pa.array(np.concatenate(prints))],
-            names=["id", "at", "digest", "print"])
+            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(digests, pa.binary()),
+             *map(pa.array, np.concatenate(prints).T.copy())], names=["id", "at", "digest", *PRINTS])
 
 
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,47 +89,23 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array([x.decode() for x in lines], pa.string())], names=["digest", "line"])
 
 
-def bin_masks(lines: int) -> list[int]:
-    """Masks of whole blocks such that fingerprints within the distance agree under one of them.
-
-    The fewest masks are chosen whose bins hold about one line by chance.
-    """
-    wanted = min(40.0, log2(max(2, lines)) + 2)
-    blocks = min((n for n in range(DISTANCE + 1, 17) if 64 * (n - DISTANCE) / n >= wanted), key=lambda n: comb(n, DISTANCE))
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    whole = [((1 << edges[i + 1]) - 1) ^ ((1 << edges[i]) - 1) for i in range(blocks)]
-    return [sum(kept) for kept in combinations(whole, blocks - DISTANCE)]
-
-
-def signed(mask: int) -> int:
-    return mask - (1 << 64) if mask >> 63 else mask
-
-
-def near_bins(lines: DataFrame) -> DataFrame:
-    """``id`` and ``bin`` of the lines that may have another one within the distance in their bin.
-
-    Most bins are shared by chance. A small bin is settled here: a line leaves it
-    if none of the others is near. Larger bins stay whole for the rounds.
-    """
-    masks = [F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(signed(m)))) for i, m in enumerate(bin_masks(lines.count()))]
-    dealt = lines.select(F.col("line_id").alias("id"), "print", F.explode(F.array(*masks)).alias("bin"))
-    full = stored(dealt.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "full-bins")
-    members = stored(dealt.join(small_side(full), "bin"), "bin-members")
-    near = lambda x, y: (x["id"] != y["id"]) & (F.bit_count(x["print"].bitwiseXOR(y["print"])) <= DISTANCE)
-    small = members.filter(F.col("n") <= SMALL_BIN).groupBy("bin").agg(F.collect_list(F.struct("id", "print")).alias("all"))
-    left = small.select("bin", F.explode(F.filter("all", lambda x: F.exists("all", lambda y: near(x, y)))).alias("line"))
-    return stored(left.select("line.id", "bin").union(members.filter(F.col("n") > SMALL_BIN).select("id", "bin")), "shared-bins")
+def shared_bins(lines: DataFrame) -> DataFrame:
+    """``id`` and ``bin`` of the lines that share a bin with another one."""
+    bins = [F.when(F.col("usable").bitwiseAND(1 << i) != 0, F.xxhash64(F.lit(i), *(f"block_{k}" for k in kept))) for i, kept in enumerate(BINS)]
+    dealt = lines.select(F.col("line_id").alias("id"), F.explode(F.array_compact(F.array(*bins))).alias("bin"))
+    full = stored(dealt.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bin"), "full-bins")
+    return stored(dealt.join(small_side(full), "bin").select("id", "bin"), "shared-bins")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that repeat an earlier one: the id, and the sorted numbers of its lines (from 0) to drop."""
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    places = stored(rows.filter("id is not null").mapInArrow(line_batches, f"id {id_type}, at int, digest binary, print bigint"), "lines")
-    lines = places.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.first("print").alias("print"))
+    places = stored(rows.filter("id is not null").mapInArrow(line_batches, f"id {id_type}, at int, digest binary, " + ", ".join(f"{p} bigint" for p in PRINTS)), "lines")
+    lines = places.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), *(F.first(p).alias(p) for p in PRINTS))
     lines = stored(lines.withColumn("line_id", F.xxhash64("digest")), "distinct-lines")
 
-    shared = near_bins(lines)
+    shared = shared_bins(lines)
     wanted = small_side(stored(lines.join(small_side(stored(shared.select(F.col("id").alias("line_id")).distinct(), "near-lines")), "line_id", "left_semi")
                                .select("digest", "line_id", "print"), "wanted-lines"))
     texts = rows.select("text").mapInArrow(text_batches, "digest binary, line string").join(wanted, "digest").groupBy("line_id").agg(F.first("line").alias("line"))
@@ -149,7 +137,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's text without the lines that repeat an earlier one.
 
-    Lines of fewer than five words stay. Of similar lines, the one in the
+    Lines without any word stay. Lines of fewer than three words are dropped as equal
+    copies only, and of those with up to seven, some similar ones are missed. Of similar lines, the one in the
     document with the smallest id stays, there the first. Returns the id, the
     remaining ``text``, ``n_lines`` and ``dropped`` (numbers of the dropped lines,
     from 0), one row per input row. Null texts stay null and have no lines. Rows
