@@ -34,27 +34,59 @@ LEAST_WORDS = 3
 DISTANCE = 24
 #: Linked lines differ in at most this share of the longer one's characters.
 EDITS = 0.1
+#: Bytes of lines that a task works on at once.
+AT_ONCE = 1 << 20
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\v\f\r", b"abcdefghijklmnopqrstuvwxyz    ")
 
 
-def normal_lines(text: str | None) -> list[tuple[int, list[bytes]]]:
-    """Number and normalised words of every line that has any."""
+def normal_lines(text: str | None) -> list[tuple[int, bytes]]:
+    """Number and normalised form of every line that has a word."""
     folded = (text or "").encode().translate(FOLDED, punctuation.encode())
-    split = ((at, line.split()) for at, line in enumerate(folded.split(b"\n")))
-    return [(at, words) for at, words in split if words]
-
-
-def fingerprints(lines: list[list[bytes]]) -> np.ndarray:
-    """One row per line: its SimHash, that of each block, and a number whose bits tell which of ``BINS`` hold enough words."""
-    sizes = np.array([len(words) for words in lines])
-    hashes = hashed(np.frombuffer(b" ".join(b" ".join(words) for words in lines), np.uint8))
+    normal = ((at, b" ".join(line.split())) for at, line in enumerate(folded.split(b"\n")))
+    return [(at, line) for at, line in normal if line]
+
+
+def line_runs(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Row, number and normalised form of the lines of whole texts, about a megabyte at a time."""
+    rows, places, lines, size = [], [], [], 0
+    for row, text in enumerate(texts):
+        for at, line in normal_lines(text.as_py()):
+            rows.append(row)
+            places.append(at)
+            lines.append(line)
+            size += len(line)
+        if size >= AT_ONCE:
+            yield rows, places, lines
+            rows, places, lines, size = [], [], [], 0
+    if lines:
+        yield rows, places, lines
+
+
+def digests(lines: list[bytes]) -> pa.Array:
+    return pa.array([hashlib.blake2b(line, digest_size=16).digest() for line in lines], pa.binary())
+
+
+def bit_counts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many hashes of each run have each bit. Four 16-bit counters are added at a time, in runs of fewer than 65,536."""
+    lanes, step = np.uint64(0x0001000100010001), 65_535
+    sizes = np.diff(np.append(first, len(hashes)))
+    pieces = -(-sizes // step)
+    of = np.repeat(np.arange(len(first)), pieces)
+    cuts = first[of] + (np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * step
+    counts = np.stack([np.add.reduceat((hashes >> np.uint64(i)) & lanes, cuts).view(np.uint16).reshape(-1, 4) for i in range(16)], axis=2)
+    return np.add.reduceat(counts.reshape(-1, 64), np.cumsum(pieces) - pieces, axis=0, dtype=np.int32)
+
+
+def fingerprints(lines: list[bytes]) -> np.ndarray:
+    """One row per normalised line: its SimHash, that of each block, and a number whose bits tell which of ``BINS`` hold enough words."""
+    sizes = np.array([line.count(b" ") + 1 for line in lines])
+    hashes = hashed(np.frombuffer(b" ".join(lines), np.uint8))
     part = np.repeat(np.arange(len(lines)) * BLOCKS, sizes) + (hashes >> np.uint64(32)).astype(np.int64) % BLOCKS
-    order = np.argsort(part, kind="stable")
-    found, first = np.unique(part[order], return_index=True)
-    bits = np.unpackbits(hashes[order].view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.zeros((len(lines) * BLOCKS, 64), np.int32)
-    ones[found] = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-    words = np.bincount(part, minlength=len(ones))
+    words = np.bincount(part, minlength=len(lines) * BLOCKS)
+    order = np.argsort(part.astype(np.min_scalar_type(len(words))), kind="stable")
+    found = np.flatnonzero(words)
+    ones = np.zeros((len(words), 64), np.int32)
+    ones[found] = bit_counts(hashes[order], (np.cumsum(words) - words)[found])
     majority = lambda n, size: np.packbits(2 * n > size[:, None], axis=1).view(np.int64).ravel()
     blocks = majority(ones, words).reshape(-1, BLOCKS)
     words = words.reshape(-1, BLOCKS)
@@ -68,25 +100,17 @@ PRINTS = ["print", *(f"block_{i}" for i in range(BLOCKS)), "usable"]
 def line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Place, digest and fingerprint of every line."""
     for batch in batches:
-        rows, places, digests, prints = [], [], [], [np.zeros((0, len(PRINTS)), np.int64)]
-        for i, text in enumerate(batch.column(1)):
-            if found := normal_lines(text.as_py()):
-                rows.extend([i] * len(found))
-                places.extend(at for at, _ in found)
-                digests.extend(hashlib.blake2b(b" ".join(words), digest_size=16).digest() for _, words in found)
-                prints.append(fingerprints([words for _, words in found]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(digests, pa.binary()),
-             *map(pa.array, np.concatenate(prints).T.copy())], names=["id", "at", "digest", *PRINTS])
+        for rows, places, lines in line_runs(batch.column(1)):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), digests(lines),
+                 *map(pa.array, fingerprints(lines).T.copy())], names=["id", "at", "digest", *PRINTS])
 
 
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest and normalised text of every line."""
     for batch in batches:
-        for text in batch.column(0):
-            lines = [b" ".join(words) for _, words in normal_lines(text.as_py())]
-            yield pa.RecordBatch.from_arrays([pa.array([hashlib.blake2b(x, digest_size=16).digest() for x in lines], pa.binary()),
-                                              pa.array([x.decode() for x in lines], pa.string())], names=["digest", "line"])
+        for _, _, lines in line_runs(batch.column(0)):
+            yield pa.RecordBatch.from_arrays([digests(lines), pa.array([x.decode() for x in lines], pa.string())], names=["digest", "line"])
 
 
 def shared_bins(lines: DataFrame) -> DataFrame:
@@ -124,7 +148,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         side = lambda x: texts.select(F.col("line_id").alias(x), F.col("line").alias(f"line_{x}"))
         most = F.floor(EDITS * F.greatest(F.length("line_a"), F.length("line_b"))).cast("int")
         both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("most", most)
-        return both.filter(F.expr("levenshtein(line_a, line_b, most) >= 0")).select("a", "b")
+        # Most copies have few edits, and a low limit makes the comparison of long lines much cheaper.
+        return both.filter("levenshtein(line_a, line_b, least(most, 8)) >= 0 or (most > 8 and levenshtein(line_a, line_b, most) >= 0)").select("a", "b")
 
     grouped = small_side(stored(binned_groups(shared, estimated, confirmed, remaining).toDF("line_id", "group"), "line-groups"))
     repeated = lines.join(grouped, "line_id", "left").filter("n > 1 or group is not null").select("digest", F.coalesce("group", "line_id").alias("group"))
