@@ -34,11 +34,11 @@ DIFFERENT = 1.96
 
 
 def host(url: Column) -> Column:
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), r"^.*?://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
 
 
 def path(url: Column) -> Column:
-    return F.regexp_extract(F.coalesce(url, F.lit("")), r"^.*?://[^/?#]*([^?#]*)", 1)
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
 def ruled(rules: dict[str, str]) -> tuple[Column, Column]:
