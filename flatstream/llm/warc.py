@@ -33,6 +33,8 @@ from flatstream.llm.store import small_side, stored
 
 #: Smaller payloads are always stored in full: a reference would take as much room.
 LEAST_REVISIT = 1000
+#: Most tasks that archives are dealt to for reading.
+READERS = 10_000
 #: Ranges of ids that are weighed to cut the shards.
 BLOCKS = 10_000
 RECORD_ID = re.compile(r"<urn:page:(-?\d+)>")
@@ -117,20 +119,20 @@ def file_rows(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def write_batches(folder: str, date: str, file_bytes: int):
-    """Writes rows sorted by shard and page; a page's reference comes just before it."""
+    """Writes rows sorted by shard, page and payload digest; a page's reference comes just before it."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, refers = None, (None, None)
+        writer, refers = None, (None, None, None)
         for batch in batches:
-            for shard, page_id, is_page, url, payload, refers_to in zip(*(column for column in batch.columns)):
-                shard, page_id = shard.as_py(), page_id.as_py()
+            for shard, page_id, digest, is_page, url, payload, refers_to in zip(*(column for column in batch.columns)):
+                shard, page_id, digest = shard.as_py(), page_id.as_py(), digest.as_py()
                 if not is_page.as_py():
-                    refers = page_id, refers_to.as_py()
+                    refers = page_id, digest, refers_to.as_py()
                     continue
                 if writer is None or writer.shard != shard:
                     if writer is not None:
                         yield file_rows(writer.close())
                     writer = ShardWriter(folder, shard, date, file_bytes)
-                earlier = refers[1] if page_id is not None and refers[0] == page_id else None
+                earlier = refers[2] if digest is not None and refers[:2] == (page_id, digest) else None
                 writer.write(record(page_id, url.as_py(), payload.as_py(), earlier, date))
         yield file_rows(writer.close() if writer else [])
     return work
@@ -159,7 +161,7 @@ def shard_of(pages: DataFrame, page_id: Column, shard_bytes: int) -> tuple[DataF
 
 
 def write_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-                shard_bytes: int = 32 << 20, file_bytes: int = 1 << 30, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
+                shard_bytes: int = 32 << 20, file_bytes: int = 2 << 20, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
     """Archives every page and returns the manifest: ``name``, ``records`` and ``bytes`` of each file.
 
     ``folder`` must be one that all executors share. Of pages with equal payloads
@@ -169,17 +171,18 @@ def write_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     """
     payload = F.coalesce(pages[payload_col].cast("string"), F.lit("")).cast("binary")
     rows = pages.select(pages[id_col].cast("bigint").alias("page_id"), pages[url_col].cast("string").alias("url"), payload.alias("payload"))
-    digests = rows.filter(F.octet_length("payload") >= LEAST_REVISIT).select("page_id", F.sha2("payload", 256).alias("digest"))
+    rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= LEAST_REVISIT, F.sha2("payload", 256)))
+    digests = rows.filter("digest is not null").select("page_id", "digest")
     digests = stored(digests, "payload-digests")
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    revisits = digests.join(small_side(stored(kept, "payloads")), "digest").filter("page_id <> refers_to")
+    revisits = digests.join(small_side(stored(kept, "payloads")), "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
     shards, block = shard_of(rows, F.col("page_id"), shard_bytes)
-    both = rows.select("page_id", F.lit(True).alias("is_page"), "url", "payload", F.lit(None).cast("bigint").alias("refers_to")).union(
-        revisits.select("page_id", F.lit(False), F.lit(None), F.lit(None), "refers_to"))
+    both = rows.select("page_id", "digest", F.lit(True).alias("is_page"), "url", "payload", F.lit(None).cast("bigint").alias("refers_to")).union(
+        revisits.select("page_id", "digest", F.lit(False), F.lit(None), F.lit(None), "refers_to"))
     shards = F.broadcast(stored(shards, "shards")).withColumnRenamed("block", "of_block")
     dealt = both.join(shards, block.eqNullSafe(F.col("of_block"))).select("shard", *both.columns)
-    ordered = dealt.repartition("shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "payload")
+    ordered = dealt.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", "is_page", "url", "payload")
     written = stored(ordered.mapInArrow(write_batches(folder, date, file_bytes), FILES), "written-files")
     return stored(written.mapInArrow(rename_batches(folder), FILES).drop("temporary"), "manifest")
 
@@ -233,6 +236,7 @@ def page_rows(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def read_pages(spark: SparkSession, manifest: DataFrame, folder: str) -> DataFrame:
-    """One row per archived page, read from the files that ``manifest`` names."""
-    names = manifest.select("name").repartition("name")
+    """One row per archived page, read from the files that ``manifest`` names, up to ``READERS`` tasks at once."""
+    # A stated number of partitions is kept, however short the list of names is.
+    names = manifest.select("name").repartition(max(1, min(manifest.count(), READERS)))
     return names.mapInArrow(read_batches(folder), PAGES)

@@ -137,5 +137,21 @@ def test_archives_round_trip(spark):
     first = {r.name: (r.records, r.bytes) for r in manifest.collect()}
     again = warc.write_pages(pages.repartition(7), run_dir(spark, "archive-test"), shard_bytes=20_000, file_bytes=1_000)
     assert len(first) > 5 and first == {r.name: (r.records, r.bytes) for r in again.collect()}
+    assert warc.read_pages(spark, manifest, folder).rdd.getNumPartitions() == len(first)
     none = warc.write_pages(pages.limit(0), folder)
     assert warc.read_pages(spark, none, folder).count() == 0
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    """Invented pages: one of two with the same id repeats the payload of a later page."""
+    a, b = "a" * 1500, "b" * 1500
+    pages = spark.createDataFrame([(5, "http://h/5", a), (5, "http://h/5", b), (9, "http://h/9", a)], "page_id long, url string, html string")
+    folder = run_dir(spark, "archive-test")
+    got = {(r.page_id, r.payload_digest): (r.record_type, r.refers_to) for r in warc.read_pages(spark, warc.write_pages(pages, folder), folder).collect()}
+    sha = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    assert got == {(5, sha(a)): ("revisit", 9), (5, sha(b)): ("response", None), (9, sha(a)): ("response", None)}
+
+
+def test_hosts_start_after_the_first_mark_in_any_line(spark):
+    urls = spark.createDataFrame([("x\ny://A.com/p\nq?r",), ("://b/",), ("none",), (None,)], "url string")
+    assert [tuple(r) for r in urls.select(url_filter.host(F.col("url")), url_filter.path(F.col("url"))).collect()] == [("a.com", "/p\nq"), ("b", "/"), ("", ""), ("", "")]
