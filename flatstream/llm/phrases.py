@@ -1,44 +1,50 @@
 """Fixed phrases of each language, found by dynamic itemset counting.
 
-Texts are dealt to a few shards, which are scanned in turn, over and over. The first
-cycle counts words. As soon as both parts of a longer phrase have been found often enough
-(the phrase without its last word, and without its first), the phrase is active: it is
+Every frequent word gets a number. A longer phrase is a pair of numbers: the phrase without
+its last word, and without its first. Once it is frequent it gets a number too, so two numbers
+name a phrase of any length exactly.
+
+Texts, as numbers, are dealt to a few shards, which are scanned in turn, over and over. As soon
+as both parts of a longer phrase have been found often enough, the phrase is active: it is
 counted from the next shard on, until every shard has been seen once. Phrases of all
 lengths are thus counted in the same scans, and few phrases that are rare are ever counted.
 
-These scans work on hashed words, and a table of fixed size (``CELLS``) tells which phrases
-are active. Phrases that share a hash or a cell only make more phrases count as frequent.
-A last scan counts these by their texts, so the result is exact. With many more frequent
-phrases than cells the scans spare less work, but find the same.
+Counts travel as sorted arrays, a range of keys each, and ranges are added up side by side.
+Tasks hold the numbers of the frequent phrases of two and three words, 20 bytes for each.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatstream.llm.store import stored
-from flatstream.plans.common import run_dir
+from flatstream.plans.common import dense_index, run_dir
 
 #: Occurrences that make a phrase a candidate.
 FREQUENT = 30
 LONGEST = 4
 #: Phrases reported per language.
 TOP = 2000
-SHARDS = 3
+SHARDS = 2
+#: Marks that tell most rare phrases without a search. Phrases that share one only cost a search.
 CELLS = 1 << 24
-#: Words that a task counts at once. It holds the counts of twice as many phrases.
-AT_ONCE = 350_000
+#: Words that a task counts at once.
+AT_ONCE = 1_000_000
 
 GAP = b"\xff"  # stands for a sentence mark; no UTF-8 text holds this byte
 LETTERS = bytes(range(256)).translate(bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + GAP * 10))
-ONE, TWO = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+# Keys are pairs times an odd number, which spreads them evenly and can be undone.
+SPREAD = 0x9E3779B97F4A7C15
+UNDO = np.uint64(pow(SPREAD, -1, 1 << 64))
+HALF = np.uint64(32)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -48,183 +54,202 @@ def words_of(text: bytes) -> list[bytes]:
     return words
 
 
-def codes_of(lang: str, words: list[bytes]) -> np.ndarray:
-    """A number for each word of a language; gaps are 0."""
-    codes = np.fromiter(map(crc32, words, repeat(crc32(lang.encode()))), np.uint32, len(words))
-    codes[codes == 0] = 1
-    codes[np.fromiter(map(GAP.__eq__, words), bool, len(words))] = 0
-    return codes
+def word_batches(at_once: int):
+    """Counts of the words of each language; the empty word stands for all of them."""
+    def found(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, words in counts.items():
+            words.pop(GAP)
+            words[b""] = words.total()
+            yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(words), np.int8))), pa.array(words.keys(), pa.binary()),
+                                              pa.array(words.values(), pa.int64())], names=["lang", "word", "n"])
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = defaultdict(Counter)
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counts[lang].update(words_of(text.as_py()))
+            if sum(map(len, counts.values())) >= at_once // 4:
+                yield from found(counts)
+                counts.clear()
+        yield from found(counts)
+    return work
 
-def code_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes = [codes_of(lang, words_of(text.as_py())).tobytes() for lang, text in zip(batch.column(0).to_pylist(), batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(codes, pa.binary())], names=["shard", "codes"])
 
+def number_batches(numbers, at_once: int):
+    """Texts as the numbers of their words, many texts to a row; gaps and rare words are 0."""
+    def coded(held: dict[str, list[bytes]]) -> bytes:
+        codes = [np.zeros(1, np.int32)]
+        for lang, words in held.items():
+            first, known = numbers.value[lang]
+            at = pc.index_in(pa.array(words, pa.binary()), value_set=known)
+            codes.append(pc.fill_null(pc.add(at, pa.scalar(first, pa.int32())), 0).to_numpy(zero_copy_only=False))
+        codes = np.concatenate(codes)
+        return codes[np.append(True, (codes[1:] != 0) | (codes[:-1] != 0))].tobytes()
 
-def cell(hashes: np.ndarray, cells: int) -> np.ndarray:
-    """The first bits of a hash; ``cells`` is a power of two."""
-    return (hashes >> np.uint64(65 - cells.bit_length())).astype(np.int64)
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, shard = defaultdict(list), 0, TaskContext.get().partitionId()
+        row = lambda: pa.RecordBatch.from_arrays([pa.array([shard % SHARDS], pa.int32()), pa.array([coded(held)], pa.binary())], names=["shard", "codes"])
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if lang in numbers.value:
+                    words = words_of(text.as_py())
+                    held[lang] += words
+                    size += len(words)
+                if size >= at_once:
+                    yield row()
+                    held.clear()
+                    size, shard = 0, shard + 1
+        yield row()
+    return work
 
 
-def phrases_in(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length: hashes of the phrases that start at each word, and which of them cross no gap."""
-    words = codes.astype(np.uint64) * ONE
-    hashes, whole = words, codes != 0
-    yield 1, hashes, whole
-    for size in range(2, LONGEST + 1):
-        hashes = hashes[:-1] * TWO + words[size - 1:]
-        whole = whole[:-1] & (codes[size - 1:] != 0)
-        yield size, hashes, whole
-
-
-def scan_batches(reached, step: int, at_once: int):
-    """Counts of the active phrases; ``reached`` has the last step, plus 1, in which a phrase of a cell became frequent."""
-    def count(codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        steps, parts = reached.value, None
-        for size, hashes, whole in phrases_in(codes):
-            if size == 1:
-                active = whole if step < SHARDS else np.zeros(len(whole), bool)
-            else:
-                first, second = parts[:-1], parts[1:]
-                active = whole & (first > 0) & (second > 0) & (np.maximum(first, second) + SHARDS > step)
-            parts = steps[cell(hashes, len(steps))]
-            found, n = np.unique(hashes[active], return_counts=True)
-            keys = (found & ~np.uint64(3) | np.uint64(size - 1)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], names=["key", "n"])
+class Known:
+    """The phrases with a number: ``since`` and ``size`` by number, and the numbers of longer ones by key.
 
+    A phrase counts as a part of longer ones from step ``since`` on.
+    """
+
+    def __init__(self, words: int, cells: int) -> None:
+        self.since, self.size = np.zeros(words + 1, np.uint8), np.ones(words + 1, np.uint8)
+        self.keys, self.numbers = np.array([], np.uint64), np.array([], np.int32)
+        self.marks, self.shift = np.zeros(cells, bool), np.uint64(65 - cells.bit_length())
+
+    def add(self, keys: np.ndarray, step: int) -> None:
+        left, _ = parts_of(keys)
+        numbers = np.arange(len(self.since), len(self.since) + len(keys), dtype=np.int32)
+        self.size = np.append(self.size, self.size[left] + np.uint8(1))
+        self.since = np.append(self.since, np.full(len(keys), step, np.uint8))
+        self.marks[keys >> self.shift] = True
+        keys = np.append(self.keys, keys)
+        order = np.argsort(keys)
+        self.keys, self.numbers = keys[order], np.append(self.numbers, numbers)[order]
+
+    def numbers_of(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each phrase, 0 if it has none."""
+        out = np.zeros(len(keys), np.int32)
+        at = np.flatnonzero(self.marks[keys >> self.shift])
+        spot = np.searchsorted(self.keys, keys[at])
+        spot[spot == len(self.keys)] = 0
+        same = self.keys[spot] == keys[at] if len(self.keys) else np.zeros(0, bool)
+        out[at[same]] = self.numbers[spot[same]]
+        return out
+
+    def newest(self, keys: np.ndarray) -> np.ndarray:
+        """The step from which both parts of each phrase have been known."""
+        left, right = parts_of(keys)
+        return np.maximum(self.since[left], self.since[right])
+
+
+def parts_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = keys * UNDO
+    return pairs >> HALF, pairs & np.uint64(0xFFFFFFFF)
+
+
+def packed(keys: np.ndarray, n: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Sorted keys and their counts, one row for each range of keys with the same first bits."""
+    edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
+    rows = [(i, k.tobytes(), m.tobytes()) for i, (k, m) in enumerate(zip(np.split(keys, edges), np.split(n, edges))) if len(k)]
+    part, keys, n = zip(*rows) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(keys, pa.binary()), pa.array(n, pa.binary())], names=["part", "keys", "n"])
+
+
+def scan_batches(known, step: int, bits: int):
+    """Counts of the active phrases."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for batch in batches:
             for codes in batch.column(0):
-                held.append(codes.as_py())
-                size += len(held[-1]) // 4
-                if size >= at_once:
-                    yield from count(np.frombuffer(b"".join(held), np.uint32))
-                    held, size = [], 0
-        yield from count(np.frombuffer(b"".join(held), np.uint32))
+                numbers, active = np.frombuffer(codes.as_py(), np.int32), []
+                for size in range(2, LONGEST + 1):
+                    at = np.flatnonzero((numbers[:-1] != 0) & (numbers[1:] != 0))
+                    keys = (numbers[at].astype(np.uint64) << HALF | numbers[at + 1].astype(np.uint64)) * np.uint64(SPREAD)
+                    newest = np.maximum(known.value.since[numbers[at]], known.value.since[numbers[at + 1]])
+                    active.append(keys[newest + SHARDS > step])
+                    if size < LONGEST:
+                        numbers = np.zeros(len(numbers), np.int32)
+                        numbers[at] = known.value.numbers_of(keys)
+                keys, n = np.unique(np.concatenate(active), return_counts=True)
+                yield packed(keys, n.astype(np.int64), bits)
     return work
 
 
-class Found:
-    """Counts of the phrases that one task has found, in sorted arrays; a text is kept once."""
-
-    def __init__(self) -> None:
-        self.words: dict[bytes, int] = {}
-        self.keys, self.n, self.rows = np.array([], np.uint64), np.array([], np.int64), np.array([], np.int64)
-        self.texts: list[pa.Array] = []
-
-    def add(self, cells: np.ndarray, langs: list[str], words: list[bytes], codes: np.ndarray, lang_at: np.ndarray) -> None:
-        """Counts phrases whose cell is marked, and all words of each language."""
-        lines = [lang.encode() + b"\n" for lang in langs]
-        for size, hashes, whole in phrases_in(codes):
-            if size == 1:
-                for line, n in zip(lines, np.bincount(lang_at[whole], minlength=len(langs)).tolist()):
-                    self.words[line] = self.words.get(line, 0) + n
-            at = np.flatnonzero(whole)
-            at = at[cells[cell(hashes[at], len(cells))]]
-            found, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-            spot = np.searchsorted(self.keys, found)
-            known = spot < len(self.keys)
-            known[known] = self.keys[spot[known]] == found[known]
-            self.n[spot[known]] += n[known]
-            new = at[first[~known]]
-            self.texts.append(pa.array((lines[lang] + b" ".join(words[i:i + size]) for i, lang in zip(new.tolist(), lang_at[new].tolist())), pa.binary()))
-            keys = np.concatenate([self.keys, found[~known]])
-            order = np.argsort(keys, kind="stable")
-            self.rows = np.concatenate([self.rows, np.arange(len(self.keys), len(keys))])[order]
-            self.keys, self.n = keys[order], np.concatenate([self.n, n[~known]])[order]
-
-    def batches(self) -> Iterator[pa.RecordBatch]:
-        """All counts so far, which are then forgotten. Each is one line of language and phrase; the empty phrase stands for all words."""
-        yield pa.RecordBatch.from_arrays([pa.array(self.words.keys(), pa.binary()), pa.array(self.words.values(), pa.int64())], names=["found", "n"])
-        n, done = np.empty_like(self.n), 0
-        n[self.rows] = self.n
-        for texts in self.texts:
-            yield pa.RecordBatch.from_arrays([texts, pa.array(n[done:done + len(texts)])], names=["found", "n"])
-            done += len(texts)
-        self.__init__()
-
-
-def text_batches(frequent, at_once: int):
-    """Texts and counts of the phrases whose cell is frequent."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, langs, words, codes, lang_at = Found(), {}, [], [], []
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = words_of(text.as_py())
-                words += own
-                codes.append(codes_of(lang, own))
-                lang_at.append(np.full(len(own), langs.setdefault(lang, len(langs)), np.int32))
-                if len(words) >= at_once:
-                    found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
-                    langs, words, codes, lang_at = {}, [], [], []
-                    if len(found.keys) >= 2 * at_once:
-                        yield from found.batches()
-        if words:
-            found.add(frequent.value, list(langs), words, np.concatenate(codes), np.concatenate(lang_at))
-        yield from found.batches()
+def added(known, step: int):
+    """The counts of one range of keys added up; ``new`` has the phrases that have become frequent and can be part of longer ones.
+
+    Phrases that stayed rare are forgotten once all shards have been seen.
+    """
+    def work(table: pa.Table) -> pa.Table:
+        keys, n = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("keys", np.uint64), ("n", np.int64)))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, n = keys[first], np.add.reduceat(n[order], first)
+        frequent = n >= FREQUENT
+        kept = frequent | (known.value.newest(keys) + SHARDS > step + 1)
+        new = keys[frequent]
+        new = new[(known.value.size[parts_of(new)[0]] < LONGEST - 1) & (known.value.numbers_of(new) == 0)]
+        return pa.table({"part": pa.array([table["part"][0].as_py()], pa.int32()), "keys": pa.array([keys[kept].tobytes()], pa.binary()),
+                         "n": pa.array([n[kept].tobytes()], pa.binary()), "new": pa.array([new.tobytes()], pa.binary())})
     return work
 
 
-def cells_of(found: DataFrame, cells: int) -> np.ndarray:
-    """The different cells of a table of keys: at most ``cells`` numbers."""
-    number = F.shiftrightunsigned("key", 65 - cells.bit_length()).cast("int")
-    return found.select(number.alias("cell")).distinct().toArrow()["cell"].to_numpy()
+def phrase_batches(known):
+    """Frequent phrases, one a row: their number (0 for the longest), their parts, count and size."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, n in zip(batch.column(0), batch.column(1)):
+                keys, n = np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(n.as_py(), np.int64)
+                keys, n = keys[n >= FREQUENT], n[n >= FREQUENT]
+                left, right = parts_of(keys)
+                columns = [known.value.numbers_of(keys), left, right, n, known.value.size[left] + 1]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["id", "left", "right", "n", "size"])
+    return work
 
 
-def frequent_cells(texts: DataFrame, cells: int, at_once: int) -> np.ndarray:
-    """Which cells hold phrases that may be frequent, by cyclic scans of the shards."""
+def longer_phrases(texts: DataFrame, words: DataFrame, total: int, cells: int, at_once: int) -> DataFrame:
+    """Frequent phrases of two words or more, by cyclic scans of the shards. ``words`` are the frequent ones with their numbers."""
     spark = texts.sparkSession
+    share = spark.sparkContext.broadcast
+    table = words.select("lang", "word", "id").toArrow().sort_by("id")
+    spans = table.group_by("lang").aggregate([("id", "min"), ("id", "count")]).to_pylist()
+    numbers = {s["lang"]: (s["id_min"], table["word"].slice(s["id_min"] - 1, s["id_count"]).combine_chunks()) for s in spans}
     folder = f"{run_dir(spark, 'phrase-words')}/shards"
-    dealt = texts.select("lang", "text", (F.monotonically_increasing_id() % SHARDS).cast("int").alias("shard"))
-    dealt.mapInArrow(code_batches, "shard int, codes binary").write.partitionBy("shard").parquet(folder)
+    texts.mapInArrow(number_batches(share(numbers), at_once), "shard int, codes binary").write.partitionBy("shard").parquet(folder)
     coded = spark.read.schema("codes binary, shard int").parquet(folder)
 
-    reached = np.zeros(cells, np.uint8)
-    counts, step, last = None, 0, 0
-    while step < SHARDS or step <= last + SHARDS:
-        shared = spark.sparkContext.broadcast(reached)
-        new = coded.filter(F.col("shard") == step % SHARDS).select("codes").mapInArrow(scan_batches(shared, step, at_once), "key bigint, n bigint")
-        counts = stored(added(counts, new, step), "phrase-counts")
-        now = cells_of(counts.filter(F.col("new") & (F.col("key").bitwiseAND(3) < LONGEST - 1)), cells)
-        if len(now):
-            reached[now], last = step + 1, step
-        shared.unpersist()
+    bits = (total // 1_000_000).bit_length()
+    known, counts, step, last = Known(len(table), cells), None, 0, 0
+    while step < last + SHARDS:
+        shared = share(known)
+        rows = coded.filter(F.col("shard") == step % SHARDS).select("codes").mapInArrow(scan_batches(shared, step, bits), "part int, keys binary, n binary")
+        if counts is not None:
+            rows = rows.unionByName(counts.drop("new"))
+        counts = stored(rows.groupBy("part").applyInArrow(added(shared, step), "part int, keys binary, n binary, new binary"), "phrase-counts")
+        new = np.frombuffer(b"".join(counts.select("new").toArrow()["new"].to_pylist()), np.uint64)
         step += 1
-    frequent = np.zeros(cells, bool)
-    frequent[cells_of(counts.filter(F.col("n") >= FREQUENT), cells)] = True
-    return frequent
-
-
-def added(counts: DataFrame | None, new: DataFrame, step: int) -> DataFrame:
-    """Counts with those of one shard added, unless the phrase was counted there in an earlier cycle.
-
-    Phrases that stayed rare are forgotten once all shards have been seen.
-    """
-    bit = 1 << (step % SHARDS)
-    rows = new.select("key", F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("shards"), F.lit(-1).alias("last"), F.col("n").alias("more"))
-    if counts is not None:
-        rows = rows.unionByName(counts.select("key", "n", "shards", "last", F.lit(0).cast("bigint").alias("more")))
-    rows = rows.groupBy("key").agg(F.sum("n").alias("before"), F.max("shards").alias("shards"), F.max("last").alias("last"), F.sum("more").alias("more"))
-    fresh = F.col("shards").bitwiseAND(bit) == 0
-    seen = F.col("more") > 0
-    rows = rows.select("key", "before", (F.col("before") + F.when(fresh, F.col("more")).otherwise(0)).alias("n"),
-                       F.when(seen, F.col("shards").bitwiseOR(bit)).otherwise(F.col("shards")).alias("shards"), F.when(seen, step).otherwise(F.col("last")).alias("last"))
-    words_done = (F.col("key").bitwiseAND(3) == 0) & F.lit(step >= SHARDS - 1)
-    rare = (F.col("n") < FREQUENT) & (words_done | (F.col("last") <= step - SHARDS))
-    return rows.filter(~rare).select("key", "n", "shards", "last", ((F.col("before") < FREQUENT) & (F.col("n") >= FREQUENT)).alias("new"))
+        if len(new):
+            known.add(new, step)
+            last = step
+    return counts.select("keys", "n").mapInArrow(phrase_batches(share(known)), "id bigint, left bigint, right bigint, n bigint, size bigint")
 
 
 def phrase_counts(texts: DataFrame, cells: int = CELLS, at_once: int = AT_ONCE) -> DataFrame:
     """Exact counts of all phrases of one to ``LONGEST`` words found ``FREQUENT`` times, and of all words as phrase ''."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_cells(texts, cells, at_once))
-    found = texts.mapInArrow(text_batches(shared, at_once), "found binary, n bigint")
-    found = found.groupBy(F.col("found").cast("string").alias("found")).agg(F.sum("n").alias("n"))
-    found = found.withColumn("phrase", F.substring_index("found", "\n", -1))
-    found = found.select(F.expr("left(found, length(found) - length(phrase) - 1)").alias("lang"), "phrase", "n")
-    found = found.withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1))
-    return stored(found.filter((F.col("n") >= FREQUENT) | (F.col("size") == 0)), "phrases")
+    words = texts.mapInArrow(word_batches(at_once), "lang string, word binary, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = stored(words.filter((F.col("n") >= FREQUENT) | (F.col("word") == F.lit(b""))), "words")
+    totals = words.filter(F.col("word") == F.lit(b""))
+    numbered = dense_index(words.filter(F.col("word") != F.lit(b"")), ["lang", "word"], "id").withColumn("id", F.col("id") + 1)
+    longer = stored(longer_phrases(texts, numbered, totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], cells, at_once), "longer-phrases")
+
+    word = F.col("word").cast("string")
+    level = numbered.select("id", "lang", word.alias("phrase"), word.alias("end"), "n", F.lit(1).alias("size"))
+    counts = totals.select("lang", word.alias("phrase"), "n", F.lit(0).alias("size")).unionByName(level.drop("id", "end"))
+    for size in range(2, LONGEST + 1):
+        first = level.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start"))
+        rest = level.select(F.col("id").alias("right"), "end")
+        level = longer.filter(F.col("size") == size).join(first, "left").join(rest, "right")
+        level = stored(level.select("id", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "end", "n", F.lit(size).alias("size")), "phrases")
+        counts = counts.unionByName(level.drop("id", "end"))
+    return counts
 
 
 def weakest_cuts(counts: DataFrame) -> DataFrame:
