@@ -49,3 +49,10 @@ def test_same_phrases_as_brute_force(spark, cells, at_once, top):
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "lang string, text string, n int, phrase string").repartition(5)
     assert sorted(map(tuple, phrases.collocations(docs, top=top, cells=cells, at_once=at_once).collect())) == brute_force(rows, top)
     assert phrases.collocations(docs.limit(0)).collect() == []
+
+
+def test_words_with_equal_checksums_are_counted_apart(spark):
+    # Made-up texts; "plumless" and "buckeroo" have the same CRC-32.
+    rows = [("en", "plumless tree. " * 31 + "buckeroo tree. " * 40), ("e", "nplumless tree. " * 35)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(map(tuple, phrases.collocations(docs).collect())) == brute_force(rows, 10)
