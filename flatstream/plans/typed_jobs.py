@@ -161,7 +161,7 @@ def order_lines_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     records = msg.drop_copies(
         tables.topic_records(spark, data_dir, topics=["store.orders"]).select(*COORDS, "msg_value")
     )
-    prep = msg.prepared(records, with_values=False)
+    prep = msg.checked(records)
     usable = prep.select(*COORDS, F.explode_outer(F.expr("IF(_reason IS NULL, array(msg_value), array())")).alias("_t"))
     usable = usable.filter(F.col("_t").isNotNull())
     ddl = sc.infer(usable.withColumnRenamed("_t", "msg_value").withColumn("topic", F.lit("store.orders")),
