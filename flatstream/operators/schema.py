@@ -24,31 +24,32 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatstream.functions import json_walk as jw
+from flatstream.functions import json_items as ji
 from flatstream.operators import messages as msg
 
 _PLAIN = re.compile(r"^[A-Za-z0-9_]+$")
 
 
-def type_facts(walked: DataFrame, group: str = "topic") -> DataFrame:
+def message_facts(elem: int, message: dict) -> set[tuple]:
+    """Type path, kind, digits of a big integer and whether a container holds anything, for each value of a message."""
+    found = set()
+    for path, value in ji.nodes(message):
+        kind, digits = ji.kind_of(value), 0
+        if kind == "integer":
+            digits = len(ji.text_of(value).removeprefix("-"))
+            kind = "fraction" if digits > 38 else kind
+            if digits > 38 or -(1 << 63) <= int(ji.text_of(value)) < 1 << 63:
+                digits = 0
+        found.add((path, kind, digits, isinstance(value, (dict, list)) and len(value) > 0))
+    return found
+
+
+def type_facts(parsed: DataFrame, group: str = "topic") -> DataFrame:
     """Per (group, type path): kinds seen and the widest big integer (in digits)."""
-    kind = (
-        f"CASE WHEN x.c = {jw.OBJECT} THEN 'object' WHEN x.c = {jw.ARRAY} THEN 'array' "
-        f"WHEN x.c = {jw.NULL} THEN 'null' WHEN x.y = 'integer' AND length(replace(x.s, '-', '')) > 38 THEN 'fraction' ELSE x.y END"
-    )
-    digits = (
-        "IF(x.y = 'integer' AND try_cast(x.s AS BIGINT) IS NULL, "
-        "length(regexp_replace(x.s, '^-', '')), 0)"
-    )
-    facts = F.expr(
-        "IF(_reason IS NULL OR _reason = 'name_collision', "
-        f"array_distinct(transform(_nodes, x -> named_struct('t', x.t, 'kind', {kind}, "
-        f"'digits', {digits}, 'nonempty', x.c IN ({jw.OBJECT}, {jw.ARRAY}) AND x.l > 0))), array())"
-    )
-    per = walked.select(group, F.explode_outer(facts).alias("_f")).filter(F.col("_f").isNotNull())
-    return per.groupBy(group, F.col("_f.t").alias("t"), F.col("_f.kind").alias("kind")).agg(
-        F.when((F.min("_f.digits") == 0) & (F.max("_f.digits") > 0), F.greatest(F.max("_f.digits"), F.lit(20)))
-        .otherwise(F.max("_f.digits")).alias("digits"), F.max(F.col("_f.nonempty").cast("int")).alias("nonempty")
+    per = ji.item_rows(parsed, [group], message_facts, "t array<string>, kind string, digits int, nonempty boolean")
+    return per.groupBy(group, "t", "kind").agg(
+        F.when((F.min("digits") == 0) & (F.max("digits") > 0), F.greatest(F.max("digits"), F.lit(20)))
+        .otherwise(F.max("digits")).alias("digits"), F.max(F.col("nonempty").cast("int")).alias("nonempty")
     )
 
 
@@ -102,12 +103,8 @@ def infer(records: DataFrame, group: str = "topic", value_col: str = "msg_value"
     With ``keep_collisions=False`` messages whose flat names collide are
     left out, so the schema flattens without clashes.
     """
-    walked = msg.prepared(records, value_col, with_types=True)
-    if not keep_collisions:
-        walked = walked.withColumn(
-            "_reason", F.when(F.col("_reason") == "name_collision", F.lit("dropped")).otherwise(F.col("_reason"))
-        )
-    rows = type_facts(walked, group).collect()
+    parsed = msg.parse(records, value_col, as_written=True) if keep_collisions else msg.checked(records, value_col)
+    rows = type_facts(parsed, group).collect()
     out: dict[str, list] = {}
     for r in rows:
         out.setdefault(r[group], []).append((tuple(r["t"]), r["kind"], r["digits"], r["nonempty"]))
