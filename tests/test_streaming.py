@@ -148,6 +148,21 @@ def test_connector_sink_writes_documents_through_a_writer_format(spark):
     assert got["_id"] == want_id
 
 
+def test_documents_are_stored_compressed(spark):
+    out = tempfile.mkdtemp(prefix="documents-")
+    rows = spark.createDataFrame(
+        [("t", 0, i, T0, 0, 0, [("note", "the same words again " * 50)]) for i in range(100)],
+        "topic string, kafka_partition int, kafka_offset long, record_ts timestamp, elem int, row_no int, "
+        "fields array<struct<field:string, value:string>>",
+    ).coalesce(1)
+    sink = sk.DocumentSink(out, "db", "c")
+    sink.write(rows, 0)
+    size = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(sink.collection_path) for f in files)
+    assert size < 100 * 1050 / 5
+    assert {v for *_, v in fields_of(spark, sink.collection_path)} == {"the same words again " * 50}
+    assert sk.read_collection(spark, sink.collection_path).count() == 100
+
+
 def test_late_records_are_kept_and_late_copies_are_not(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     days = [(0, 1, 0), (10, 2, 1), (5, 3, 2), (0, 1, 0), (11, 4, 3)]  # day, value and offset; the fourth is a copy
