@@ -68,6 +68,16 @@ def test_several_batches_give_the_rows_of_one(spark):
     assert [r.reason for r in rejects] == ["bad_json"]
 
 
+def test_a_small_batch_is_one_partition(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    stage(spark, f"{base}/log", BATCHES[:1])
+    found = []
+    count = sk.FunctionSink(lambda rows, batch_id: found.append(rows.rdd.getNumPartitions()))
+    route = pl.Route(name="partitions", source=ts.topic_stream(spark, f"{base}/log"), sinks=[count])
+    pl.run_to_end([route], {"partitions": f"{base}/ck"})
+    assert found == [1]
+
+
 class FailOnce:
     def __init__(self, inner, markers):
         self.inner, self.markers = inner, markers
