@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatstream.llm.links import apart, binned_groups
 from flatstream.llm.shingles import hashed
@@ -113,6 +114,18 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([digests(lines), pa.array([x.decode() for x in lines], pa.string())], names=["digest", "line"])
 
 
+def letters(line: str) -> np.ndarray:
+    """How often a line has each letter; letters with equal low bits count as one."""
+    return np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) & 1023, minlength=1024)
+
+
+@F.arrow_udf(T.IntegerType())
+def least_edits(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Edits that two lines need at least: one for each letter that either has more often than the other."""
+    more = (letters(x) - letters(y) for x, y in zip(a.to_pylist(), b.to_pylist()))
+    return pa.array([int(max(m.clip(0).sum(), -m.clip(max=0).sum())) for m in more], pa.int32())
+
+
 def shared_bins(lines: DataFrame) -> DataFrame:
     """``id`` and ``bin`` of the lines that share a bin with another one."""
     bins = [F.when(F.col("usable").bitwiseAND(1 << i) != 0, F.xxhash64(F.lit(i), *(f"block_{k}" for k in kept))) for i, kept in enumerate(BINS)]
@@ -149,7 +162,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         most = F.floor(EDITS * F.greatest(F.length("line_a"), F.length("line_b"))).cast("int")
         both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("most", most)
         # Most copies have few edits, and a low limit makes the comparison of long lines much cheaper.
-        return both.filter("levenshtein(line_a, line_b, least(most, 8)) >= 0 or (most > 8 and levenshtein(line_a, line_b, most) >= 0)").select("a", "b")
+        near = F.expr("levenshtein(line_a, line_b, least(most, 8)) >= 0 or (most > 8 and levenshtein(line_a, line_b, most) >= 0)")
+        # One condition, since Spark would move a separate comparison before the cheap count of letters.
+        return both.filter(F.when(least_edits("line_a", "line_b") <= F.col("most"), near).otherwise(False)).select("a", "b")
 
     grouped = small_side(stored(binned_groups(shared, estimated, confirmed, remaining).toDF("line_id", "group"), "line-groups"))
     repeated = lines.join(grouped, "line_id", "left").filter("n > 1 or group is not null").select("digest", F.coalesce("group", "line_id").alias("group"))

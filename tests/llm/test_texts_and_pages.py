@@ -22,6 +22,15 @@ def model():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def test_least_edits_never_pass_the_edit_distance(spark):
+    # Made-up lines: letters swapped, lost, added and beyond the Basic Multilingual Plane.
+    lines = ["the quick brown fox", "the quick brwon fox", "quick the brown fx", "größe 😀 fox", "große 😁 fox", "zzzz", ""]
+    pairs = spark.createDataFrame([(a, b) for a in lines for b in lines], "a string, b string")
+    found = {(r.a, r.b): r for r in pairs.select("a", "b", line_dedup.least_edits("a", "b").alias("least"), F.levenshtein("a", "b").alias("edits")).collect()}
+    assert all(r.least <= r.edits for r in found.values())
+    assert found["zzzz", "the quick brown fox"].least == 19 and found["größe 😀 fox", "große 😁 fox"].least == 2
+
+
 def test_repeated_lines(spark):
     rng = random.Random(1)
     own = lambda: " ".join(f"w{rng.randrange(10**6)}x" for _ in range(30))
